@@ -74,18 +74,18 @@ def label_periods(
     return x.withColumn("period", period_of(F.col("offset"), cfg))
 
 
-def backfill_days(rows: DataFrame, first_day: str, last_day: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
-    """Give each row every incident day in ``[first_day, last_day]`` whose calendar it
-    falls in, as an ``incident_day`` column.
-
-    Each row fans out to at most ``2 * (history_weeks + 1)`` incident days (18 by
-    default), so a whole range of daily reports is computed in one distributed pass with
-    ``incident_day`` as an extra run key, instead of one job per day.
+def backfill_periods(rows: DataFrame, days_back: int, cfg: ImpactConfig = DEFAULT, run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+    """Label rows for a range of incident days at once: day ``D - b`` of each run for
+    ``b`` in ``0 .. days_back - 1``, carried as the ``days_back`` run key.
+
+    A row joins every run whose calendar contains it.  The calendar takes two days of
+    every seven, so a row joins at most ``2 * ceil(days_back / 7)`` runs (2 for a week),
+    and a whole range of daily reports is computed in one distributed pass instead of
+    one job per day.
     """
-    offsets = [w * cfg.season_days + k for w in range(cfg.history_weeks + 1) for k in range(cfg.window_days)]
-    day = F.to_date("ts")
-    candidates = F.filter(
-        F.transform(F.array(*[F.lit(o) for o in offsets]), lambda o: F.date_add(day, o)),
-        lambda d: (d >= F.to_date(F.lit(first_day))) & (d <= F.to_date(F.lit(last_day))),
-    )
-    return rows.withColumn("incident_day", F.explode(candidates))
+    x = with_offsets(rows, None, run_keys)
+    shift = F.filter(F.sequence(F.lit(0), F.lit(days_back - 1)), lambda b: in_calendar(F.col("offset") - b, cfg))
+    x = x.withColumn("days_back", F.explode(shift))
+    x = x.withColumn("offset", F.col("offset") - F.col("days_back"))
+    x = x.withColumn("incident_day", F.date_sub(F.col("incident_day"), F.col("days_back")))
+    return x.withColumn("period", period_of(F.col("offset"), cfg))

@@ -170,3 +170,18 @@ def active_request_types_job(spark: SparkSession, tables: str, grain: Grain = Gr
     """The filtered feed's keys with their history activity, share and active mark."""
     p = _profile(spark, tables, grain, cfg, feeds=("pfe",))
     return activity_shares(p, grain, cfg).select(*grain.key, "activity", "share", "active")
+
+
+def history_depth_pod_job(spark: SparkSession, tables: str) -> DataFrame:
+    """History depth per datacenter, instance and request type."""
+    return history_depth_job(spark, tables, Grain.POD)
+
+
+def volume_deviation_pod_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Volume band and deviation per datacenter, instance and request type."""
+    return volume_deviation_job(spark, tables, Grain.POD)
+
+
+def active_request_types_pod_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Activity filter of the filtered feed per datacenter, instance and request type."""
+    return active_request_types_job(spark, tables, Grain.POD)

@@ -161,3 +161,33 @@ def report_export_job(
         row = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows")
         manifest = row if manifest is None else manifest.unionByName(row)
     return manifest
+
+
+def detail_pfe_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Detail report of the filtered feed (active request types only), instance grain."""
+    return detail_job(spark, tables, "pfe", Grain.INSTANCE)
+
+
+def detail_simple_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Detail report of the unfiltered feed, instance grain."""
+    return detail_job(spark, tables, "simple", Grain.INSTANCE)
+
+
+def detail_pfe_pod_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Detail report of the filtered feed keyed by datacenter, instance and request type."""
+    return detail_job(spark, tables, "pfe", Grain.POD)
+
+
+def detail_simple_pod_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Detail report of the unfiltered feed keyed by datacenter, instance and request type."""
+    return detail_job(spark, tables, "simple", Grain.POD)
+
+
+def impact_summary_pod_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Impact summary per datacenter and instance."""
+    return impact_summary_job(spark, tables, Grain.POD)
+
+
+def impact_report_pod_job(spark: SparkSession, tables: str) -> DataFrame:
+    """End-to-end impact run at datacenter grain."""
+    return impact_report_job(spark, tables, Grain.POD)

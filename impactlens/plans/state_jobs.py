@@ -40,3 +40,8 @@ def dc_origin_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
 def clean_instances(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct instances of the clean rows of both feeds."""
     return clean_feeds(spark, tables).select("instance").distinct()
+
+
+def work_state_flags_pod_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per datacenter and instance: whether each work-state flag was ever set there."""
+    return work_state_flags_job(spark, tables, Grain.POD)
