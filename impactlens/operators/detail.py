@@ -25,13 +25,15 @@ METRICS = ["total", "total_time", "success_time", "error_rate", "avg_size"]
 METRIC_COLUMNS = [f"{m}_{p}" for m in METRICS for p in ["history", "target", "min", "max", "delta_pct"]]
 
 
-def band_deviations(prof: DataFrame, cfg: ImpactConfig = DEFAULT, run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+def band_deviations(
+    prof: DataFrame, cfg: ImpactConfig = DEFAULT, run_keys: Sequence[str] = RUN_KEYS, maxima: DataFrame | None = None
+) -> DataFrame:
     """Bands and deviations of the five metrics for every key of a profile.
 
     ``full`` is decided against the deepest key of the same run, so filter the profile
     first when only some keys are to be judged.
     """
-    p = with_full(prof, run_keys)
+    p = with_full(prof, run_keys, maxima)
     tmin, tmax = count_band("total_history", "requests_sd", "full", cfg)
     lmin, lmax = percentile_band("p_time_history", "p_time_sd", "full", cfg)
     smin, smax = percentile_band("p_success_time_history", "p_success_time_sd", "full", cfg)
@@ -73,9 +75,10 @@ def detail(
     grain: Grain = Grain.INSTANCE,
     cfg: ImpactConfig = DEFAULT,
     run_keys: Sequence[str] = RUN_KEYS,
+    maxima: DataFrame | None = None,
 ) -> DataFrame:
     """The detail report of a profile: run keys, key, flags, 25 metric columns, gate."""
-    d = band_deviations(prof, cfg, run_keys)
+    d = band_deviations(prof, cfg, run_keys, maxima)
     d = volume_gate(d, list(run_keys) + grain.entity, cfg)
     d = d.withColumn("anomaly", anomaly(cfg)).withColumn("anomaly_adj", anomaly_adjusted(cfg))
     return d.select(*run_keys, *grain.key, "anomaly", "anomaly_adj", *METRIC_COLUMNS, "entity_total_max", "total_in_stat")

@@ -2,15 +2,17 @@
 
 Data flow, for run keys ``R`` and request key ``K``::
 
-    labelled rows
-      -> status buckets   (R, K, period, bucket, status)   shuffle 1: partial + final sums
-      -> repartition(R + K)                                 shuffle 2: small, bounded per key
+    clean rows (one scan)
+      -> status buckets   (R, K, bucket, status)            shuffle 1: partial + final sums
+      -> repartition(R + K), checkpoint                     shuffle 2: small, bounded per key
+      -> incident day per run, period per bucket            one-row-per-run broadcast
       -> bucket table     (R, K, period, bucket)            local
       -> weekly table     (R, K, period)                    local
       -> key profile      (R, K)                            local, joined with pooled percentiles
 
 After the repartition every aggregate and join groups by a superset of ``R + K``, so
-Spark plans no further exchange.  Per key the bucket table holds at most 18 days of 288
+Spark plans no further exchange, and the checkpoint lets every consumer of one report
+read the status buckets instead of scanning the log again.  Per key the bucket table holds at most 18 days of 288
 buckets, which also bounds the exact percentile state of any group, however large the
 log or hot the key.
 """
@@ -24,9 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.config import DEFAULT, ImpactConfig, Grain
-from impactlens.functions.columns import is_error, safe_div
+from impactlens.functions.columns import five_minute_bucket, is_error, safe_div
 from impactlens.operators.buckets import status_buckets
 from impactlens.operators.calendar import RUN_KEYS, label_periods
+from impactlens.session import checkpoint
 
 def _hist(c: Column | str) -> Column:
     """The value on history rows (period 7 to 56), null elsewhere."""
@@ -59,11 +62,35 @@ def key_tables(
     cfg: ImpactConfig = DEFAULT,
     run_keys: Sequence[str] = RUN_KEYS,
     labeled: bool = False,
+    materialize: bool = True,
 ) -> KeyTables:
-    """Build the status-bucket, bucket and weekly tables from clean log rows."""
+    """Build the status-bucket, bucket and weekly tables from clean log rows.
+
+    The raw rows are read once: they are summed to status buckets (partial aggregation
+    on the map side), repartitioned by run and key, and only then given their calendar
+    period, the incident day being the latest bucket day of each run.  Rows that already
+    carry ``period`` (``labeled=True``, e.g. from ``calendar.backfill_periods``) keep it.
+
+    With ``materialize`` the status-bucket table is checkpointed to the shared folder
+    (eagerly), so the several consumers of one report read it instead of recomputing
+    the scan; the checkpoint keeps the partitioning by run and key.
+    """
     keys = tuple(run_keys) + tuple(grain.key)
-    lab = rows if labeled else label_periods(rows, cfg, run_keys=run_keys)
-    sb = status_buckets(lab, keys, cfg).repartition(*keys)
+    if labeled:
+        sb = status_buckets(rows, keys, cfg).repartition(*keys)
+        if materialize:
+            sb = checkpoint(sb)
+    else:
+        sb = rows.groupBy(*keys, five_minute_bucket("ts", cfg.bucket).alias("bucket"), "status").agg(
+            F.sum("requests").alias("requests"),
+            F.sum("total_time").alias("total_time"),
+            F.sum("total_size").alias("total_size"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        sb = sb.repartition(*keys)
+        if materialize:
+            sb = checkpoint(sb)
+        sb = label_periods(sb.withColumn("ts", F.col("bucket")), cfg, run_keys=run_keys).drop("ts")
     err = is_error("status")
     buckets = sb.groupBy(*keys, "period", "bucket").agg(
         F.sum("requests").alias("requests"),
@@ -194,8 +221,14 @@ def feed_maxima(prof: DataFrame, run_keys: Sequence[str] = RUN_KEYS) -> DataFram
     )
 
 
-def with_full(prof: DataFrame, run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+def with_full(prof: DataFrame, run_keys: Sequence[str] = RUN_KEYS, maxima: DataFrame | None = None) -> DataFrame:
     """Add ``max_depth`` and ``full`` (the key was seen in as many weeks as the run's
-    deepest key).  The maxima table has one row per run and is broadcast."""
-    m = prof.groupBy(*run_keys).agg(F.max("depth").alias("max_depth"))
+    deepest key).
+
+    ``maxima`` (one row per run with ``max_depth``) defaults to the maxima of ``prof``
+    itself; pass one computed from a lighter table to avoid evaluating ``prof`` twice.
+    It has one row per run and is broadcast.
+    """
+    m = prof.groupBy(*run_keys).agg(F.max("depth").alias("max_depth")) if maxima is None else maxima
+    m = m.select(*run_keys, "max_depth")
     return prof.join(F.broadcast(m), list(run_keys)).withColumn("full", F.col("depth") == F.col("max_depth"))

@@ -8,6 +8,7 @@ active request types before bands are judged; the other feed keeps every key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,47 @@ from impactlens.operators.detail import METRIC_COLUMNS, band_deviations, detail
 from impactlens.operators.profiles import key_profile, key_tables
 from impactlens.operators.scores import entity_scores, impact_summary, merge_feed_scores, work_state_flags
 from impactlens.plans.inputs import clean_feeds, directory, work_state
-from impactlens.session import output_path
+from impactlens.session import checkpoint, output_path
 
 FILTERED_FEEDS = ("pfe",)
 SUMMARY_FEEDS = ("simple", "pfe")
 
 
+@dataclass(frozen=True)
+class Judged:
+    """The profile of the keys to be judged and the maxima of their runs."""
+
+    profile: DataFrame
+    maxima: DataFrame
+
+
+def judged_keys(
+    rows: DataFrame,
+    grain: Grain = Grain.INSTANCE,
+    cfg: ImpactConfig = DEFAULT,
+    run_keys: Sequence[str] = RUN_KEYS,
+    filtered_feeds: Sequence[str] = FILTERED_FEEDS,
+    labeled: bool = False,
+) -> Judged:
+    """Profile every key with history; feeds in ``filtered_feeds`` keep only their
+    active request types.
+
+    The activity filter and the run maxima need only activity and depth, so they come
+    from a light per-key aggregate of the same checkpointed status buckets; the judged
+    keys (one row per key) are checkpointed with the partitioning of the buckets, so the
+    full profile, with its percentiles, is evaluated once, by the final report, and
+    semi-joined to them without a shuffle.
+    """
+    kt = key_tables(rows, grain, cfg, run_keys, labeled=labeled)
+    keys = list(kt.keys)
+    light = key_profile(kt, cfg, with_percentiles=False).select(*keys, "activity", "depth")
+    shares = activity_shares(light, grain, cfg, run_keys)
+    keep = checkpoint(shares.filter(F.col("active") | ~F.col("feed").isin(*filtered_feeds)).select(*keys, "depth"))
+    maxima = keep.groupBy(*run_keys).agg(F.max("depth").alias("max_depth"))
+    prof = key_profile(kt, cfg).join(keep.select(*keys), keys, "left_semi")
+    return Judged(prof, maxima)
+
+
 def judged_profile(
     rows: DataFrame,
     grain: Grain = Grain.INSTANCE,
@@ -33,12 +69,8 @@ def judged_profile(
     filtered_feeds: Sequence[str] = FILTERED_FEEDS,
     labeled: bool = False,
 ) -> DataFrame:
-    """The per-key profile of the keys to be judged: every key with history, except
-    that feeds in ``filtered_feeds`` keep only their active request types."""
-    prof = key_profile(key_tables(rows, grain, cfg, run_keys, labeled=labeled), cfg)
-    shares = activity_shares(prof, grain, cfg, run_keys)
-    keep = F.col("active") | ~F.col("feed").isin(*filtered_feeds)
-    return shares.filter(keep).drop("share", "active")
+    """The per-key profile of the keys to be judged (see ``judged_keys``)."""
+    return judged_keys(rows, grain, cfg, run_keys, filtered_feeds, labeled).profile
 
 
 def feed_details(
@@ -50,7 +82,8 @@ def feed_details(
     labeled: bool = False,
 ) -> DataFrame:
     """Detail rows of all feeds in ``rows``, keyed by the run keys and the request key."""
-    return detail(judged_profile(rows, grain, cfg, run_keys, filtered_feeds, labeled), grain, cfg, run_keys)
+    j = judged_keys(rows, grain, cfg, run_keys, filtered_feeds, labeled)
+    return detail(j.profile, grain, cfg, run_keys, j.maxima)
 
 
 def detail_job(spark: SparkSession, tables: str, feed: str, grain: Grain = Grain.INSTANCE, cfg: ImpactConfig = DEFAULT) -> DataFrame:
@@ -69,7 +102,8 @@ def base_profile_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAU
     from impactlens.operators.bands import count_band, rate_band
     from impactlens.operators.profiles import with_full
 
-    p = with_full(judged_profile(clean_feeds(spark, tables), Grain.INSTANCE, cfg))
+    j = judged_keys(clean_feeds(spark, tables), Grain.INSTANCE, cfg)
+    p = with_full(j.profile, maxima=j.maxima)
     bands = {
         "total": count_band("total_history", "requests_sd", "full", cfg),
         "error_rate": rate_band("error_rate_history", "error_rate_sd", "full", cfg, cap=True),
@@ -87,7 +121,8 @@ def base_profile_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAU
 
 def band_deviations_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """Per judged key of both feeds: the five percentage deviations."""
-    d = band_deviations(judged_profile(clean_feeds(spark, tables), Grain.INSTANCE, cfg), cfg)
+    j = judged_keys(clean_feeds(spark, tables), Grain.INSTANCE, cfg)
+    d = band_deviations(j.profile, cfg, maxima=j.maxima)
     return d.select(
         "feed", *Grain.INSTANCE.key, *[c for c in METRIC_COLUMNS if c.endswith("_delta_pct")]
     )

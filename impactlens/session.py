@@ -7,13 +7,18 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+AQE_CONF = "spark.sql.adaptive.enabled"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "impactlens") -> SparkSession:
-    """A local session with the settings the jobs are tuned for (no web UI, UTC, AQE)."""
+    """A local session with the settings the jobs are tuned for (no web UI, UTC, AQE).
+
+    Exact percentiles run as object-hash aggregates; locally the hash map may hold more
+    groups per task before falling back to sorting.  A cluster keeps its own setting.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -24,6 +29,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
         .getOrCreate()
     )
 
@@ -36,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -49,3 +57,25 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A location below the shared folder for one job's output."""
     return os.path.join(shared_dir(spark), "impactlens", *parts)
+
+
+def checkpoint(df: DataFrame, keep_partitioning: bool = True) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage (eager).
+
+    A reliable checkpoint survives the loss of executors, unlike a cache.  With
+    ``keep_partitioning`` the checkpoint job is planned without adaptive execution, so
+    the written partitions keep the hash layout of ``df`` and later stages grouped by the
+    same keys need no shuffle (adaptive execution would coalesce the partitions and
+    report their layout as unknown).  The partition count is then
+    ``spark.sql.shuffle.partitions``, which the cluster sizes for its data.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    if not keep_partitioning:
+        return df.checkpoint(eager=True)
+    previous = spark.conf.get(AQE_CONF)
+    spark.conf.set(AQE_CONF, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(AQE_CONF, previous)

@@ -10,7 +10,7 @@ from impactlens.functions.columns import FLAG_COLUMNS, five_minute_bucket, is_er
 from impactlens.operators.bands import count_band, delta_pct, error_delta_pct, rate_band
 from impactlens.operators.calendar import incident_days
 from impactlens.operators.flags import is_large
-from impactlens.plans.report import judged_profile
+from impactlens.plans.report import judged_keys
 from impactlens.operators.profiles import with_full
 from impactlens.sources.request_logs import FEED_TABLES, REQUEST_LOG_SCHEMA, TableFolder, clean_requests
 from impactlens.sources.work_state import WORK_STATE_SCHEMA
@@ -87,7 +87,8 @@ def stream_work_state_flags_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def history_bands(history: DataFrame, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """Volume, error-rate and size bands of every judged key from batch log rows."""
-    p = with_full(judged_profile(history, Grain.INSTANCE, cfg))
+    j = judged_keys(history, Grain.INSTANCE, cfg)
+    p = with_full(j.profile, maxima=j.maxima)
     tmin, tmax = count_band("total_history", "requests_sd", "full", cfg)
     emin, emax = rate_band("error_rate_history", "error_rate_sd", "full", cfg, cap=True)
     zmin, zmax = count_band("avg_size_history", "avg_size_sd", "full", cfg)
