@@ -218,6 +218,11 @@ def iterative_band_trim_job(spark: SparkSession, tables: str, cfg: ImpactConfig
 
 
 def volume_forecast_job(spark: SparkSession, tables: str, threshold: float = 3.0, cfg: ImpactConfig = DEFAULT) -> DataFrame:
+    """``volume_forecast`` over both feeds of a table folder."""
+    return volume_forecast(clean_feeds(spark, tables), threshold, cfg)
+
+
+def volume_forecast(rows: DataFrame, threshold: float = 3.0, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """Per key and 5-minute slot of the target days: the expected volume learnt from
     the same slot of the key's history weeks, and how far the actual volume lies from it.
 
@@ -227,7 +232,7 @@ def volume_forecast_job(spark: SparkSession, tables: str, threshold: float = 3.0
     score.  ``score = (actual - forecast) / spread`` and ``breach`` is ``|score| >=
     threshold``.  Slots with neither history nor target traffic have no row.
     """
-    kt = key_tables(clean_feeds(spark, tables), Grain.INSTANCE, cfg)
+    kt = key_tables(rows, Grain.INSTANCE, cfg)
     keys = ["feed", *KEY]
     depth = key_profile(kt, cfg, with_percentiles=False).select(*keys, "depth")
     b = kt.buckets
