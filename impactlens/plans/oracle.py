@@ -49,6 +49,8 @@ CALENDAR_JOBS = [
     "instance_volume_change",
     "request_log_ingest",
     "stream_incident_day",
+    "quarantine_summary",
+    "instance_name_variants",
 ]
 WORK_STATE_JOBS = ["work_state_ingest", "work_state_flags", "work_state_flags_pod"]
 PLAIN_JOBS = ["customer_directory_load", "dc_origin_lookup"]
