@@ -55,6 +55,12 @@ CALENDAR_JOBS = [
 WORK_STATE_JOBS = ["work_state_ingest", "work_state_flags", "work_state_flags_pod"]
 PLAIN_JOBS = ["customer_directory_load", "dc_origin_lookup"]
 
+# Jobs whose statement is the calendar prefix, a key selection and a shared body.
+COMPOSED_JOBS = {
+    "detail_simple": ["calendar_rows", "detail_simple_keys", "detail_body"],
+    "detail_pfe": ["calendar_rows", "detail_pfe_keys", "detail_body"],
+}
+
 # Jobs whose result equals another job's statement.
 SAME_AS = {
     "stream_log_buckets": "log_buckets",
@@ -78,6 +84,8 @@ def _flag_sql(c: str) -> str:
 def statement(name: str) -> str:
     """The full DuckDB statement of one job."""
     name = SAME_AS.get(name, name)
+    if name in COMPOSED_JOBS:
+        return "".join(_text(part) for part in COMPOSED_JOBS[name])
     body = _text(name)
     if name in CALENDAR_JOBS:
         return _text("calendar_rows") + body
@@ -89,5 +97,5 @@ def statement(name: str) -> str:
 
 def oracle_queries() -> dict[str, str]:
     """Every job with a reference statement, by job name."""
-    names = CALENDAR_JOBS + WORK_STATE_JOBS + PLAIN_JOBS + list(SAME_AS)
+    names = CALENDAR_JOBS + WORK_STATE_JOBS + PLAIN_JOBS + list(COMPOSED_JOBS) + list(SAME_AS)
     return {n: statement(n) for n in names}
