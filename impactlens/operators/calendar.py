@@ -41,6 +41,25 @@ def period_label(period: Column) -> Column:
     return F.lpad(period.cast("string"), 2, "0")
 
 
+def label_days(
+    daily: DataFrame, cfg: ImpactConfig = DEFAULT, run_keys: Sequence[str] = RUN_KEYS, day: str = "day", keep_outside: bool = False
+) -> DataFrame:
+    """Label an aggregate that carries a ``day`` column with ``incident_day``, ``offset``
+    and ``period``.
+
+    The calendar depends on the day only, so a job can first aggregate the log by day
+    (one scan, partial aggregation) and label the small result; the incident day is the
+    latest day of the aggregate itself.  Rows outside the calendar are dropped, or kept
+    with a null period when ``keep_outside``.
+    """
+    days = daily.groupBy(*run_keys).agg(F.max(day).alias("incident_day"))
+    x = daily.join(F.broadcast(days), list(run_keys)).withColumn("offset", F.datediff(F.col("incident_day"), F.col(day)))
+    inside = in_calendar(F.col("offset"), cfg)
+    if not keep_outside:
+        x = x.filter(inside)
+    return x.withColumn("period", F.when(inside, period_of(F.col("offset"), cfg)))
+
+
 def with_offsets(rows: DataFrame, days: DataFrame | None = None, run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     """Attach ``incident_day`` and the day ``offset`` of every row.
 

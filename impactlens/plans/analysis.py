@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from impactlens.config import DEFAULT, Grain, ImpactConfig
 from impactlens.functions.columns import five_minute_bucket, is_error
 from impactlens.operators.bands import count_band, delta_pct
-from impactlens.operators.calendar import backfill_periods, incident_days, label_periods
+from impactlens.operators.calendar import backfill_periods, label_days
 from impactlens.operators.profiles import key_profile, key_tables, with_full
 from impactlens.operators.scores import entity_scores, impact_summary, merge_feed_scores, work_state_flags
 from impactlens.plans.inputs import clean_feeds, directory, work_state
@@ -22,21 +22,23 @@ def incident_timeline_job(spark: SparkSession, tables: str, cfg: ImpactConfig =
     """Per feed and 5-minute slot of the two target days: requests and error requests,
     against the mean traffic of the same weekday and time slot in the history weeks.
 
-    The slot grid (576 slots per feed) is generated from the incident days, so slots
-    without traffic appear with zeros.  A history row lands on its slot by moving its
-    bucket forward by its period, e.g. 14 days for week 14.
+    One scan: rows are summed per feed and 5-minute bucket first, and the calendar is
+    applied to that table.  The slot grid (576 slots per feed) is generated from the
+    incident days, so slots without traffic appear with zeros.  A history bucket lands on
+    its slot by moving forward by its period, e.g. 14 days for week 14.
     """
-    rows = label_periods(clean_feeds(spark, tables), cfg)
-    bucket = five_minute_bucket("ts", cfg.bucket)
-    target = rows.filter(F.col("period") == 0).groupBy("feed", bucket.alias("bucket")).agg(
+    rows = clean_feeds(spark, tables)
+    slots = rows.groupBy("feed", five_minute_bucket("ts", cfg.bucket).alias("bucket")).agg(
         F.sum("requests").alias("requests"),
         F.sum(F.when(is_error("status"), F.col("requests")).otherwise(F.lit(0))).alias("error_requests"),
     )
-    hist = rows.filter(F.col("period") > 0)
-    slot = F.timestamp_add("DAY", F.col("period"), bucket)
+    lab = label_days(slots.withColumn("day", F.to_date("bucket")), cfg)
+    target = lab.filter(F.col("period") == 0).select("feed", "bucket", "requests", "error_requests")
+    hist = lab.filter(F.col("period") > 0)
+    slot = F.timestamp_add("DAY", F.col("period"), F.col("bucket"))
     base = hist.groupBy("feed", slot.alias("bucket")).agg(F.sum("requests").alias("history_requests"))
     weeks = hist.groupBy("feed").agg(F.count_distinct("period").alias("weeks"))
-    days = incident_days(clean_feeds(spark, tables))
+    days = lab.groupBy("feed").agg(F.max("incident_day").alias("incident_day"))
     first = F.date_sub("incident_day", cfg.window_days - 1).cast("timestamp_ntz")
     last = F.timestamp_add("MINUTE", F.lit(24 * 60 - 5), F.col("incident_day").cast("timestamp_ntz"))
     grid = days.select("feed", F.explode(F.sequence(first, last, F.expr(f"INTERVAL {cfg.bucket}"))).alias("bucket"))
@@ -54,9 +56,13 @@ def incident_timeline_job(spark: SparkSession, tables: str, cfg: ImpactConfig =
 
 
 def instance_volume_change_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
-    """Per feed and instance: target requests against the mean history week."""
-    rows = label_periods(clean_feeds(spark, tables), cfg)
-    weekly = rows.groupBy("feed", "instance", "period").agg(F.sum("requests").alias("requests"))
+    """Per feed and instance: target requests against the mean history week (one scan,
+    summed per instance and day before the calendar is applied)."""
+    daily = clean_feeds(spark, tables).groupBy("feed", "instance", F.to_date("ts").alias("day")).agg(
+        F.sum("requests").alias("requests")
+    )
+    lab = label_days(daily, cfg)
+    weekly = lab.groupBy("feed", "instance", "period").agg(F.sum("requests").alias("requests"))
     per = weekly.groupBy("feed", "instance").agg(
         F.count(F.when(F.col("period") > 0, F.lit(1))).alias("weeks"),
         F.sum(F.when(F.col("period") > 0, F.col("requests"))).alias("history"),
@@ -253,13 +259,18 @@ def volume_forecast(rows: DataFrame, threshold: float = 3.0, cfg: ImpactConfig =
     return s.withColumn("score", score).withColumn("breach", F.abs(score) >= F.lit(threshold))
 
 
-def approx_activity_counts_job(spark: SparkSession, tables: str, rsd: float = 0.01, cfg: ImpactConfig = DEFAULT) -> DataFrame:
+def approx_activity_counts_job(spark: SparkSession, tables: str, lg_k: int = 14, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """Per feed and key with history: an estimate of its activity (distinct busy
-    (bucket, status) pairs) from a HyperLogLog++ sketch, straight from the log rows.
+    (bucket, status) pairs) from HyperLogLog sketches, straight from the log rows.
 
-    The sketch is merged on the map side, so this needs a single shuffle of fixed-size
-    sketches whatever the volume of a key; ``rsd`` is the relative standard error.
+    One scan: each key gets one mergeable sketch per day (``hll_sketch_agg``, merged on the
+    map side), the calendar is applied to that small table, and the history days' sketches
+    are unioned per key.  ``lg_k = 14`` gives a relative standard error near 0.8 %.
     """
-    rows = label_periods(clean_feeds(spark, tables), cfg).filter(F.col("period") > 0)
     pair = F.xxhash64(F.col("status"), five_minute_bucket("ts", cfg.bucket))
-    return rows.groupBy("feed", *KEY).agg(F.approx_count_distinct(pair, rsd).alias("activity"))
+    daily = clean_feeds(spark, tables).groupBy("feed", *KEY, F.to_date("ts").alias("day")).agg(
+        F.hll_sketch_agg(pair, lg_k).alias("sketch")
+    )
+    hist = label_days(daily, cfg).filter(F.col("period") > 0)
+    merged = hist.groupBy("feed", *KEY).agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("feed", *KEY, F.hll_sketch_estimate("sketch").alias("activity"))

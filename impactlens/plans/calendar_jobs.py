@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from impactlens.config import DEFAULT, ImpactConfig
 from impactlens.functions.columns import is_error
 from impactlens.operators.buckets import log_buckets
-from impactlens.operators.calendar import in_calendar, incident_days, label_periods, period_label, period_of, with_offsets
+from impactlens.operators.calendar import incident_days, label_days, period_label
 from impactlens.plans.inputs import clean_feeds, raw_feeds
 from impactlens.session import output_path
 from impactlens.sources.request_logs import clean_requests, quarantine_requests
@@ -37,13 +37,27 @@ def log_bucket_job(spark: SparkSession, tables: str) -> DataFrame:
     return log_buckets(clean_feeds(spark, tables))
 
 
+def _daily(spark: SparkSession, tables: str, *keys) -> DataFrame:
+    rows = clean_feeds(spark, tables)
+    return rows.groupBy("feed", F.to_date("ts").alias("day"), *keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("requests").alias("requests"),
+        F.sum("total_time").alias("total_time"),
+        F.sum("total_size").alias("total_size"),
+    )
+
+
 def incident_day_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
-    """Per feed: the incident day, the kept rows and the rows inside its calendar."""
-    rows = with_offsets(clean_feeds(spark, tables))
-    return rows.groupBy("feed").agg(
+    """Per feed: the incident day, the kept rows and the rows inside its calendar.
+
+    One scan: the rows are counted per feed and day, and the calendar is applied to that
+    small table.
+    """
+    days = label_days(_daily(spark, tables), cfg, keep_outside=True)
+    return days.groupBy("feed").agg(
         F.first("incident_day").alias("incident_day"),
-        F.count(F.lit(1)).alias("kept_rows"),
-        F.count(F.when(in_calendar(F.col("offset"), cfg), F.lit(1))).alias("calendar_rows"),
+        F.sum("rows").alias("kept_rows"),
+        F.coalesce(F.sum(F.when(F.col("period").isNotNull(), F.col("rows"))), F.lit(0)).alias("calendar_rows"),
     )
 
 
@@ -51,38 +65,31 @@ def period_label_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAU
     """Per feed and day: its offset from the incident day, period label and role (null
     outside the calendar), rows and requests.  In strict mode a day outside the calendar
     fails the job."""
-    rows = with_offsets(clean_feeds(spark, tables))
-    days = rows.groupBy("feed", F.to_date("ts").alias("day")).agg(
-        F.first("offset").alias("offset"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("requests").alias("requests"),
-    )
-    offset = F.col("offset")
-    inside = in_calendar(offset, cfg)
+    days = label_days(_daily(spark, tables), cfg, keep_outside=True)
+    period = days["period"]
     if cfg.strict:
         message = F.concat(F.lit("day outside the comparison calendar: "), F.col("day").cast("string"))
-        inside = F.when(~inside, F.raise_error(message)).otherwise(inside)
-    period = F.when(inside, period_label(period_of(offset, cfg)))
+        period = F.when(period.isNull(), F.raise_error(message).cast("int")).otherwise(period)
+    label = period_label(period)
     return days.select(
         "feed",
         "day",
-        offset.cast("int").alias("offset"),
-        period.alias("period"),
-        F.when(period == "00", F.lit("target")).when(period.isNotNull(), F.lit("history")).alias("role"),
+        F.col("offset").cast("int").alias("offset"),
+        label.alias("period"),
+        F.when(period == 0, F.lit("target")).when(period.isNotNull(), F.lit("history")).alias("role"),
         "rows",
         "requests",
     )
 
 
 def status_mix_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
-    """Calendar traffic per feed, role and status class."""
-    lab = label_periods(clean_feeds(spark, tables), cfg)
+    """Calendar traffic per feed, role and status class (one scan, labelled per day)."""
+    cls = F.when(is_error("status"), F.lit("error")).otherwise(F.lit("normal"))
+    lab = label_days(_daily(spark, tables, cls.alias("class")), cfg)
     return lab.groupBy(
-        "feed",
-        F.when(F.col("period") == 0, F.lit("target")).otherwise(F.lit("history")).alias("role"),
-        F.when(is_error("status"), F.lit("error")).otherwise(F.lit("normal")).alias("class"),
+        "feed", F.when(F.col("period") == 0, F.lit("target")).otherwise(F.lit("history")).alias("role"), "class"
     ).agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("rows").alias("rows"),
         F.sum("requests").alias("requests"),
         F.sum("total_time").alias("total_time"),
         F.sum("total_size").alias("total_size"),
