@@ -68,7 +68,8 @@ def key_tables(
 
     The raw rows are read once: they are summed to status buckets (partial aggregation
     on the map side), repartitioned by run and key, and only then given their calendar
-    period, the incident day being the latest bucket day of each run.  Rows that already
+    period, the incident day being the latest bucket day of each run (or the
+    ``incident_day`` the rows carry, see ``plans.inputs.clean_feeds``).  Rows that already
     carry ``period`` (``labeled=True``, e.g. from ``calendar.backfill_periods``) keep it.
 
     With ``materialize`` the status-bucket table is checkpointed to the shared folder
@@ -81,7 +82,8 @@ def key_tables(
         if materialize:
             sb = checkpoint(sb)
     else:
-        sb = rows.groupBy(*keys, five_minute_bucket("ts", cfg.bucket).alias("bucket"), "status").agg(
+        stated = ["incident_day"] if "incident_day" in rows.columns else []
+        sb = rows.groupBy(*keys, *stated, five_minute_bucket("ts", cfg.bucket).alias("bucket"), "status").agg(
             F.sum("requests").alias("requests"),
             F.sum("total_time").alias("total_time"),
             F.sum("total_size").alias("total_size"),

@@ -2,19 +2,50 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from impactlens.config import DEFAULT, ImpactConfig
 from impactlens.sources.request_logs import TableFolder, clean_requests
 from impactlens.sources.work_state import parse_work_state, read_work_state
 
 BOTH_FEEDS = ("pfe", "simple")
 
 
-def clean_feeds(spark: SparkSession, tables: str, feeds: Sequence[str] = BOTH_FEEDS) -> DataFrame:
-    """The clean rows of the given feeds, tagged with ``feed``."""
-    return clean_requests(TableFolder(tables).feeds(spark, tuple(feeds)))
+def clean_feeds(
+    spark: SparkSession,
+    tables: str,
+    feeds: Sequence[str] = BOTH_FEEDS,
+    incident_days: dict[str, str] | None = None,
+    cfg: ImpactConfig = DEFAULT,
+) -> DataFrame:
+    """The clean rows of the given feeds, tagged with ``feed``.
+
+    ``incident_days`` (feed name to ``YYYY-MM-DD``) states each feed's incident day
+    up front.  Each scan then reads only the days from ``day - max_offset`` to ``day``:
+    the range is a literal filter on ``ts`` that Spark pushes into the Parquet reader
+    (row-group and partition pruning), which matters for a log that spans far more than
+    the calendar.  The rows then carry ``incident_day``, so the calendar uses the stated
+    day instead of the latest one.
+    """
+    folder = TableFolder(tables)
+    frames = []
+    for feed in feeds:
+        df = folder.feed(spark, feed)
+        if incident_days and feed in incident_days:
+            day = datetime.date.fromisoformat(incident_days[feed])
+            first = datetime.datetime.combine(day - datetime.timedelta(days=cfg.max_offset), datetime.time())
+            end = datetime.datetime.combine(day + datetime.timedelta(days=1), datetime.time())
+            df = df.filter((F.col("ts") >= F.lit(first).cast("timestamp_ntz")) & (F.col("ts") < F.lit(end).cast("timestamp_ntz")))
+            df = df.withColumn("incident_day", F.lit(day))
+        frames.append(df)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return clean_requests(out)
 
 
 def raw_feeds(spark: SparkSession, tables: str, feeds: Sequence[str] = BOTH_FEEDS) -> DataFrame:

@@ -86,14 +86,31 @@ def feed_details(
     return detail(j.profile, grain, cfg, run_keys, j.maxima)
 
 
-def detail_job(spark: SparkSession, tables: str, feed: str, grain: Grain = Grain.INSTANCE, cfg: ImpactConfig = DEFAULT) -> DataFrame:
+def detail_job(
+    spark: SparkSession,
+    tables: str,
+    feed: str,
+    grain: Grain = Grain.INSTANCE,
+    cfg: ImpactConfig = DEFAULT,
+    incident_days: dict[str, str] | None = None,
+) -> DataFrame:
     """The detail report of one feed, without the feed column."""
-    return feed_details(clean_feeds(spark, tables, (feed,)), grain, cfg).drop("feed")
+    return feed_details(clean_feeds(spark, tables, (feed,), incident_days, cfg), grain, cfg).drop("feed")
 
 
-def details_job(spark: SparkSession, tables: str, grain: Grain = Grain.INSTANCE, cfg: ImpactConfig = DEFAULT) -> DataFrame:
-    """The detail reports of both feeds in one table, with the feed column."""
-    return feed_details(clean_feeds(spark, tables), grain, cfg)
+def details_job(
+    spark: SparkSession,
+    tables: str,
+    grain: Grain = Grain.INSTANCE,
+    cfg: ImpactConfig = DEFAULT,
+    incident_days: dict[str, str] | None = None,
+) -> DataFrame:
+    """The detail reports of both feeds in one table, with the feed column.
+
+    ``incident_days`` states the incident day of each feed, which limits the scans to
+    its calendar (see ``plans.inputs.clean_feeds``); by default each feed's latest day.
+    """
+    return feed_details(clean_feeds(spark, tables, incident_days=incident_days, cfg=cfg), grain, cfg)
 
 
 def base_profile_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
@@ -150,9 +167,15 @@ def summary_from_details(spark: SparkSession, tables: str, details: DataFrame, g
     return impact_summary(merged, state, directory(spark, tables), grain, SUMMARY_FEEDS)
 
 
-def impact_summary_job(spark: SparkSession, tables: str, grain: Grain = Grain.INSTANCE, cfg: ImpactConfig = DEFAULT) -> DataFrame:
+def impact_summary_job(
+    spark: SparkSession,
+    tables: str,
+    grain: Grain = Grain.INSTANCE,
+    cfg: ImpactConfig = DEFAULT,
+    incident_days: dict[str, str] | None = None,
+) -> DataFrame:
     """Per entity: home datacenter, day and biweek state and the score of each feed."""
-    return summary_from_details(spark, tables, details_job(spark, tables, grain, cfg), grain)
+    return summary_from_details(spark, tables, details_job(spark, tables, grain, cfg, incident_days), grain)
 
 
 def impact_report_job(

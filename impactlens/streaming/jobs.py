@@ -13,6 +13,7 @@ from impactlens.operators.flags import is_large
 from impactlens.plans.report import judged_keys
 from impactlens.operators.profiles import with_full
 from impactlens.sources.request_logs import FEED_TABLES, REQUEST_LOG_SCHEMA, TableFolder, clean_requests
+from impactlens.session import checkpoint
 from impactlens.sources.work_state import WORK_STATE_SCHEMA
 from impactlens.streaming.common import latest_state, read_updates, run_to_end, stream_location, table_stream
 
@@ -114,15 +115,17 @@ def stream_band_breaches(
     """Compare each key's running target metrics with its history bands while target
     rows stream in, and record every key whose running values breach a band.
 
-    Bands come from the batch ``history`` rows (with their incident day).  The stream
+    Bands come from the batch ``history`` rows (with their incident day); they and the
+    incident days are checkpointed before the stream starts, so micro-batches join the
+    written tables instead of recomputing the history profile.  The stream
     keeps running sums per key for the two target days; each micro-batch joins its changed
     keys with the bands (a batch join inside ``foreachBatch``) and writes the ones that
     breach: volume above the band (a drop is only final at the end of the window), an
     error rate that meets the adjusted-flag rule, or a large size deviation.  Returns the
     latest state of every key that breached, with the batch it first breached in.
     """
-    days = incident_days(history)
-    bands = history_bands(history, cfg)
+    days = checkpoint(incident_days(history), keep_partitioning=False)
+    bands = checkpoint(history_bands(history, cfg), keep_partitioning=False)
     rows = feed_streams(spark, sources)
     days_static = days.withColumnRenamed("incident_day", "day_of_incident")
     target = rows.join(F.broadcast(days_static), "feed").filter(

@@ -63,3 +63,15 @@ def test_row_order_and_row_splits_do_not_matter(spark):
     lb = log_buckets(log_rows(spark, rows, "simple")).drop("rows")
     lc = log_buckets(log_rows(spark, split, "simple")).drop("rows")
     assert_same_rows(lb.toPandas(), lc.toPandas())
+
+
+def test_stated_incident_days_prune_the_scan_and_agree(spark, tables):
+    from impactlens.plans.inputs import clean_feeds as feeds
+
+    latest = {r["feed"]: str(r["d"]) for r in feeds(spark, tables).groupBy("feed").agg(F.max(F.to_date("ts")).alias("d")).collect()}
+    rows = feeds(spark, tables, incident_days=latest)
+    scans = [line for line in plan_text(rows).splitlines() if "FileScan parquet" in line]
+    assert scans and all("PushedFilters" in s and "GreaterThanOrEqual(ts" in s and "LessThan(ts" in s for s in scans), scans
+    stated = report.details_job(spark, tables, incident_days=latest)
+    default = report.details_job(spark, tables)
+    assert_same_rows(stated.toPandas(), default.toPandas())
