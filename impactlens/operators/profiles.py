@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from impactlens.config import DEFAULT, ImpactConfig, Grain
 from impactlens.functions.columns import five_minute_bucket, is_error, safe_div
 from impactlens.operators.buckets import status_buckets
-from impactlens.operators.calendar import RUN_KEYS, label_periods
+from impactlens.operators.calendar import RUN_KEYS, backfill_periods, label_periods
 from impactlens.session import checkpoint
 
 def _hist(c: Column | str) -> Column:
@@ -63,6 +63,7 @@ def key_tables(
     run_keys: Sequence[str] = RUN_KEYS,
     labeled: bool = False,
     materialize: bool = True,
+    days_back: int | None = None,
 ) -> KeyTables:
     """Build the status-bucket, bucket and weekly tables from clean log rows.
 
@@ -75,9 +76,26 @@ def key_tables(
     With ``materialize`` the status-bucket table is checkpointed to the shared folder
     (eagerly), so the several consumers of one report read it instead of recomputing
     the scan; the checkpoint keeps the partitioning by run and key.
+
+    With ``days_back`` each status bucket joins every run ``D - b`` (``b`` below
+    ``days_back``) whose calendar contains it, and ``run_keys`` must end with
+    ``days_back``.  The fan-out happens after the checkpoint, on the bucket table, whose
+    partitioning by feed and key still serves every later grouping.
     """
     keys = tuple(run_keys) + tuple(grain.key)
-    if labeled:
+    if days_back is not None:
+        base = tuple(k for k in run_keys if k != "days_back")
+        sb = rows.groupBy(*base, *grain.key, five_minute_bucket("ts", cfg.bucket).alias("bucket"), "status").agg(
+            F.sum("requests").alias("requests"),
+            F.sum("total_time").alias("total_time"),
+            F.sum("total_size").alias("total_size"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        sb = sb.repartition(*base, *grain.key)
+        if materialize:
+            sb = checkpoint(sb)
+        sb = backfill_periods(sb.withColumn("ts", F.col("bucket")), days_back, cfg, run_keys=base).drop("ts")
+    elif labeled:
         sb = status_buckets(rows, keys, cfg).repartition(*keys)
         if materialize:
             sb = checkpoint(sb)

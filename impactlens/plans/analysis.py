@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from impactlens.config import DEFAULT, Grain, ImpactConfig
 from impactlens.functions.columns import five_minute_bucket, is_error
 from impactlens.operators.bands import count_band, delta_pct
-from impactlens.operators.calendar import backfill_periods, label_days
+from impactlens.operators.calendar import label_days
 from impactlens.operators.profiles import key_profile, key_tables, with_full
 from impactlens.operators.scores import entity_scores, impact_summary, merge_feed_scores, work_state_flags
 from impactlens.plans.inputs import clean_feeds, directory, work_state
-from impactlens.plans.report import SUMMARY_FEEDS, details_job, feed_details, impact_summary_job
+from impactlens.operators.detail import detail
+from impactlens.plans.report import SUMMARY_FEEDS, details_job, impact_summary_job, judged_keys_from_tables
 from impactlens.sources.directory import dc_origin_by_instance
 
 KEY = Grain.INSTANCE.key
@@ -154,17 +155,19 @@ def daily_impact_backfill_job(spark: SparkSession, tables: str, days: int = 7, c
 
     ``days_back = b`` evaluates each feed as if its incident day were ``b`` days before
     its latest day; ``days_back = 0`` is the ordinary summary.  All days are one plan,
-    with ``days_back`` as an extra run key.
+    with ``days_back`` as an extra run key: the log is read and bucketed once, and each
+    status bucket joins the runs whose calendar contains it (two per week of range).
     """
     g = Grain.INSTANCE
     run = ("feed", "days_back")
-    lab = backfill_periods(clean_feeds(spark, tables), days, cfg)
-    d = feed_details(lab, g, cfg, run_keys=run, labeled=True)
+    kt = key_tables(clean_feeds(spark, tables), g, cfg, run_keys=run, days_back=days)
+    j = judged_keys_from_tables(kt, g, cfg, run_keys=run)
+    d = detail(j.profile, g, cfg, run, j.maxima)
     scores = entity_scores(d, g, run_keys=run)
     merged = merge_feed_scores(scores, g, SUMMARY_FEEDS, extra_keys=("days_back",))
     state = work_state_flags(work_state(spark, tables), g)
     summary = impact_summary(merged, state, directory(spark, tables), g, SUMMARY_FEEDS, extra_keys=("days_back",))
-    inc = lab.groupBy("days_back").agg(
+    inc = kt.status_buckets.groupBy("days_back").agg(
         *[F.max(F.when(F.col("feed") == f, F.col("incident_day"))).alias(f"incident_day_{f}") for f in SUMMARY_FEEDS]
     )
     return summary.join(F.broadcast(inc), "days_back", "left")

@@ -17,7 +17,7 @@ from impactlens.config import DEFAULT, Grain, ImpactConfig
 from impactlens.operators.activity import activity_shares
 from impactlens.operators.calendar import RUN_KEYS
 from impactlens.operators.detail import METRIC_COLUMNS, band_deviations, detail
-from impactlens.operators.profiles import key_profile, key_tables
+from impactlens.operators.profiles import KeyTables, key_profile, key_tables
 from impactlens.operators.scores import entity_scores, impact_summary, merge_feed_scores, work_state_flags
 from impactlens.plans.inputs import clean_feeds, directory, work_state
 from impactlens.session import checkpoint, output_path
@@ -51,7 +51,17 @@ def judged_keys(
     full profile, with its percentiles, is evaluated once, by the final report, and
     semi-joined to them without a shuffle.
     """
-    kt = key_tables(rows, grain, cfg, run_keys, labeled=labeled)
+    return judged_keys_from_tables(key_tables(rows, grain, cfg, run_keys, labeled=labeled), grain, cfg, run_keys, filtered_feeds)
+
+
+def judged_keys_from_tables(
+    kt: KeyTables,
+    grain: Grain = Grain.INSTANCE,
+    cfg: ImpactConfig = DEFAULT,
+    run_keys: Sequence[str] = RUN_KEYS,
+    filtered_feeds: Sequence[str] = FILTERED_FEEDS,
+) -> Judged:
+    """``judged_keys`` from tables already built by ``profiles.key_tables``."""
     keys = list(kt.keys)
     light = key_profile(kt, cfg, with_percentiles=False).select(*keys, "activity", "depth")
     shares = activity_shares(light, grain, cfg, run_keys)
