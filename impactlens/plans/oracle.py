@@ -61,6 +61,19 @@ COMPOSED_JOBS = {
     "detail_pfe": ["calendar_rows", "detail_pfe_keys", "detail_body"],
 }
 
+# Datacenter-grain statements: the instance-grain ones with ``dc`` in every key.
+POD_OF = {
+    "detail_simple_pod": "detail_simple",
+    "detail_pfe_pod": "detail_pfe",
+}
+
+# Statements built from other statements, at each grain.
+ROLLUPS = {
+    "entity_scores": ("entity_scores", "instance"),
+    "impact_summary": ("impact_summary", "instance"),
+    "impact_summary_pod": ("impact_summary", "pod"),
+}
+
 # Jobs whose result equals another job's statement.
 SAME_AS = {
     "stream_log_buckets": "log_buckets",
@@ -81,9 +94,36 @@ def _flag_sql(c: str) -> str:
     )
 
 
+def _pod(sql: str) -> str:
+    """Add ``dc`` to every key of an instance-grain statement."""
+    return (
+        sql.replace("feed, instance, request_type", "feed, dc, instance, request_type")
+        .replace("PARTITION BY feed, instance)", "PARTITION BY feed, dc, instance)")
+        .replace("SELECT instance, request_type,", "SELECT dc, instance, request_type,")
+    )
+
+
+def _rollup(template: str, grain: str) -> str:
+    detail = {"instance": ("detail_simple", "detail_pfe"), "pod": ("detail_simple_pod", "detail_pfe_pod")}[grain]
+    entity = "instance" if grain == "instance" else "dc, instance"
+    flags = "work_state_flags" if grain == "instance" else "work_state_flags_pod"
+    return (
+        _text(template)
+        .replace("{detail_simple}", statement(detail[0]))
+        .replace("{detail_pfe}", statement(detail[1]))
+        .replace("{work_state_flags}", statement(flags))
+        .replace("{entity_sc}", ", ".join(f"sc.{c.strip()}" for c in entity.split(",")))
+        .replace("{entity}", entity)
+    )
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement of one job."""
     name = SAME_AS.get(name, name)
+    if name in POD_OF:
+        return _pod(statement(POD_OF[name]))
+    if name in ROLLUPS:
+        return _rollup(*ROLLUPS[name])
     if name in COMPOSED_JOBS:
         return "".join(_text(part) for part in COMPOSED_JOBS[name])
     body = _text(name)
@@ -97,5 +137,5 @@ def statement(name: str) -> str:
 
 def oracle_queries() -> dict[str, str]:
     """Every job with a reference statement, by job name."""
-    names = CALENDAR_JOBS + WORK_STATE_JOBS + PLAIN_JOBS + list(COMPOSED_JOBS) + list(SAME_AS)
+    names = CALENDAR_JOBS + WORK_STATE_JOBS + PLAIN_JOBS + list(COMPOSED_JOBS) + list(POD_OF) + list(ROLLUPS) + list(SAME_AS)
     return {n: statement(n) for n in names}

@@ -15,7 +15,7 @@ DOUBLE_KINDS = "f"
 
 
 def _scalar(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return pd.Timestamp(v)
@@ -27,8 +27,8 @@ def _scalar(v):
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
-        if out[c].dtype == object:
-            out[c] = out[c].map(_scalar)
+        if out[c].dtype == object or str(out[c].dtype) in ("boolean", "Int64", "Int32", "string"):
+            out[c] = out[c].astype(object).map(_scalar)
         if str(out[c].dtype).startswith("datetime64"):
             out[c] = out[c].astype("datetime64[us]")
     return out
@@ -60,7 +60,7 @@ def assert_same_rows(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel: float
             bad = ~(both_null | close)
             assert not bad.any(), f"column {c} differs:\n{pd.concat([a[bad], b[bad]], axis=1).head(10)}"
         else:
-            xa = a[c].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else v)
-            xb = b[c].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else v)
+            xa = a[c].astype(object).map(_scalar)
+            xb = b[c].astype(object).map(_scalar)
             bad = [i for i, (u, v) in enumerate(zip(xa, xb)) if not (u == v or (u is None and v is None))]
             assert not bad, f"column {c} differs at rows {bad[:5]}: {[(xa[i], xb[i]) for i in bad[:5]]}"
