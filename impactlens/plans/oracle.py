@@ -72,6 +72,12 @@ ROLLUPS = {
     "entity_scores": ("entity_scores", "instance"),
     "impact_summary": ("impact_summary", "instance"),
     "impact_summary_pod": ("impact_summary", "pod"),
+    "feed_score_merge": ("feed_score_merge", "instance"),
+    "anomaly_flags": ("anomaly_flags", "instance"),
+    "band_deviations": ("band_deviations", "instance"),
+    "request_type_impact": ("request_type_impact", "instance"),
+    "cross_feed_flags": ("cross_feed_flags", "instance"),
+    "datacenter_impact": ("datacenter_impact", "instance"),
 }
 
 # Jobs whose result equals another job's statement.
@@ -112,6 +118,7 @@ def _rollup(template: str, grain: str) -> str:
         .replace("{detail_simple}", statement(detail[0]))
         .replace("{detail_pfe}", statement(detail[1]))
         .replace("{work_state_flags}", statement(flags))
+        .replace("{impact_summary}", statement("impact_summary") if "{impact_summary}" in _text(template) else "")
         .replace("{entity_sc}", ", ".join(f"sc.{c.strip()}" for c in entity.split(",")))
         .replace("{entity}", entity)
     )
