@@ -6,7 +6,6 @@ and size is 10 per request.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from impactlens.config import Grain
 from impactlens.operators.scores import entity_scores

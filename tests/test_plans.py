@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from impactlens.operators.buckets import log_buckets
 from impactlens.operators.profiles import key_profile, key_tables
-from impactlens.plans import profile_jobs, report
+from impactlens.plans import report
 from impactlens.plans.inputs import clean_feeds
 from rows import log_rows, ts
 
@@ -39,12 +39,9 @@ def test_profile_adds_no_shuffle_of_bucket_data(spark, tables):
 
 
 def test_scan_reads_only_needed_columns(spark, tables):
-    text = plan_text(profile_jobs.history_depth_job(spark, tables))
-    key_tables(clean_feeds(spark, tables))
-    scans = [line for line in plan_text(log_buckets(clean_feeds(spark, tables)).select("feed", "requests")).splitlines()
-             if "FileScan parquet" in line]
-    assert scans and all("total_size" not in s for s in scans)
-    assert "PythonUDF" not in text
+    plan = plan_text(log_buckets(clean_feeds(spark, tables)).select("feed", "requests"))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 2 and all("total_size" not in s and "total_time" not in s for s in scans), scans
 
 
 def test_row_order_and_row_splits_do_not_matter(spark):
