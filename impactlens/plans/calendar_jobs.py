@@ -26,7 +26,9 @@ def request_log_ingest(spark: SparkSession, tables: str, out: str | None = None)
     out = out or output_path(spark, "request_log")
     raw = raw_feeds(spark, tables)
     clean = clean_requests(raw).withColumn("day", F.to_date("ts"))
-    clean.write.mode("overwrite").partitionBy("feed", "day").parquet(f"{out}/clean")
+    # Sorting within each task (no shuffle) makes it write one file per day in turn; a
+    # repartition by day would put a whole day into one task.
+    clean.sortWithinPartitions("feed", "day").write.mode("overwrite").partitionBy("feed", "day").parquet(f"{out}/clean")
     quarantine_requests(raw).write.mode("overwrite").partitionBy("feed").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/clean").select(*INGEST_COLUMNS)
 

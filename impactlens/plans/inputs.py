@@ -37,9 +37,10 @@ def clean_feeds(
         df = folder.feed(spark, feed)
         if incident_days and feed in incident_days:
             day = datetime.date.fromisoformat(incident_days[feed])
-            first = datetime.datetime.combine(day - datetime.timedelta(days=cfg.max_offset), datetime.time())
-            end = datetime.datetime.combine(day + datetime.timedelta(days=1), datetime.time())
-            df = df.filter((F.col("ts") >= F.lit(first).cast("timestamp_ntz")) & (F.col("ts") < F.lit(end).cast("timestamp_ntz")))
+            # Bounds as local-time text, so no time zone enters the comparison.
+            first = F.lit(f"{day - datetime.timedelta(days=cfg.max_offset)} 00:00:00").cast("timestamp_ntz")
+            end = F.lit(f"{day + datetime.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
+            df = df.filter((F.col("ts") >= first) & (F.col("ts") < end))
             df = df.withColumn("incident_day", F.lit(day))
         frames.append(df)
     out = frames[0]
