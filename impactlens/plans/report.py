@@ -63,7 +63,7 @@ def judged_keys_from_tables(
 ) -> Judged:
     """``judged_keys`` from tables already built by ``profiles.key_tables``."""
     keys = list(kt.keys)
-    light = key_profile(kt, cfg, with_percentiles=False).select(*keys, "activity", "depth")
+    light = light_profile(kt)
     shares = activity_shares(light, grain, cfg, run_keys)
     keep = checkpoint(shares.filter(F.col("active") | ~F.col("feed").isin(*filtered_feeds)).select(*keys, "depth"))
     maxima = keep.groupBy(*run_keys).agg(F.max("depth").alias("max_depth"))
@@ -71,6 +71,19 @@ def judged_keys_from_tables(
     return Judged(prof, maxima)
 
 
+def light_profile(kt: KeyTables) -> DataFrame:
+    """Per key with history: ``depth`` and ``activity`` straight from the labelled status
+    buckets (one row per key, bucket and status), in two local aggregates."""
+    keys = list(kt.keys)
+    per_period = kt.status_buckets.groupBy(*keys, "period").agg(F.count(F.lit(1)).alias("pairs"))
+    hist = F.col("period") > 0
+    light = per_period.groupBy(*keys).agg(
+        F.count(F.when(hist, F.lit(1))).cast("int").alias("depth"),
+        F.coalesce(F.sum(F.when(hist, F.col("pairs"))), F.lit(0)).alias("activity"),
+    )
+    return light.filter(F.col("depth") > 0)
+
+
 def judged_profile(
     rows: DataFrame,
     grain: Grain = Grain.INSTANCE,
