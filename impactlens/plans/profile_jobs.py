@@ -90,7 +90,11 @@ def weekly_stats_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def control_sum_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT, out: str | None = None) -> DataFrame:
     """Audit per feed that the pooled weekly volume of every key equals the mean of its
-    weekly volumes, and append nothing: the audit table is replaced per run."""
+    weekly volumes (absolute difference below epsilon).
+
+    The audit rows are written to an audit table below the shared folder, replacing the
+    previous run's rows, and the job returns the written table.
+    """
     p = _profile(spark, tables)
     audit = p.groupBy("feed").agg(
         F.count(F.lit(1)).alias("keys"),
