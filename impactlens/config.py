@@ -63,6 +63,8 @@ class ImpactConfig:
     strict: bool = False
 
     feeds: tuple[str, ...] = field(default=("pfe", "simple"))
+    # Feeds whose keys are judged only when they are regularly used (the activity filter).
+    filtered_feeds: tuple[str, ...] = field(default=("pfe",))
 
     @property
     def max_offset(self) -> int:

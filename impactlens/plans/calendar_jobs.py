@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from impactlens.config import DEFAULT, ImpactConfig
 from impactlens.functions.columns import is_error
 from impactlens.operators.buckets import log_buckets
-from impactlens.operators.calendar import incident_days, label_days, period_label
+from impactlens.operators.calendar import label_days, period_label
 from impactlens.plans.inputs import clean_feeds, raw_feeds
 from impactlens.session import output_path
 from impactlens.sources.request_logs import clean_requests, quarantine_requests
@@ -96,8 +96,3 @@ def status_mix_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT
         F.sum("total_time").alias("total_time"),
         F.sum("total_size").alias("total_size"),
     )
-
-
-def incident_days_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Per feed, its incident day only."""
-    return incident_days(clean_feeds(spark, tables))

@@ -22,7 +22,6 @@ from impactlens.operators.scores import entity_scores, impact_summary, merge_fee
 from impactlens.plans.inputs import clean_feeds, directory, work_state
 from impactlens.session import checkpoint, output_path
 
-FILTERED_FEEDS = ("pfe",)
 SUMMARY_FEEDS = ("simple", "pfe")
 
 
@@ -39,7 +38,7 @@ def judged_keys(
     grain: Grain = Grain.INSTANCE,
     cfg: ImpactConfig = DEFAULT,
     run_keys: Sequence[str] = RUN_KEYS,
-    filtered_feeds: Sequence[str] = FILTERED_FEEDS,
+    filtered_feeds: Sequence[str] | None = None,
     labeled: bool = False,
 ) -> Judged:
     """Profile every key with history; feeds in ``filtered_feeds`` keep only their
@@ -59,9 +58,13 @@ def judged_keys_from_tables(
     grain: Grain = Grain.INSTANCE,
     cfg: ImpactConfig = DEFAULT,
     run_keys: Sequence[str] = RUN_KEYS,
-    filtered_feeds: Sequence[str] = FILTERED_FEEDS,
+    filtered_feeds: Sequence[str] | None = None,
 ) -> Judged:
-    """``judged_keys`` from tables already built by ``profiles.key_tables``."""
+    """``judged_keys`` from tables already built by ``profiles.key_tables``.
+
+    ``filtered_feeds`` defaults to ``cfg.filtered_feeds``.
+    """
+    filtered_feeds = cfg.filtered_feeds if filtered_feeds is None else filtered_feeds
     keys = list(kt.keys)
     light = light_profile(kt)
     shares = activity_shares(light, grain, cfg, run_keys)
@@ -89,7 +92,7 @@ def judged_profile(
     grain: Grain = Grain.INSTANCE,
     cfg: ImpactConfig = DEFAULT,
     run_keys: Sequence[str] = RUN_KEYS,
-    filtered_feeds: Sequence[str] = FILTERED_FEEDS,
+    filtered_feeds: Sequence[str] | None = None,
     labeled: bool = False,
 ) -> DataFrame:
     """The per-key profile of the keys to be judged (see ``judged_keys``)."""
@@ -101,7 +104,7 @@ def feed_details(
     grain: Grain = Grain.INSTANCE,
     cfg: ImpactConfig = DEFAULT,
     run_keys: Sequence[str] = RUN_KEYS,
-    filtered_feeds: Sequence[str] = FILTERED_FEEDS,
+    filtered_feeds: Sequence[str] | None = None,
     labeled: bool = False,
 ) -> DataFrame:
     """Detail rows of all feeds in ``rows``, keyed by the run keys and the request key."""

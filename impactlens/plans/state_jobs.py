@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from impactlens.config import Grain
 from impactlens.operators.scores import work_state_flags
-from impactlens.plans.inputs import clean_feeds, directory, raw_feeds, work_state
+from impactlens.plans.inputs import directory, raw_feeds, work_state
 from impactlens.session import output_path
 from impactlens.sources.directory import customer_directory, dc_origin_by_instance
 
@@ -37,11 +37,6 @@ def dc_origin_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
     return dc_origin_by_instance(instances, directory(spark, tables)).select("instance", "listed", "dc_origin")
 
 
-def clean_instances(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct instances of the clean rows of both feeds."""
-    return clean_feeds(spark, tables).select("instance").distinct()
-
-
 def work_state_flags_pod_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per datacenter and instance: whether each work-state flag was ever set there."""
     return work_state_flags_job(spark, tables, Grain.POD)
