@@ -11,6 +11,7 @@ from impactlens.operators.buckets import log_buckets
 from impactlens.operators.calendar import label_days, period_label
 from impactlens.plans.inputs import clean_feeds, raw_feeds
 from impactlens.session import output_path
+from impactlens.sources.published import publish, read_version
 from impactlens.sources.request_logs import clean_requests, quarantine_requests
 
 INGEST_COLUMNS = ["feed", "dc", "ts", "instance", "request_type", "status", "requests", "total_time", "total_size"]
@@ -20,17 +21,18 @@ def request_log_ingest(spark: SparkSession, tables: str, out: str | None = None)
     """Validate both feeds, quarantine invalid rows and publish one clean request table.
 
     The clean table is partitioned by feed and day; the quarantine holds the dropped rows
-    with the first failing column.  Both are written with overwrite, so a rerun replaces
-    the earlier output.  Returns the published clean table.
+    with the first failing column.  Each run publishes a new version of both tables
+    (see ``sources.published``), so a rerun replaces what readers see and never appends
+    to it.  Returns the published clean table.
     """
     out = out or output_path(spark, "request_log")
     raw = raw_feeds(spark, tables)
     clean = clean_requests(raw).withColumn("day", F.to_date("ts"))
     # Sorting within each task (no shuffle) makes it write one file per day in turn; a
     # repartition by day would put a whole day into one task.
-    clean.sortWithinPartitions("feed", "day").write.mode("overwrite").partitionBy("feed", "day").parquet(f"{out}/clean")
-    quarantine_requests(raw).write.mode("overwrite").partitionBy("feed").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean").select(*INGEST_COLUMNS)
+    version = publish(clean, f"{out}/clean", partition_by=("feed", "day"), sort_within=("feed", "day"))
+    publish(quarantine_requests(raw), f"{out}/quarantine", partition_by=("feed",))
+    return read_version(spark, f"{out}/clean", version).select(*INGEST_COLUMNS)
 
 
 def log_bucket_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ from impactlens.operators.bands import count_band, delta_pct, error_delta_pct, r
 from impactlens.operators.profiles import feed_maxima, key_profile, key_tables, with_full
 from impactlens.plans.inputs import clean_feeds
 from impactlens.session import output_path
+from impactlens.sources.published import publish, read_version
 
 FEED = ["feed"]
 
@@ -92,8 +93,8 @@ def control_sum_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAUL
     """Audit per feed that the pooled weekly volume of every key equals the mean of its
     weekly volumes (absolute difference below epsilon).
 
-    The audit rows are written to an audit table below the shared folder, replacing the
-    previous run's rows, and the job returns the written table.
+    The audit rows are published as a new version of an audit table below the shared
+    folder (earlier runs' rows stay as older versions), and the job returns them.
     """
     p = _profile(spark, tables)
     audit = p.groupBy("feed").agg(
@@ -102,8 +103,8 @@ def control_sum_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAUL
     )
     audit = audit.withColumn("passed", F.col("max_abs_diff") < F.lit(cfg.epsilon))
     out = out or output_path(spark, "control_sum")
-    audit.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("feed", "keys", "max_abs_diff", "passed")
+    version = publish(audit, out)
+    return read_version(spark, out, version).select("feed", "keys", "max_abs_diff", "passed")
 
 
 def volume_deviation_job(spark: SparkSession, tables: str, grain: Grain = Grain.INSTANCE, cfg: ImpactConfig = DEFAULT) -> DataFrame:

@@ -21,6 +21,7 @@ from impactlens.operators.profiles import KeyTables, key_profile, key_tables
 from impactlens.operators.scores import entity_scores, impact_summary, merge_feed_scores, work_state_flags
 from impactlens.plans.inputs import clean_feeds, directory, work_state
 from impactlens.session import checkpoint, output_path
+from impactlens.sources.published import publish, read_latest, read_version, version_path
 
 SUMMARY_FEEDS = ("simple", "pfe")
 
@@ -207,41 +208,43 @@ def impact_summary_job(
 def impact_report_job(
     spark: SparkSession, tables: str, grain: Grain = Grain.INSTANCE, cfg: ImpactConfig = DEFAULT, out: str | None = None
 ) -> DataFrame:
-    """End-to-end run: write the two detail datasets and the summary, return the summary.
+    """End-to-end run: publish the detail reports of both feeds and the summary, return
+    the summary.
 
-    The details of both feeds are computed in one plan and written first, partitioned by
-    feed; the summary is then built from the written details, which cuts the lineage so
-    nothing upstream is computed twice.
+    The details of both feeds are computed in one plan and published first, partitioned
+    by feed; the summary is then built from the published details, which cuts the
+    lineage so nothing upstream is computed twice.  Each run publishes new versions
+    (see ``sources.published``).
     """
     out = out or output_path(spark, f"impact_report_{grain.value}")
-    details_job(spark, tables, grain, cfg).write.mode("overwrite").partitionBy("feed").parquet(f"{out}/detail")
-    details = spark.read.parquet(f"{out}/detail")
-    summary_from_details(spark, tables, details, grain).write.mode("overwrite").parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/summary")
-
-
-REPORT_DATASETS = {"summary": "summary", "simple": "detail/feed=simple", "pfe": "detail/feed=pfe"}
+    v = publish(details_job(spark, tables, grain, cfg), f"{out}/detail", partition_by=("feed",))
+    details = read_version(spark, f"{out}/detail", v)
+    s = publish(summary_from_details(spark, tables, details, grain), f"{out}/summary")
+    return read_version(spark, f"{out}/summary", s)
 
 
 def report_export_job(
     spark: SparkSession, tables: str, grain: Grain = Grain.INSTANCE, cfg: ImpactConfig = DEFAULT, out: str | None = None
 ) -> DataFrame:
-    """Write the summary and both detail reports as three CSV datasets with a header,
-    sorted by key, replacing an earlier export.  Returns one row per dataset with its
-    path and the number of rows read back from it."""
+    """Export the summary and both detail reports as three CSV datasets with a header,
+    sorted by key.  Each export is a new version of each dataset, which replaces the
+    earlier export for readers.  Returns one row per dataset with its path and the
+    number of rows read back from it."""
     out = out or output_path(spark, f"report_export_{grain.value}")
-    report = impact_report_job(spark, tables, grain, cfg)
     base = output_path(spark, f"impact_report_{grain.value}")
+    summary = impact_report_job(spark, tables, grain, cfg, base)
+    detail = read_latest(spark, f"{base}/detail")
     frames = {
-        "summary": (report, grain.entity),
-        "simple": (spark.read.parquet(f"{base}/detail").filter(F.col("feed") == "simple").drop("feed"), grain.key),
-        "pfe": (spark.read.parquet(f"{base}/detail").filter(F.col("feed") == "pfe").drop("feed"), grain.key),
+        "summary": (summary, grain.entity),
+        "simple": (detail.filter(F.col("feed") == "simple").drop("feed"), grain.key),
+        "pfe": (detail.filter(F.col("feed") == "pfe").drop("feed"), grain.key),
     }
+    csv = {"header": "true"}
     manifest = None
     for name, (df, keys) in frames.items():
-        path = f"{out}/{name}"
-        df.orderBy(*keys).write.mode("overwrite").option("header", "true").csv(path)
-        back = spark.read.option("header", "true").csv(path)
+        version = publish(df.orderBy(*keys), f"{out}/{name}", fmt="csv", options=csv)
+        path = version_path(f"{out}/{name}", version)
+        back = read_version(spark, f"{out}/{name}", version, fmt="csv", options=csv)
         row = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows")
         manifest = row if manifest is None else manifest.unionByName(row)
     return manifest

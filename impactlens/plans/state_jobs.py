@@ -9,15 +9,16 @@ from impactlens.config import Grain
 from impactlens.operators.scores import work_state_flags
 from impactlens.plans.inputs import directory, raw_feeds, work_state
 from impactlens.session import output_path
+from impactlens.sources.published import publish, read_version
 from impactlens.sources.directory import customer_directory, dc_origin_by_instance
 
 
 def work_state_ingest_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Parse the raw work state (seven text flags to booleans) and publish it as a table,
-    replacing an earlier run's output."""
+    """Parse the raw work state (seven text flags to booleans) and publish it as a new
+    version of a table, which readers then see instead of an earlier run's output."""
     out = out or output_path(spark, "work_state")
-    work_state(spark, tables).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    version = publish(work_state(spark, tables), out)
+    return read_version(spark, out, version)
 
 
 def work_state_flags_job(spark: SparkSession, tables: str, grain: Grain = Grain.INSTANCE) -> DataFrame:

@@ -56,7 +56,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A location below the shared folder for one job's output."""
-    return os.path.join(shared_dir(spark), "impactlens", *parts)
+    return os.path.join(shared_dir(spark), "impactlens-tables", *parts)
 
 
 def checkpoint(df: DataFrame, keep_partitioning: bool = True) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from impactlens.session import output_path
+from impactlens.sources.published import new_id
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -33,18 +34,18 @@ def stream_location(spark: SparkSession, job: str, *sources: str) -> str:
 
 
 def write_updates(location: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A ``foreachBatch`` function that writes a micro-batch to ``location/updates``
-    in the partition of its batch id, replacing that partition on a replay."""
+    """A ``foreachBatch`` function that writes a micro-batch to
+    ``location/updates/batch_id=<id>/attempt=<id>``.
+
+    A batch replayed after a restart writes a new attempt instead of deleting the old
+    one; readers keep one attempt per batch (the newest), so rows are never counted
+    twice.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
-        (
-            out.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(os.path.join(location, "updates"))
-        )
+        path = os.path.join(location, "updates", f"batch_id={batch_id}", f"attempt={new_id()}")
+        out.write.mode("errorifexists").parquet(path)
 
     return write
 
@@ -54,11 +55,11 @@ def run_to_end(
 ) -> T.StructType:
     """Process everything available now, then stop; progress stays in the checkpoint.
 
-    Returns the schema of the update table, batch id included.
+    Returns the schema of the rows written per batch.
     """
     spark = stream.sparkSession
     empty = spark.createDataFrame([], stream.schema)
-    schema = (transform(empty, 0) if transform else empty).schema.add("batch_id", T.LongType())
+    schema = (transform(empty, 0) if transform else empty).schema
     q = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", os.path.join(location, "checkpoint"))
@@ -71,13 +72,18 @@ def run_to_end(
 
 
 def read_updates(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """All updates written so far; empty when no batch has written any row."""
+    """All updates written so far, one attempt per batch, with ``batch_id``; empty when
+    no batch has written any row."""
+    path = os.path.join(location, "updates")
     try:
-        return spark.read.schema(schema).parquet(os.path.join(location, "updates"))
+        every = spark.read.parquet(path)
     except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-            return spark.createDataFrame([], schema)
+        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
+            return spark.createDataFrame([], schema.add("batch_id", T.LongType()))
         raise
+    chosen = every.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    every = every.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+    return every.select(*schema.fieldNames(), F.col("batch_id").cast("long").alias("batch_id"))
 
 
 def latest_state(spark: SparkSession, location: str, schema: T.StructType, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

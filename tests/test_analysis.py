@@ -10,6 +10,7 @@ from compare import assert_same_rows
 from impactlens.config import ImpactConfig
 from impactlens.plans import analysis, calendar_jobs, latency_jobs, profile_jobs, report
 from impactlens.session import output_path
+from impactlens.sources.published import read_latest
 from rows import log_rows, ts
 
 
@@ -149,7 +150,7 @@ def test_report_export_round_trip(spark, small):
 def test_ingest_quarantines_invalid_rows(spark, data_root):
     odd = os.path.join(data_root, "odd")
     clean = calendar_jobs.request_log_ingest(spark, odd).count()
-    bad = spark.read.parquet(output_path(spark, "request_log", "quarantine"))
+    bad = read_latest(spark, output_path(spark, "request_log", "quarantine"))
     raw = spark.read.parquet(os.path.join(odd, "pfe_requests.parquet")).count() + spark.read.parquet(
         os.path.join(odd, "simple_requests.parquet")).count()
     assert clean + bad.count() == raw

@@ -49,3 +49,14 @@ def test_validation_rejects_a_wrong_schema(spark):
                                   "requests long, total_time double, total_size double")
     with pytest.raises(ValueError, match="column ts"):
         validate_request_log(wrong)
+
+
+def test_publish_replaces_for_readers_and_keeps_earlier_versions(spark):
+    from impactlens.sources.published import publish, read_latest, read_version
+
+    base = os.path.join(tempfile.mkdtemp(prefix="published-test-"), "table")
+    first = publish(spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string"), base, partition_by=("s",))
+    second = publish(spark.createDataFrame([(3, "c")], "n int, s string"), base, partition_by=("s",))
+    assert second > first
+    assert [r["n"] for r in read_latest(spark, base).collect()] == [3]
+    assert sorted(r["n"] for r in read_version(spark, base, first).collect()) == [1, 2]
