@@ -79,27 +79,32 @@ def approx_latency_percentiles_job(
 ) -> DataFrame:
     """Per key: an estimate of the latency percentile over history and target buckets.
 
-    Large groups use ``percentile_approx`` (a mergeable quantile sketch whose rank error
-    is at most ``1 / accuracy`` of the group); a sketch returns an observed value and
-    cannot interpolate, so groups smaller than ``exact_below`` buckets, where one rank
-    step is wider than the allowed error, take the exact interpolated value instead.
+    Each (key, scope) group is routed by its bucket count.  Groups of at least
+    ``exact_below`` buckets use ``percentile_approx``, a mergeable quantile sketch whose
+    rank error is at most ``1 / accuracy`` of the group.  A sketch returns an observed
+    value and cannot interpolate, so smaller groups, where one rank step is wider than
+    the allowed error, take the exact interpolated value.  The two aggregates run over
+    disjoint rows; the counts and both aggregates stay local to the key partitioning.
     """
     kt = _tables(spark, tables, cfg)
     keys = [*FEED, *KEY]
     depth = key_profile(kt, cfg, with_percentiles=False).select(*keys)
     q = cfg.quantile
-
-    def est(cond):
-        v = F.when(cond, F.col("latency"))
-        n = F.count(v)
-        return F.coalesce(
-            F.when(n < exact_below, F.percentile(v, q)).otherwise(F.percentile_approx(v, q, accuracy)), F.lit(0.0)
-        )
-
-    pct = kt.buckets.groupBy(*keys).agg(
-        est(F.col("period") > 0).alias("time_history"), est(F.col("period") == 0).alias("time_target")
+    scoped = kt.buckets.select(*keys, F.when(F.col("period") > 0, F.lit("history")).otherwise(F.lit("target")).alias("scope"), "latency")
+    sizes = scoped.groupBy(*keys, "scope").agg(F.count(F.lit(1)).alias("n"))
+    routed = scoped.join(sizes, [*keys, "scope"])
+    small = routed.filter(F.col("n") < exact_below).groupBy(*keys, "scope").agg(F.percentile("latency", q).alias("p"))
+    large = routed.filter(F.col("n") >= exact_below).groupBy(*keys, "scope").agg(
+        F.percentile_approx("latency", q, accuracy).alias("p")
+    )
+    est = small.unionByName(large)
+    pivot = est.groupBy(*keys).agg(
+        F.coalesce(F.max(F.when(F.col("scope") == "history", F.col("p"))), F.lit(0.0)).alias("time_history"),
+        F.coalesce(F.max(F.when(F.col("scope") == "target", F.col("p"))), F.lit(0.0)).alias("time_target"),
+    )
+    return depth.join(pivot, keys, "left").select(
+        *keys, F.coalesce("time_history", F.lit(0.0)).alias("time_history"), F.coalesce("time_target", F.lit(0.0)).alias("time_target")
     )
-    return depth.join(pct, keys)
 
 
 def weekly_latency_sigma_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
