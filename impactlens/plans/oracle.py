@@ -59,6 +59,8 @@ PLAIN_JOBS = ["customer_directory_load", "dc_origin_lookup"]
 COMPOSED_JOBS = {
     "detail_simple": ["calendar_rows", "detail_simple_keys", "detail_body"],
     "detail_pfe": ["calendar_rows", "detail_pfe_keys", "detail_body"],
+    "base_profile_simple": ["calendar_rows", "detail_simple_keys", "base_profile_body"],
+    "base_profile_pfe": ["calendar_rows", "detail_pfe_keys", "base_profile_body"],
 }
 
 # Datacenter-grain statements: the instance-grain ones with ``dc`` in every key.
@@ -78,12 +80,15 @@ ROLLUPS = {
     "request_type_impact": ("request_type_impact", "instance"),
     "cross_feed_flags": ("cross_feed_flags", "instance"),
     "datacenter_impact": ("datacenter_impact", "instance"),
+    "base_profile": ("base_profile", "instance"),
 }
 
 # Jobs whose result equals another job's statement.
 SAME_AS = {
     "stream_log_buckets": "log_buckets",
     "stream_work_state_flags": "work_state_flags",
+    "impact_report": "impact_summary",
+    "impact_report_pod": "impact_summary_pod",
 }
 
 
@@ -119,6 +124,8 @@ def _rollup(template: str, grain: str) -> str:
         .replace("{detail_pfe}", statement(detail[1]))
         .replace("{work_state_flags}", statement(flags))
         .replace("{impact_summary}", statement("impact_summary") if "{impact_summary}" in _text(template) else "")
+        .replace("{base_profile_simple}", statement("base_profile_simple") if "{base_profile_simple}" in _text(template) else "")
+        .replace("{base_profile_pfe}", statement("base_profile_pfe") if "{base_profile_pfe}" in _text(template) else "")
         .replace("{entity_sc}", ", ".join(f"sc.{c.strip()}" for c in entity.split(",")))
         .replace("{entity}", entity)
     )
@@ -144,5 +151,7 @@ def statement(name: str) -> str:
 
 def oracle_queries() -> dict[str, str]:
     """Every job with a reference statement, by job name."""
-    names = CALENDAR_JOBS + WORK_STATE_JOBS + PLAIN_JOBS + list(COMPOSED_JOBS) + list(POD_OF) + list(ROLLUPS) + list(SAME_AS)
+    parts = {"base_profile_simple", "base_profile_pfe"}
+    composed = [n for n in COMPOSED_JOBS if n not in parts]
+    names = CALENDAR_JOBS + WORK_STATE_JOBS + PLAIN_JOBS + composed + list(POD_OF) + list(ROLLUPS) + list(SAME_AS)
     return {n: statement(n) for n in names}
