@@ -46,10 +46,10 @@ def judged_keys(
     active request types.
 
     The activity filter and the run maxima need only activity and depth, so they come
-    from a light per-key aggregate of the same checkpointed status buckets; the judged
-    keys (one row per key) are checkpointed with the partitioning of the buckets, so the
-    full profile, with its percentiles, is evaluated once, by the final report, and
-    semi-joined to them without a shuffle.
+    from a light per-key aggregate of the same checkpointed status buckets.  The judged
+    keys (one row per key) are checkpointed, so the full profile, with its percentiles,
+    is evaluated once, by the final report, and semi-joined to them; only the small
+    judged-key table moves for that join, never the profile.
     """
     return judged_keys_from_tables(key_tables(rows, grain, cfg, run_keys, labeled=labeled), grain, cfg, run_keys, filtered_feeds)
 
