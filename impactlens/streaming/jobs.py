@@ -35,14 +35,20 @@ def _feed_sources(tables: str) -> dict[str, str]:
     return {feed: folder.path(name) for feed, name in FEED_TABLES.items()}
 
 
-def stream_log_buckets(spark: SparkSession, sources: dict[str, str], location: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
+def stream_log_buckets(
+    spark: SparkSession, sources: dict[str, str], location: str, cfg: ImpactConfig = DEFAULT, late_limit: str | None = None
+) -> DataFrame:
     """Keep 5-minute buckets per datacenter, instance, request type and status current.
 
     A stateful aggregation in update mode: each micro-batch writes the buckets it
-    changed.  No watermark is set, so a late row still lands in its bucket; the state
-    holds one entry per bucket of the retained history.
+    changed.  By default no watermark is set, so a late row still lands in its bucket
+    and the state holds one entry per bucket seen.  ``late_limit`` (e.g. ``"60 days"``)
+    sets a watermark instead: buckets older than the limit leave the state, and rows
+    arriving later than that are dropped.
     """
     rows = feed_streams(spark, sources)
+    if late_limit:
+        rows = rows.withWatermark("ts", late_limit)
     agg = rows.groupBy("feed", "dc", "instance", "request_type", "status", five_minute_bucket("ts", cfg.bucket).alias("bucket")).agg(
         F.sum("requests").alias("requests"),
         F.sum("total_time").alias("total_time"),
