@@ -47,14 +47,22 @@ def stream_log_buckets(
     arriving later than that are dropped.
     """
     rows = feed_streams(spark, sources)
-    if late_limit:
-        rows = rows.withWatermark("ts", late_limit)
-    agg = rows.groupBy("feed", "dc", "instance", "request_type", "status", five_minute_bucket("ts", cfg.bucket).alias("bucket")).agg(
+    keys = ["feed", "dc", "instance", "request_type", "status"]
+    sums = [
         F.sum("requests").alias("requests"),
         F.sum("total_time").alias("total_time"),
         F.sum("total_size").alias("total_size"),
         F.count(F.lit(1)).alias("rows"),
-    )
+    ]
+    if late_limit:
+        # A watermark needs a zoned event time, and frees state only when the grouping
+        # uses a window of it; the session time zone (UTC in local sessions) maps the
+        # local log times onto it and back.
+        timed = rows.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", late_limit)
+        agg = timed.groupBy(*keys, F.window("event_time", cfg.bucket).alias("w")).agg(*sums)
+        agg = agg.select(*keys, F.col("w.start").cast("timestamp_ntz").alias("bucket"), "requests", "total_time", "total_size", "rows")
+    else:
+        agg = rows.groupBy(*keys, five_minute_bucket("ts", cfg.bucket).alias("bucket")).agg(*sums)
     schema = run_to_end(agg, location, "update")
     return latest_state(spark, location, schema, BUCKET_KEYS, BUCKET_VALUES)
 

@@ -78,3 +78,18 @@ def test_band_breaches_flag_a_surge(spark):
     log_rows(spark, target).write.parquet(os.path.join(src, "a"))
     got = stream_band_breaches(spark, {"pfe": os.path.join(src, "*")}, history, os.path.join(root, "b")).collect()
     assert [(x["request_type"], x["volume_breach"]) for x in got] == [("surge", True)]
+
+
+def test_late_limit_drops_only_rows_older_than_the_watermark(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src = os.path.join(root, "pfe")
+    # made-up rows for the test: a first batch on day 30, then one row within and one
+    # row beyond a one-day lateness limit
+    log_rows(spark, [("dc1", ts("2024-01-30", "12:00:00"), "A", "x", 200, 1, 1.0, 1.0)]).write.parquet(os.path.join(src, "a"))
+    loc = os.path.join(root, "state")
+    stream_log_buckets(spark, {"pfe": os.path.join(src, "*")}, loc, late_limit="1 day")
+    late = [("dc1", ts("2024-01-29", "18:00:00"), "A", "x", 200, 2, 1.0, 1.0),
+            ("dc1", ts("2024-01-20", "12:00:00"), "A", "x", 200, 3, 1.0, 1.0)]
+    log_rows(spark, late).write.parquet(os.path.join(src, "b"))
+    got = stream_log_buckets(spark, {"pfe": os.path.join(src, "*")}, loc, late_limit="1 day")
+    assert sorted(r["requests"] for r in got.collect()) == [1, 2]
