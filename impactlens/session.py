@@ -18,7 +18,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
     Exact percentiles run as object-hash aggregates; locally the hash map may hold more
     groups per task before falling back to sorting.  A cluster keeps its own setting.
-    Spark removes the files of a checkpointed DataFrame once nothing references it.
+    Spark removes the files of a checkpointed DataFrame once nothing references it, and
+    Kryo serializes the checkpointed rows.
     """
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -32,6 +33,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
         .getOrCreate()
     )
 
