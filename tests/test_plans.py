@@ -72,3 +72,9 @@ def test_stated_incident_days_prune_the_scan_and_agree(spark, tables):
     stated = report.details_job(spark, tables, incident_days=latest)
     default = report.details_job(spark, tables)
     assert_same_rows(stated.toPandas(), default.toPandas())
+
+
+def test_report_plans_have_no_pairwise_joins(spark, tables):
+    for df in (report.details_job(spark, tables), report.impact_summary_job(spark, tables)):
+        text = plan_text(df)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
