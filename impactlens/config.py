@@ -62,6 +62,11 @@ class ImpactConfig:
     # A day outside the calendar fails the job instead of being dropped.
     strict: bool = False
 
+    # Compare equal time spans when the log ends part-way through its last day: the
+    # last day and the same weekday of every history week keep only buckets up to the
+    # time of day of the run's last bucket.
+    clip_last_day: bool = False
+
     feeds: tuple[str, ...] = field(default=("pfe", "simple"))
     # Feeds whose keys are judged only when they are regularly used (the activity filter).
     filtered_feeds: tuple[str, ...] = field(default=("pfe",))

@@ -110,7 +110,10 @@ def key_tables(
         sb = sb.repartition(*keys)
         if materialize:
             sb = checkpoint(sb)
+        unlabelled = sb
         sb = label_periods(sb.withColumn("ts", F.col("bucket")), cfg, run_keys=run_keys).drop("ts")
+        if cfg.clip_last_day:
+            sb = clip_to_last_time(sb, unlabelled, run_keys, cfg)
     err = is_error("status")
     buckets = sb.groupBy(*keys, "period", "bucket").agg(
         F.sum("requests").alias("requests"),
@@ -151,6 +154,24 @@ def key_tables(
     return KeyTables(keys, sb, buckets, weekly)
 
 
+def clip_to_last_time(labeled: DataFrame, buckets: DataFrame, run_keys: Sequence[str], cfg: ImpactConfig = DEFAULT) -> DataFrame:
+    """Drop buckets later in the day than the run's last bucket, on the last day and on
+    the same weekday of every history week (offsets that are multiples of the season).
+
+    The run's last bucket is one value per run, broadcast.  Other weekdays of the
+    calendar are whole days and stay as they are.
+    """
+    last = buckets.groupBy(*run_keys).agg(F.max("bucket").alias("last_bucket"))
+
+    def minute_of_day(c):
+        return F.hour(c) * 60 + F.minute(c)
+
+    x = labeled.join(F.broadcast(last), list(run_keys))
+    same_weekday = F.col("offset") % cfg.season_days == 0
+    later = minute_of_day(F.col("bucket")) > minute_of_day(F.col("last_bucket"))
+    return x.filter(~(same_weekday & later)).drop("last_bucket")
+
+
 WEEKLY_METRICS = ["requests", "error_rate", "avg_time", "success_time", "avg_size"]
 
 

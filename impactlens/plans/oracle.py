@@ -83,6 +83,19 @@ ROLLUPS = {
     "base_profile": ("base_profile", "instance"),
 }
 
+# Jobs over the calendar rows clipped to the time of day at which each feed's log ends.
+CLIPPED_JOBS = {"volume_deviation_clipped": "volume_deviation"}
+
+UNCLIPPED_CAL = "cal AS (SELECT *, CAST(off - off % 7 AS INTEGER) AS period FROM offs WHERE off <= 57 AND off % 7 < 2),"
+CLIPPED_CAL = (
+    "last_bucket AS (SELECT feed, max(bucket) AS last_bucket FROM clean GROUP BY feed),\n"
+    "cal AS (\n"
+    "    SELECT o.*, CAST(off - off % 7 AS INTEGER) AS period FROM offs o JOIN last_bucket l USING (feed)\n"
+    "    WHERE off <= 57 AND off % 7 < 2\n"
+    "      AND NOT (off % 7 = 0 AND hour(o.bucket) * 60 + minute(o.bucket) > hour(l.last_bucket) * 60 + minute(l.last_bucket))\n"
+    "),"
+)
+
 # Jobs whose result equals another job's statement.
 SAME_AS = {
     "stream_log_buckets": "log_buckets",
@@ -138,6 +151,10 @@ def statement(name: str) -> str:
         return _pod(statement(POD_OF[name]))
     if name in ROLLUPS:
         return _rollup(*ROLLUPS[name])
+    if name in CLIPPED_JOBS:
+        prefix = _text("calendar_rows")
+        assert UNCLIPPED_CAL in prefix
+        return prefix.replace(UNCLIPPED_CAL, CLIPPED_CAL) + _text(CLIPPED_JOBS[name])
     if name in COMPOSED_JOBS:
         return "".join(_text(part) for part in COMPOSED_JOBS[name])
     body = _text(name)
@@ -153,5 +170,5 @@ def oracle_queries() -> dict[str, str]:
     """Every job with a reference statement, by job name."""
     parts = {"base_profile_simple", "base_profile_pfe"}
     composed = [n for n in COMPOSED_JOBS if n not in parts]
-    names = CALENDAR_JOBS + WORK_STATE_JOBS + PLAIN_JOBS + composed + list(POD_OF) + list(ROLLUPS) + list(SAME_AS)
+    names = CALENDAR_JOBS + WORK_STATE_JOBS + PLAIN_JOBS + composed + list(POD_OF) + list(ROLLUPS) + list(CLIPPED_JOBS) + list(SAME_AS)
     return {n: statement(n) for n in names}

@@ -177,6 +177,13 @@ def active_request_types_job(spark: SparkSession, tables: str, grain: Grain = Gr
     return activity_shares(p, grain, cfg).select(*grain.key, "activity", "share", "active")
 
 
+def volume_deviation_clipped_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Volume band and deviation per key, with every day of the incident weekday clipped
+    to the time of day at which the log ends, so a log that stops part-way through its
+    last day is compared with the same hours of earlier weeks."""
+    return volume_deviation_job(spark, tables, Grain.INSTANCE, ImpactConfig(clip_last_day=True))
+
+
 def history_depth_pod_job(spark: SparkSession, tables: str) -> DataFrame:
     """History depth per datacenter, instance and request type."""
     return history_depth_job(spark, tables, Grain.POD)

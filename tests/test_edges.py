@@ -158,3 +158,17 @@ def test_instance_on_two_pods(spark):
     df = log_rows(spark, rows, "simple")
     assert feed_details(df, Grain.INSTANCE).count() == 1
     assert feed_details(df, Grain.POD).count() == 2
+
+
+def test_clipping_the_last_day_compares_equal_hours(spark):
+    # made-up rows: the log ends at 12:00 on its last day; the same weekday a week
+    # earlier has traffic in the afternoon too, the day before is whole
+    rows = [r("2024-01-23", requests=50, at="10:00:00"), r("2024-01-23", requests=50, at="16:00:00"),
+            r("2024-01-22", requests=30, at="20:00:00"),
+            r("2024-01-30", requests=50, at="10:00:00"), r("2024-01-30", requests=1, at="12:00:00"),
+            r("2024-01-29", requests=30, at="20:00:00")]
+    df = log_rows(spark, rows, "simple")
+    whole = key_profile(key_tables(df), with_percentiles=False).collect()[0]
+    clipped = key_profile(key_tables(df, cfg=ImpactConfig(clip_last_day=True)), with_percentiles=False).collect()[0]
+    assert whole["total_history"] == 130.0 and clipped["total_history"] == 80.0
+    assert whole["total_target"] == clipped["total_target"] == 81.0
