@@ -51,6 +51,7 @@ CALENDAR_JOBS = [
     "stream_incident_day",
     "quarantine_summary",
     "instance_name_variants",
+    "request_type_variants",
 ]
 WORK_STATE_JOBS = ["work_state_ingest", "work_state_flags", "work_state_flags_pod"]
 PLAIN_JOBS = ["customer_directory_load", "dc_origin_lookup"]

@@ -38,3 +38,23 @@ def instance_name_variants_job(spark: SparkSession, tables: str) -> DataFrame:
     return out.select(
         "folded_name", "instance", "rows", "requests", F.coalesce("listed", F.lit(False)).alias("listed")
     )
+
+
+def request_type_variants_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Request types of the clean rows that differ only by case or surrounding spaces,
+    per feed.
+
+    One row per feed and spelling of every request type with more than one spelling in
+    that feed: the folded type, the spelling, its rows, requests and the instances using
+    it.  The analysis keys by the exact text, so each spelling is judged separately.
+    """
+    rows = clean_feeds(spark, tables)
+    spellings = rows.groupBy("feed", "request_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("requests").alias("requests"),
+        F.count_distinct("instance").alias("instances"),
+    )
+    spellings = spellings.withColumn("folded_type", F.lower(F.trim("request_type")))
+    w = Window.partitionBy("feed", "folded_type")
+    multi = spellings.withColumn("spellings", F.count(F.lit(1)).over(w)).filter(F.col("spellings") > 1)
+    return multi.select("feed", "folded_type", "request_type", "rows", "requests", "instances")
