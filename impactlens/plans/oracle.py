@@ -154,7 +154,8 @@ def statement(name: str) -> str:
         return _rollup(*ROLLUPS[name])
     if name in CLIPPED_JOBS:
         prefix = _text("calendar_rows")
-        assert UNCLIPPED_CAL in prefix
+        if UNCLIPPED_CAL not in prefix:
+            raise ValueError("the calendar prefix no longer has the calendar-rows definition to clip")
         return prefix.replace(UNCLIPPED_CAL, CLIPPED_CAL) + _text(CLIPPED_JOBS[name])
     if name in COMPOSED_JOBS:
         return "".join(_text(part) for part in COMPOSED_JOBS[name])
