@@ -120,3 +120,17 @@ def test_pod_grain_with_one_pod_agrees(spark, details):
         ref = details[("simple", r["request_type"])]
         assert r["anomaly"] == ref["anomaly"] and r["anomaly_adj"] == ref["anomaly_adj"]
         assert r["total_delta_pct"] == pytest.approx(ref["total_delta_pct"])
+
+
+def test_configuration_reaches_the_report(spark):
+    from impactlens.config import ImpactConfig
+
+    pfe = log_rows(spark, scenario(), "pfe")
+    unfiltered = feed_details(pfe, Grain.INSTANCE, ImpactConfig(filtered_feeds=()))
+    assert "sparse" in {r["request_type"] for r in unfiltered.collect()}
+    p50 = {r["request_type"]: r for r in feed_details(log_rows(spark, scenario(), "simple"), Grain.INSTANCE,
+                                                      ImpactConfig(latency_percentile=50.0)).collect()}
+    slow = p50["slow"]
+    assert (slow["total_time_history"], slow["total_time_max"]) == pytest.approx((2.0, 4.0))
+    assert slow["total_time_min"] == pytest.approx(1e-6)
+    assert slow["total_time_delta_pct"] == pytest.approx(125.0)
