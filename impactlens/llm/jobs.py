@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactlens.llm import ann, html_text, linededup, mixing, neardup, packing, topk, toxicity, warc
+from impactlens.llm import ann, html_text, language_model, linededup, mixing, neardup, packing, topk, toxicity, warc
 from impactlens.session import output_path
 from impactlens.sources.published import new_id
 
@@ -67,6 +67,11 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score(docs, weights).select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
 
 
+def score_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document; a seventh of them is held out from learning."""
+    return language_model.score_texts(read(spark, tables_dir, "documents"), held_out(7, 2))
+
+
 def archive_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and list the captures in index order.
 

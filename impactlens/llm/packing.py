@@ -19,12 +19,12 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.llm.tables import number_within, save
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, place long"
 KEPT_WORDS = 800_000
 LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 
@@ -68,23 +68,23 @@ class TokenIds(dict):
         return b"".join(map(self.__getitem__, words.split()))
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
-    """Pieces of all documents: id, number, first token, tokens, and CRC-32 of the ids."""
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, place: Column) -> DataFrame:
+    """Pieces of all documents: id, number, first token, tokens, CRC-32 of the ids, and place."""
     end = np.array([end_id], "<u4").tobytes()
-    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("place", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = TokenIds(tokenizer_file)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, at_place in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 ids = tokens.encode(text.as_buffer().to_pybytes() if text.is_valid else b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * 5, schema)], schema=schema)
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), at_place))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * 6, schema)], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), place.cast("long")).mapInArrow(cut, PIECES)
 
 
 def exact_pair(left: np.ndarray, gap: int) -> tuple[int, ...]:
@@ -172,9 +172,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     Only documents of more than ``capacity`` tokens are cut, into pieces of that many; the
     last piece may be shorter.  Returned per piece: ``doc_id``, ``piece`` (from 0),
     ``start`` (the document's tokens before it), ``length``, ``ids_crc32`` (of its ids as
-    little-endian 32-bit numbers), ``sequence_id``, and ``offset`` in that sequence.
+    little-endian 32-bit numbers), ``sequence_id``, ``offset`` in that sequence, and
+    ``sequence_place``.  Reading the sequences by ``sequence_place`` follows the order of the
+    rows in their files, by each sequence's first piece, so a mixture stays mixed.
 
     A null or empty text is the end token alone.  Repeated rows are packed as often as they
     occur.  An empty table gives an empty result; other columns are ignored.
     """
-    return pack(save(token_pieces(docs, tokenizer_file, capacity, end_id), "token_pieces"), capacity)
+    pieces = save(token_pieces(docs, tokenizer_file, capacity, end_id, F.monotonically_increasing_id()), "token_pieces")
+    packed = save(pack(pieces, capacity), "packed_pieces")
+    firsts = packed.filter("offset = 0").select("sequence_id", F.col("place").alias("sequence_place"))
+    return packed.drop("place").join(firsts, "sequence_id").select(*[c for c in packed.columns if c != "place"], "sequence_place")
