@@ -59,7 +59,7 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.trim("line", F.lit(BLANK)) != "").withColumn("id", F.xxhash64("line"))
 
 
-def repeated_lines(docs: DataFrame, shingle_chars: int = 9, similarity: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, shingle_chars: int = 9, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``removed``: the numbers (from 0) of its lines that an earlier line stands for.
 
     Documents without such lines have no row.  Earlier means a smaller doc_id, then a
@@ -71,17 +71,27 @@ def repeated_lines(docs: DataFrame, shingle_chars: int = 9, similarity: float =
             same = []
             for a, b in zip(rows["a_line"], rows["b_line"]):
                 a, b = np.unique(char_shingles(a, shingle_chars)), np.unique(char_shingles(b, shingle_chars))
-                common = len(np.intersect1d(a, b, assume_unique=True)) if min(len(a), len(b)) >= similarity * max(len(a), len(b)) else 0
-                same.append(common >= similarity * (len(a) + len(b) - common))
+                common = len(np.intersect1d(a, b, assume_unique=True)) if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) else 0
+                same.append(100 * common >= percent * (len(a) + len(b) - common))
             yield rows.loc[same, ["a", "b"]]
 
+    def to_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in frames:
+            yield pd.DataFrame({"id": rows["id"], "items": [np.unique(char_shingles(x, shingle_chars)).view(np.int64) for x in rows["line"]]})
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        lines = numbered_lines(docs).join(small_or_not(ids), "id", "left_semi")
+        return save(lines.select("id", "line").dropDuplicates(["id"]), "line_texts")
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        return texts_of(ids).mapInPandas(to_sets, "id long, items array<long>")
+
     def verify(pairs: DataFrame) -> DataFrame:
-        needed = small_or_not(save(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "needed_lines"))
-        texts = save(numbered_lines(docs).join(needed, "id", "left_semi").select("id", "line").dropDuplicates(["id"]), "line_texts")
+        texts = texts_of(save(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "needed_lines"))
         side = lambda name: texts.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
         return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_line", "b_line").mapInPandas(compare, "a long, b long")
 
-    groups = save(linked_groups(line_bands(docs, shingle_chars), verify), "line_groups")
+    groups = save(linked_groups(line_bands(docs, shingle_chars), verify, sets_of, percent), "line_groups")
     lines = save(numbered_lines(docs).select("doc_id", "at", "id"), "lines")
     firsts = lines.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
     shared = firsts.join(groups, "id", "left").filter("n > 1 or component is not null").select("id", "first", F.coalesce("component", "id").alias("component"))

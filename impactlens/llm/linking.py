@@ -3,8 +3,8 @@
 A band key is shared by items that agree in several MinHash samples.  Keys travel packed,
 many to a row.  A key shared by a few items gives all their pairs.  One shared by many
 gives the pairs of one of them, its pivot, with the others: each of an item's bands has
-another pivot.  Only where such a group isn't connected by the links found, the items
-outside are compared with all the others, so no link between groups is lost.
+another pivot.  Where the links found don't connect such a group, the items outside the
+pivot's component are compared with all the others, block by block, so no link is lost.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ PACKED = "part int, keys binary, ids binary"
 FEW = 6
 #: A table of so many ids is small enough to be sent to all executors.
 SMALL_TABLE = 1_000_000
+#: Items of a key that one task compares with each other.
+BLOCK_ITEMS = 512
 
 
 def small_or_not(ids: DataFrame) -> DataFrame:
@@ -96,23 +98,72 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def linked_groups(packed: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def common_items(a: list[np.ndarray], b: list[np.ndarray], chunk: int = 4096) -> np.ndarray:
+    """Number of items that each set of ``a`` shares with each set of ``b``."""
+    both = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    counts = np.zeros((len(a), len(b)), np.float32)
+
+    def has(sets: list[np.ndarray], some: np.ndarray) -> np.ndarray:
+        items, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        at = np.minimum(np.searchsorted(some, items), len(some) - 1)
+        found = some[at] == items
+        out = np.zeros((len(sets), len(some)), np.float32)
+        out[row[found], at[found]] = 1
+        return out
+
+    for i in range(0, len(both), chunk):
+        counts += has(a, both[i : i + chunk]) @ has(b, both[i : i + chunk]).T
+    return counts
+
+
+def links_of_open_groups(members: DataFrame, item_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links (a, b) between the items of a group outside its home component and all its others.
+
+    ``members`` has (home, id, component).  The items of a group meet in blocks of at most
+    about ``BLOCK_ITEMS``, whose full sets are compared as matrices, so only links become
+    rows.
+    """
+    members = members.withColumn("away", F.col("component") != F.col("home"))
+    sizes = members.groupBy("home").agg(F.count("*").alias("all"), F.count_if("away").alias("outside")).filter("outside > 0")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK_ITEMS).cast("int")
+    members = save(members.join(sizes.select("home", blocks("all").alias("blocks"), blocks("outside").alias("away_blocks")), "home"), "open_members")
+    if members.isEmpty():
+        return members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    asked = members.filter("away").select("home", "id", "component", F.lit(True).alias("asks"), dealt("away_blocks").alias("row"), every("blocks").alias("column"))
+    others = members.select("home", "id", "component", F.lit(False).alias("asks"), every("away_blocks").alias("row"), dealt("blocks").alias("column"))
+    sets = item_sets(save(members.select("id").distinct(), "open_items"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = rows[rows["asks"]], rows[~rows["asks"]]
+        if a.empty or b.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        common = common_items(a["items"].to_list(), b["items"].to_list())
+        total = a["items"].map(len).to_numpy()[:, None] + b["items"].map(len).to_numpy() - common
+        linked = (100 * common >= percent * total) & (a["component"].to_numpy()[:, None] != b["component"].to_numpy())
+        i, j = np.nonzero(linked)
+        return pd.DataFrame({"a": a["id"].to_numpy()[i], "b": b["id"].to_numpy()[j]})
+
+    return asked.union(others).join(sets, "id").groupBy("home", "row", "column").applyInPandas(compare, "a long, b long")
+
+
+def linked_groups(packed: DataFrame, verify: Callable[[DataFrame], DataFrame], item_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """``id`` and ``component`` of all items with a link to another one.
 
-    ``packed`` has rows of ``PACKED``; ``verify`` gets distinct pairs (a, b) and returns
-    those that are links.
+    ``packed`` has rows of ``PACKED``.  ``verify`` gets distinct pairs (a, b) and returns
+    those whose sets have a Jaccard similarity of ``percent`` or more; ``item_sets`` gets
+    ids and returns ``id`` and ``items``, the whole set as an array.
     """
     pairs = save(packed.groupBy("part").applyInPandas(pairs_of_part, "key long, a long, b long, large boolean"), "candidates")
-    distinct = lambda p: save(p.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    links = save(verify(distinct(pairs)), "links")
+    distinct = save(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    links = save(verify(distinct), "links")
     found = components(links)
     many = pairs.filter("large")
     members = many.select("key", F.col("b").alias("id")).union(many.select("key", "a").distinct())
     placed = save(members.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")), "members")
-    pivots = many.select("key", F.col("a").alias("id")).distinct().join(placed, ["key", "id"]).select("key", F.col("component").alias("home"))
-    outside = save(placed.join(pivots, "key").filter("component != home").select("key", F.col("id").alias("a"), F.col("component").alias("a_in")), "outside")
-    if outside.isEmpty():
-        return found
-    rest = outside.join(placed.select("key", F.col("id").alias("b"), F.col("component").alias("b_in")), "key").filter("a_in != b_in")
-    more = distinct(rest).join(distinct(pairs), ["a", "b"], "left_anti")
-    return components(links.union(verify(more)))
+    pivots = many.select("key", F.col("a").alias("id")).distinct()
+    homes = placed.join(pivots, ["key", "id"]).select("key", F.col("component").alias("home"))
+    groups = placed.join(homes, "key").select("home", "id", "component").distinct()
+    more = save(links_of_open_groups(groups, item_sets, percent), "more_links")
+    return found if more.isEmpty() else components(links.union(more))

@@ -97,20 +97,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                 samples = np.frombuffer(b"".join(rows["samples"]), np.uint32).reshape(len(rows), -1)
                 yield packed_keys(band_keys(samples, ROWS), rows["doc_id"].to_numpy(), parts)
 
+    def sets_of(ids: DataFrame) -> DataFrame:
+        texts = docs.join(small_or_not(ids), docs["doc_id"] == ids["id"], "left_semi")
+        return save(shingle_sets(texts, shingle_words), "shingle_sets").dropDuplicates(["id"])
+
     def verify(pairs: DataFrame) -> DataFrame:
         sketch = lambda side: items.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"{side}_sketch"))
         likely = pairs.join(sketch("a"), "a").join(sketch("b"), "b").filter(sketch_similarity("a_sketch", "b_sketch") >= percent / 100 - SLACK)
         likely = save(likely.select("a", "b"), "likely_pairs")
-        needed = small_or_not(save(likely.select(F.col("a").alias("needed")).union(likely.select("b")).distinct(), "needed"))
-        texts = docs.join(needed, docs["doc_id"] == needed["needed"], "left_semi")
-        sets = save(shingle_sets(texts, shingle_words), "shingle_sets").dropDuplicates(["id"])
+        sets = sets_of(save(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "needed"))
         side = lambda name: sets.select(F.col("id").alias(name), F.col("items").alias(f"{name}_items"))
         common = F.size(F.array_intersect("a_items", "b_items"))
         joined = likely.join(side("a"), "a").join(side("b"), "b")
         return joined.filter(100 * common >= percent * (F.size("a_items") + F.size("b_items") - common)).select("a", "b")
 
     packed = items.select("doc_id", "samples").mapInPandas(bands, PACKED)
-    groups = linked_groups(packed, verify)
+    groups = linked_groups(packed, verify, sets_of, percent)
     placed = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select("set_key", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles", "set_key").join(placed, "set_key", "left").select(
