@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from impactlens.llm.linking import PACKED, band_keys, linked_groups, packed_keys, small_or_not
 from impactlens.llm.tables import save
-from impactlens.llm.words import BASE, INVERSE, minhash, mix, permutations, powers
+from impactlens.llm.words import BASE, HALF, INVERSE, mix, permutations, powers
 
 BANDS, ROWS = 10, 4
 BLANK = " \t\r\x0b\x0c"
@@ -32,6 +32,35 @@ def char_shingles(line: str, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:-size]) * powers(INVERSE, len(chars))[: len(chars) - size + 1])
 
 
+def line_samples(lines: list[str], size: int, permuted: np.ndarray, at_once: int = 1 << 17) -> np.ndarray:
+    """MinHash samples of the character shingles of every line, many lines at a time."""
+    out, i = np.empty((len(lines), len(permuted)), np.uint32), 0
+    while i < len(lines):
+        j, total = i, 0
+        while j < len(lines) and (j == i or total + len(lines[j]) < at_once):
+            total += len(lines[j]) + 1
+            j += 1
+        chars = np.frombuffer(("\n".join(lines[i:j]).lower() + "\n").encode("utf-32-le", "replace"), np.uint32).astype(np.uint64) + np.uint64(1)
+        n = len(chars)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(chars * powers(BASE, n)[:n], out=sums[1:])
+        back = powers(INVERSE, n)
+        runs = (mix((sums[size:] - sums[:-size]) * back[: max(0, n - size + 1)]) >> HALF).astype(np.uint32)[:, None]
+        start = 0
+        for row, end in enumerate(np.flatnonzero(chars == 11).tolist(), i):
+            if end - start < size:
+                items = (mix((sums[end : end + 1] - sums[start]) * back[start]) >> HALF).astype(np.uint32)[:, None]
+            else:
+                items = runs[start : end - size + 1]
+            found = (items[:1024] * permuted).min(axis=0)
+            for k in range(1024, len(items), 1024):
+                found = np.minimum(found, (items[k : k + 1024] * permuted).min(axis=0))
+            out[row] = found
+            start = end + 1
+        i = j
+    return out
+
+
 def line_id(line: str) -> int:
     """The id that Spark's xxhash64 gives the line."""
     return xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), 42)
@@ -44,9 +73,9 @@ def line_bands(docs: DataFrame, shingle_chars: int) -> DataFrame:
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         permuted = permutations(BANDS * ROWS)
         for rows in frames:
-            lines = {x for text in rows["text"] if text for x in text.split("\n") if x.strip(BLANK)}
+            lines = list({x for text in rows["text"] if text for x in text.split("\n") if x.strip(BLANK)})
             if lines:
-                samples = np.stack([minhash(char_shingles(x, shingle_chars), permuted) for x in lines])
+                samples = line_samples(lines, shingle_chars, permuted)
                 ids = np.array([line_id(x) for x in lines], np.uint64).view(np.int64)
                 yield packed_keys(band_keys(samples, ROWS), ids, parts)
 
