@@ -37,6 +37,8 @@ ENDS = {
 }
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SPACES = re.compile("[ \t\n\r\f]+")
+#: A tag that the end of the page cuts off isn't text.
+CUT_OFF = re.compile("<[a-zA-Z/!?][^<>]*\\Z")
 #: Cells longer than this don't widen their column.
 WIDEST_COLUMN = 60
 
@@ -188,7 +190,7 @@ def aligned(rows: list[list[list[str]]]) -> Iterator[str]:
 def visible_text(html: str | None) -> str:
     """The visible text of one page; empty for a null or empty page."""
     page = Page()
-    page.feed(html or "")
+    page.feed(CUT_OFF.sub("", html or ""))
     page.close()
     while page.open:
         page.close_last()
