@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.config import DEFAULT, ImpactConfig
+from impactlens.session import checkpoint
 
 RUN_KEYS = ("feed",)
 
@@ -41,6 +42,12 @@ def period_label(period: Column) -> Column:
     return F.lpad(period.cast("string"), 2, "0")
 
 
+def inside_or_fail(inside: Column, day: Column) -> Column:
+    """A filter that no row fails to pass: one outside the calendar ends the job."""
+    message = F.concat(F.lit("day outside the comparison calendar: "), day.cast("string"))
+    return F.when(~inside, F.raise_error(message)).otherwise(F.lit(True))
+
+
 def label_days(
     daily: DataFrame, cfg: ImpactConfig = DEFAULT, run_keys: Sequence[str] = RUN_KEYS, day: str = "day", keep_outside: bool = False
 ) -> DataFrame:
@@ -48,14 +55,18 @@ def label_days(
     and ``period``.
 
     The calendar depends on the day only, so a job can first aggregate the log by day
-    (one scan, partial aggregation) and label the small result; the incident day is the
-    latest day of the aggregate itself.  Rows outside the calendar are dropped, or kept
-    with a null period when ``keep_outside``.
+    (one scan, partial aggregation) and label the small result, which is checkpointed
+    because it is used twice; the incident day is the latest day of the aggregate itself.
+    Rows outside the calendar are dropped, or kept with a null period when
+    ``keep_outside``.  With ``cfg.strict`` such a row fails the job.
     """
+    daily = checkpoint(daily, keep_partitioning=False)
     days = daily.groupBy(*run_keys).agg(F.max(day).alias("incident_day"))
     x = daily.join(F.broadcast(days), list(run_keys)).withColumn("offset", F.datediff(F.col("incident_day"), F.col(day)))
     inside = in_calendar(F.col("offset"), cfg)
-    if not keep_outside:
+    if cfg.strict:
+        x = x.filter(inside_or_fail(inside, F.col(day)))
+    elif not keep_outside:
         x = x.filter(inside)
     return x.withColumn("period", F.when(inside, period_of(F.col("offset"), cfg)))
 
@@ -86,8 +97,7 @@ def label_periods(
     x = with_offsets(rows, days, run_keys)
     inside = in_calendar(F.col("offset"), cfg)
     if cfg.strict:
-        message = F.concat(F.lit("day outside the comparison calendar: "), F.to_date("ts").cast("string"))
-        x = x.filter(F.when(~inside, F.raise_error(message)).otherwise(F.lit(True)))
+        x = x.filter(inside_or_fail(inside, F.to_date("ts")))
     else:
         x = x.filter(inside)
     return x.withColumn("period", period_of(F.col("offset"), cfg))

@@ -71,9 +71,6 @@ def period_label_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAU
     fails the job."""
     days = label_days(_daily(spark, tables), cfg, keep_outside=True)
     period = days["period"]
-    if cfg.strict:
-        message = F.concat(F.lit("day outside the comparison calendar: "), F.col("day").cast("string"))
-        period = F.when(period.isNull(), F.raise_error(message).cast("int")).otherwise(period)
     label = period_label(period)
     return days.select(
         "feed",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impactlens.config import DEFAULT, ImpactConfig
+from impactlens.operators.calendar import incident_days as find_incident_days
 from impactlens.sources.request_logs import TableFolder, clean_requests
 from impactlens.sources.work_state import parse_work_state, read_work_state
 
@@ -29,7 +30,7 @@ def clean_feeds(
     the range is a literal filter on ``ts`` that Spark pushes into the Parquet reader
     (row-group and partition pruning), which matters for a log that spans far more than
     the calendar.  The rows then carry ``incident_day``, so the calendar uses the stated
-    day instead of the latest one.
+    day instead of the latest one.  A feed without a stated day keeps its own latest day.
     """
     folder = TableFolder(tables)
     frames = []
@@ -42,6 +43,8 @@ def clean_feeds(
             end = F.lit(f"{day + datetime.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
             df = df.filter((F.col("ts") >= first) & (F.col("ts") < end))
             df = df.withColumn("incident_day", F.lit(day))
+        elif incident_days:
+            df = df.join(F.broadcast(find_incident_days(clean_requests(df))), "feed")
         frames.append(df)
     out = frames[0]
     for f in frames[1:]:

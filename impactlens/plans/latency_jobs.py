@@ -36,10 +36,10 @@ def bucket_latency_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEF
     )
 
 
-def _percentile_job(spark, tables, quantile: float) -> DataFrame:
-    kt = _tables(spark, tables)
+def _percentile_job(spark, tables, cfg: ImpactConfig, quantile: float) -> DataFrame:
+    kt = _tables(spark, tables, cfg)
     keys = [*FEED, *KEY]
-    depth = key_profile(kt, with_percentiles=False).select(*keys)
+    depth = key_profile(kt, cfg, with_percentiles=False).select(*keys)
     pct = pooled_percentiles(kt.buckets, keys, [quantile])
     return depth.join(pct, keys).select(
         *keys,
@@ -53,12 +53,12 @@ def _percentile_job(spark, tables, quantile: float) -> DataFrame:
 def latency_percentiles_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """Per key: the configured percentile (75th by default) of bucket latency over
     history and over the incident days, all statuses and successes."""
-    return _percentile_job(spark, tables, cfg.quantile)
+    return _percentile_job(spark, tables, cfg, cfg.quantile)
 
 
-def latency_p95_job(spark: SparkSession, tables: str) -> DataFrame:
+def latency_p95_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """As ``latency_percentiles_job`` at the 95th percentile."""
-    return _percentile_job(spark, tables, 0.95)
+    return _percentile_job(spark, tables, cfg, 0.95)
 
 
 def latency_percentile_sweep_job(spark: SparkSession, tables: str, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
@@ -74,37 +74,14 @@ def latency_percentile_sweep_job(spark: SparkSession, tables: str, percentiles:
     return depth.join(pct, keys)
 
 
-def approx_latency_percentiles_job(
-    spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT, accuracy: int = 10000, exact_below: int = 256
-) -> DataFrame:
-    """Per key: an estimate of the latency percentile over history and target buckets.
+def approx_latency_percentiles_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
+    """Per key: the latency percentile over history and target buckets, in one aggregate.
 
-    Each (key, scope) group is routed by its bucket count.  Groups of at least
-    ``exact_below`` buckets use ``percentile_approx``, a mergeable quantile sketch whose
-    rank error is at most ``1 / accuracy`` of the group.  A sketch returns an observed
-    value and cannot interpolate, so smaller groups, where one rank step is wider than
-    the allowed error, take the exact interpolated value.  The two aggregates run over
-    disjoint rows; the counts and both aggregates stay local to the key partitioning.
+    The calendar bounds a group at 18 days of 5-minute buckets, however large the log is,
+    so the interpolated percentile of every group fits in memory and has no rank error.
     """
-    kt = _tables(spark, tables, cfg)
-    keys = [*FEED, *KEY]
-    depth = key_profile(kt, cfg, with_percentiles=False).select(*keys)
-    q = cfg.quantile
-    scoped = kt.buckets.select(*keys, F.when(F.col("period") > 0, F.lit("history")).otherwise(F.lit("target")).alias("scope"), "latency")
-    sizes = scoped.groupBy(*keys, "scope").agg(F.count(F.lit(1)).alias("n"))
-    routed = scoped.join(sizes, [*keys, "scope"])
-    small = routed.filter(F.col("n") < exact_below).groupBy(*keys, "scope").agg(F.percentile("latency", q).alias("p"))
-    large = routed.filter(F.col("n") >= exact_below).groupBy(*keys, "scope").agg(
-        F.percentile_approx("latency", q, accuracy).alias("p")
-    )
-    est = small.unionByName(large)
-    pivot = est.groupBy(*keys).agg(
-        F.coalesce(F.max(F.when(F.col("scope") == "history", F.col("p"))), F.lit(0.0)).alias("time_history"),
-        F.coalesce(F.max(F.when(F.col("scope") == "target", F.col("p"))), F.lit(0.0)).alias("time_target"),
-    )
-    return depth.join(pivot, keys, "left").select(
-        *keys, F.coalesce("time_history", F.lit(0.0)).alias("time_history"), F.coalesce("time_target", F.lit(0.0)).alias("time_target")
-    )
+    p = latency_percentiles_job(spark, tables, cfg)
+    return p.select(*FEED, *KEY, "time_history", "time_target")
 
 
 def weekly_latency_sigma_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:

@@ -21,7 +21,7 @@ from impactlens.operators.profiles import KeyTables, key_profile, key_tables
 from impactlens.operators.scores import entity_scores, impact_summary, merge_feed_scores, work_state_flags
 from impactlens.plans.inputs import clean_feeds, directory, work_state
 from impactlens.session import checkpoint, output_path
-from impactlens.sources.published import publish, read_latest, read_version, version_path
+from impactlens.sources.published import publish, read_version, version_path
 
 SUMMARY_FEEDS = ("simple", "pfe")
 
@@ -216,11 +216,15 @@ def impact_report_job(
     lineage so nothing upstream is computed twice.  Each run publishes new versions
     (see ``sources.published``).
     """
-    out = out or output_path(spark, f"impact_report_{grain.value}")
+    return publish_report(spark, tables, grain, cfg, out or output_path(spark, f"impact_report_{grain.value}"))[0]
+
+
+def publish_report(spark: SparkSession, tables: str, grain: Grain, cfg: ImpactConfig, out: str) -> tuple[DataFrame, DataFrame]:
+    """Publish the details, then the summary built from them; return summary and details."""
     v = publish(details_job(spark, tables, grain, cfg), f"{out}/detail", partition_by=("feed",))
     details = read_version(spark, f"{out}/detail", v)
     s = publish(summary_from_details(spark, tables, details, grain), f"{out}/summary")
-    return read_version(spark, f"{out}/summary", s)
+    return read_version(spark, f"{out}/summary", s), details
 
 
 def report_export_job(
@@ -231,15 +235,14 @@ def report_export_job(
     earlier export for readers.  Returns one row per dataset with its path and the
     number of rows read back from it."""
     out = out or output_path(spark, f"report_export_{grain.value}")
-    base = output_path(spark, f"impact_report_{grain.value}")
-    summary = impact_report_job(spark, tables, grain, cfg, base)
-    detail = read_latest(spark, f"{base}/detail")
+    summary, detail = publish_report(spark, tables, grain, cfg, output_path(spark, f"impact_report_{grain.value}"))
     frames = {
         "summary": (summary, grain.entity),
         "simple": (detail.filter(F.col("feed") == "simple").drop("feed"), grain.key),
         "pfe": (detail.filter(F.col("feed") == "pfe").drop("feed"), grain.key),
     }
-    csv = {"header": "true"}
+    # Outer spaces belong to the keys.
+    csv = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     manifest = None
     for name, (df, keys) in frames.items():
         version = publish(df.orderBy(*keys), f"{out}/{name}", fmt="csv", options=csv)

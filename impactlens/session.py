@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     scratch = tempfile.mkdtemp(prefix="impactlens-")
     spark.conf.set(CHECKPOINT_CONF, scratch)
     spark.sparkContext.setCheckpointDir(scratch)

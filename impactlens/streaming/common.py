@@ -16,13 +16,13 @@ from impactlens.sources.published import new_id
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table.  ``path`` is a folder that receives new
-    files, or a single ``.parquet`` file (streamed as one batch)."""
+    files, or a ``.parquet`` file or folder, whose exact name is matched."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
-        return reader.option("basePath", folder).parquet(os.path.join(folder, name[: -len(".parquet")] + "*.parquet"))
+    if path.endswith(".parquet"):
+        # A stream reads folders or patterns; this pattern has one match.
+        return reader.option("basePath", os.path.dirname(path)).parquet(path[: -len(".parquet")] + "[.]parquet")
     return reader.parquet(path)
 
 
