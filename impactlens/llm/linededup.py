@@ -98,8 +98,8 @@ def repeated_lines(docs: DataFrame, shingle_chars: int = 9, percent: int = 80) -
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
             same = []
-            for a, b in zip(rows["a_line"], rows["b_line"]):
-                a, b = np.unique(char_shingles(a, shingle_chars)), np.unique(char_shingles(b, shingle_chars))
+            sets = {x: np.unique(char_shingles(x, shingle_chars)) for x in {*rows["a_line"], *rows["b_line"]}}
+            for a, b in zip(rows["a_line"].map(sets), rows["b_line"].map(sets)):
                 common = len(np.intersect1d(a, b, assume_unique=True)) if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) else 0
                 same.append(100 * common >= percent * (len(a) + len(b) - common))
             yield rows.loc[same, ["a", "b"]]
@@ -138,9 +138,10 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     empty; a null text stays null.  ``removed_lines`` counts what a row has lost.
     """
     removed = repeated_lines(docs, **options).withColumnRenamed("doc_id", "_id")
-    lines = F.split("text", "\n")
+    # A column of its own, so that a text is split once and not for each of its lines.
+    lines = F.col("_text_lines")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    joined = docs.join(removed, docs["doc_id"] == removed["_id"], "left")
+    joined = docs.join(removed, docs["doc_id"] == removed["_id"], "left").withColumn("_text_lines", F.split("text", "\n"))
     columns = [text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"]
     return joined.select(*columns, F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
