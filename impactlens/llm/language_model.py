@@ -226,7 +226,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     count raised by one, without contexts) and ``score`` (log10 probability by the model).
 
     A null text has no words, only its end.  With nothing to learn from, every token is
-    unknown.  Rows that share an id are scored as one text and give one row.
+    unknown.  Ids must be unique: texts are told apart by the first id of their batch.
     """
     spark = docs.sparkSession
     rows = learn_from(docs, held_out)
