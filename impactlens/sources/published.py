@@ -16,7 +16,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION = "version"
 
@@ -55,8 +54,29 @@ def read_version(spark: SparkSession, base: str, version: str, fmt: str = "parqu
 
 
 def read_latest(spark: SparkSession, base: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
-    """The newest version of a published table.  The newest id is one value, found
-    from the partition column; only that version's files are then read."""
-    every = spark.read.format(fmt).options(**(options or {})).load(base)
-    latest = every.agg(F.max(VERSION)).first()[0]
-    return every.filter(F.col(VERSION) == F.lit(latest)).drop(VERSION)
+    """The newest version of a published table.  It is found by listing the version
+    folders; only its own files are read."""
+    versions = [name for name in subfolders(spark, base) if name.startswith(f"{VERSION}=")]
+    if not versions:
+        raise ValueError(f"no version of a table at {base}")
+    return read_version(spark, base, versions[-1].removeprefix(f"{VERSION}="), fmt, options)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and file system of a location, local or remote."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, sorted; none if it does not exist."""
+    p, fs = _file_system(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the job that wrote the folder has finished."""
+    p, fs = _file_system(spark, os.path.join(path, "_SUCCESS"))
+    return fs.exists(p)

@@ -1,17 +1,20 @@
-"""Shared plumbing of the streaming jobs: sources, the update table and its reader."""
+"""Shared plumbing of the streaming jobs: sources, the update table and its reader.
+
+A job writes the partial results of each micro-batch to
+``location/updates/batch_id=<id>/attempt=<id>`` and merges them when its state is read.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from impactlens.session import output_path
-from impactlens.sources.published import new_id
+from impactlens.sources.published import is_complete, new_id, subfolders
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -33,61 +36,82 @@ def stream_location(spark: SparkSession, job: str, *sources: str) -> str:
     return output_path(spark, "streams", job, digest)
 
 
-def write_updates(location: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A ``foreachBatch`` function that writes a micro-batch to
-    ``location/updates/batch_id=<id>/attempt=<id>``.
+def run_to_end(
+    stream: DataFrame,
+    location: str,
+    transform: Callable[[DataFrame], DataFrame],
+    after: Callable[[int], None] | None = None,
+) -> None:
+    """Process everything available now, then stop; progress stays in the checkpoint.
+
+    ``transform`` reduces a micro-batch to partial results, such as sums per key, and
+    ``after`` runs once they are written.  No state is kept between batches: readers
+    merge the partial results, so a late row counts like any other.
+    """
+    q = (
+        stream.writeStream.option("checkpointLocation", os.path.join(location, "checkpoint"))
+        .foreachBatch(write_updates(location, transform, after))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def write_updates(location: str, transform: Callable[[DataFrame], DataFrame], after: Callable[[int], None] | None = None):
+    """A ``foreachBatch`` function that writes the partial results of a micro-batch.
 
     A batch replayed after a restart writes a new attempt instead of deleting the old
-    one; readers keep one attempt per batch (the newest), so rows are never counted
-    twice.
+    one; readers keep the newest attempt of a batch, so rows are never counted twice.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        path = os.path.join(location, "updates", f"batch_id={batch_id}", f"attempt={new_id()}")
-        out.write.mode("errorifexists").parquet(path)
+        write_batch(transform(batch), os.path.join(location, "updates"), batch_id)
+        if after:
+            after(batch_id)
 
     return write
 
 
-def run_to_end(
-    stream: DataFrame, location: str, output_mode: str, transform: Callable[[DataFrame, int], DataFrame] | None = None
-) -> T.StructType:
-    """Process everything available now, then stop; progress stays in the checkpoint.
+def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
+    """Write ``df`` as a new attempt of one batch of the table at ``base``."""
+    df.write.mode("errorifexists").parquet(os.path.join(base, f"batch_id={batch_id}", f"attempt={new_id()}"))
+
+
+def batch_ids(spark: SparkSession, base: str) -> list[int]:
+    """The batches written to the table at ``base``, in order."""
+    return sorted(int(name.removeprefix("batch_id=")) for name in subfolders(spark, base))
+
+
+def newest_attempt(spark: SparkSession, base: str, batch_id: int) -> str:
+    """Folder of the newest attempt of a batch."""
+    batch = os.path.join(base, f"batch_id={batch_id}")
+    return os.path.join(batch, subfolders(spark, batch)[-1])
+
 
-    Returns the schema of the rows written per batch.
+def read_state(
+    spark: SparkSession,
+    location: str,
+    schema: T.StructType,
+    merge: Callable[[DataFrame], DataFrame],
+    fold_after: int = 50,
+) -> DataFrame:
+    """The merged partial results of all batches.
+
+    ``merge`` must return rows of ``schema`` that can be merged again.  Once
+    ``fold_after`` batches have come since the last snapshot, the merged rows are written
+    as a new one, so a read never opens more than a snapshot and that many batches.
     """
-    spark = stream.sparkSession
-    empty = spark.createDataFrame([], stream.schema)
-    schema = (transform(empty, 0) if transform else empty).schema
-    q = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", os.path.join(location, "checkpoint"))
-        .foreachBatch(write_updates(location, transform))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return schema
-
-
-def read_updates(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """All updates written so far, one attempt per batch, with ``batch_id``; empty when
-    no batch has written any row."""
-    path = os.path.join(location, "updates")
-    try:
-        every = spark.read.parquet(path)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
-            return spark.createDataFrame([], schema.add("batch_id", T.LongType()))
-        raise
-    chosen = every.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    every = every.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
-    return every.select(*schema.fieldNames(), F.col("batch_id").cast("long").alias("batch_id"))
-
-
-def latest_state(spark: SparkSession, location: str, schema: T.StructType, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The latest update of every key: one aggregate with ``max_by`` on the batch id."""
-    updates = read_updates(spark, location, schema)
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    updates, snapshots = os.path.join(location, "updates"), os.path.join(location, "snapshots")
+    paths, upto = [], -1
+    for batch_id in reversed(batch_ids(spark, snapshots)):
+        path = newest_attempt(spark, snapshots, batch_id)
+        if is_complete(spark, path):
+            paths, upto = [path], batch_id
+            break
+    later = [b for b in batch_ids(spark, updates) if b > upto]
+    paths += [newest_attempt(spark, updates, b) for b in later]
+    merged = merge(spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema))
+    if len(later) < fold_after:
+        return merged
+    write_batch(merged, snapshots, later[-1])
+    return spark.read.schema(schema).parquet(newest_attempt(spark, snapshots, later[-1]))

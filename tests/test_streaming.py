@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from impactlens.operators.buckets import log_buckets
+from impactlens.sources.published import subfolders
 from impactlens.sources.request_logs import clean_requests
+from impactlens.streaming.common import read_state, write_updates
 from impactlens.streaming.jobs import (
     BUCKET_KEYS,
+    BUCKET_SCHEMA,
+    merge_buckets,
+    partial_buckets,
     stream_band_breaches,
     stream_incident_day,
     stream_log_buckets,
@@ -67,29 +72,38 @@ def test_incident_day_and_work_state_flags_resume(spark):
     assert_same_rows(got.toPandas(), want.select(*got.columns).toPandas())
 
 
-def test_band_breaches_flag_a_surge(spark):
-    root = tempfile.mkdtemp(prefix="stream-test-")
-    hist = []
-    for day in ["2024-01-09", "2024-01-16", "2024-01-23"]:
-        hist += [("dc1", ts(day), "A", "calm", 200, 100, 100.0, 1000.0), ("dc1", ts(day), "A", "surge", 200, 100, 100.0, 1000.0)]
-    target = [("dc1", ts("2024-01-30"), "A", "calm", 200, 100, 100.0, 1000.0), ("dc1", ts("2024-01-30"), "A", "surge", 200, 900, 900.0, 9000.0)]
-    history = log_rows(spark, hist + target, "pfe")
-    src = os.path.join(root, "pfe")
-    log_rows(spark, target).write.parquet(os.path.join(src, "a"))
-    got = stream_band_breaches(spark, {"pfe": os.path.join(src, "*")}, history, os.path.join(root, "b")).collect()
-    assert [(x["request_type"], x["volume_breach"]) for x in got] == [("surge", True)]
+def test_a_replayed_batch_counts_once_also_after_folding(spark, tmp_path):
+    rows = clean_requests(log_rows(spark, _part("2024-01-30", 6), "pfe"))
+    loc = str(tmp_path)
+    write = write_updates(loc, partial_buckets)
+    for batch_id in [0, 1, 1, 2]:
+        write(rows, batch_id)
+    for fold_after in [50, 2, 2]:
+        state = read_state(spark, loc, BUCKET_SCHEMA, merge_buckets, fold_after)
+        assert state.agg(F.sum("rows")).first()[0] == 18
+    assert subfolders(spark, os.path.join(loc, "snapshots")) == ["batch_id=2"]
+    write(rows, 3)
+    assert read_state(spark, loc, BUCKET_SCHEMA, merge_buckets).agg(F.sum("rows")).first()[0] == 24
 
 
-def test_late_limit_drops_only_rows_older_than_the_watermark(spark):
-    root = tempfile.mkdtemp(prefix="stream-test-")
-    src = os.path.join(root, "pfe")
-    # made-up rows for the test: a first batch on day 30, then one row within and one
-    # row beyond a one-day lateness limit
-    log_rows(spark, [("dc1", ts("2024-01-30", "12:00:00"), "A", "x", 200, 1, 1.0, 1.0)]).write.parquet(os.path.join(src, "a"))
-    loc = os.path.join(root, "state")
-    stream_log_buckets(spark, {"pfe": os.path.join(src, "*")}, loc, late_limit="1 day")
-    late = [("dc1", ts("2024-01-29", "18:00:00"), "A", "x", 200, 2, 1.0, 1.0),
-            ("dc1", ts("2024-01-20", "12:00:00"), "A", "x", 200, 3, 1.0, 1.0)]
-    log_rows(spark, late).write.parquet(os.path.join(src, "b"))
-    got = stream_log_buckets(spark, {"pfe": os.path.join(src, "*")}, loc, late_limit="1 day")
-    assert sorted(r["requests"] for r in got.collect()) == [1, 2]
+def test_band_breaches_come_and_go_while_rows_stream_in(spark, tmp_path):
+    # made-up rows for the test: three quiet weeks in the batch history, the incident only
+    # in the stream
+    def row(day, kind, requests, seconds, time="10:00:00"):
+        return ("dc1", ts(day, time), "A", kind, 200, requests, seconds, 10.0 * requests)
+
+    weeks = ["2024-01-09", "2024-01-16", "2024-01-23"]
+    history = log_rows(spark, [row(d, kind, 100, 100.0) for d in weeks for kind in ["calm", "slow", "surge"]], "pfe")
+    src, loc = tmp_path / "pfe", str(tmp_path / "state")
+
+    def arrive(name, rows):
+        log_rows(spark, rows).write.parquet(str(src / name))
+        got = stream_band_breaches(spark, {"pfe": str(src / "*")}, history, loc).collect()
+        return {r["request_type"]: (r["volume_breach"], r["latency_breach"], r["first_batch"]) for r in got}
+
+    day = "2024-01-30"
+    first = arrive("a", [row(day, "calm", 100, 100.0), row(day, "slow", 100, 5000.0), row(day, "surge", 900, 900.0)])
+    assert first == {"slow": (False, True, 0), "surge": (True, False, 0)}
+    # most of the later buckets are fast again, so the percentile falls back into its band
+    later = arrive("b", [row(day, "slow", 1, 1.0, f"11:{m:02d}:00") for m in range(0, 60, 5)])
+    assert later == {"surge": (True, False, 0)}
