@@ -20,7 +20,7 @@ log or hot the key.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -154,6 +154,17 @@ def key_tables(
     return KeyTables(keys, sb, buckets, weekly)
 
 
+def daily_tables(
+    rows: DataFrame, grain: Grain = Grain.INSTANCE, cfg: ImpactConfig = DEFAULT, run_keys: Sequence[str] = RUN_KEYS
+) -> KeyTables:
+    """``key_tables`` summed by day instead of 5-minute bucket, for jobs that need neither
+    latency percentiles nor activity: a key then has at most 18 rows per status.
+
+    Clipping the last day needs the time of day, so it keeps the configured buckets.
+    """
+    return key_tables(rows, grain, cfg if cfg.clip_last_day else replace(cfg, bucket="1 day"), run_keys)
+
+
 def clip_to_last_time(labeled: DataFrame, buckets: DataFrame, run_keys: Sequence[str], cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """Drop buckets later in the day than the run's last bucket, on the last day and on
     the same weekday of every history week (offsets that are multiples of the season).

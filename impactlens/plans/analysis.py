@@ -9,11 +9,12 @@ from impactlens.config import DEFAULT, Grain, ImpactConfig
 from impactlens.functions.columns import five_minute_bucket, is_error
 from impactlens.operators.bands import count_band, delta_pct
 from impactlens.operators.calendar import label_days
-from impactlens.operators.profiles import key_profile, key_tables, with_full
+from impactlens.operators.profiles import daily_tables, key_profile, key_tables, with_full
 from impactlens.operators.scores import entity_scores, impact_summary, merge_feed_scores, work_state_flags
 from impactlens.plans.inputs import clean_feeds, directory, work_state
 from impactlens.operators.detail import detail
 from impactlens.plans.report import SUMMARY_FEEDS, details_job, impact_summary_job, judged_keys_from_tables
+from impactlens.session import checkpoint
 from impactlens.sources.directory import dc_origin_by_instance
 
 KEY = Grain.INSTANCE.key
@@ -109,7 +110,8 @@ def top_impacted_instances_job(spark: SparkSession, tables: str, top: int = 10,
     Ranking uses ``orderBy().limit()`` per feed, which Spark runs as a distributed top-k
     (each task keeps its best ``top`` rows), so no task sees every instance.
     """
-    d = details_job(spark, tables, Grain.INSTANCE, cfg)
+    # Ranking each feed and listing its flagged types read the details several times.
+    d = checkpoint(details_job(spark, tables, Grain.INSTANCE, cfg), keep_partitioning=False)
     scores = entity_scores(d, Grain.INSTANCE)
     flagged = d.filter(F.col("anomaly_adj") == 1).groupBy("feed", "instance").agg(
         F.sort_array(F.collect_list("request_type")).alias("flagged_request_types")
@@ -181,7 +183,7 @@ def iterative_band_trim_job(spark: SparkSession, tables: str, cfg: ImpactConfig
     the trimming loop is a fixed-length ``aggregate`` over that array, evaluated inside
     the JVM per key.  At least one week always stays inside a two-sigma band.
     """
-    kt = key_tables(clean_feeds(spark, tables), Grain.INSTANCE, cfg)
+    kt = daily_tables(clean_feeds(spark, tables), Grain.INSTANCE, cfg)
     keys = ["feed", *KEY]
     prof = with_full(key_profile(kt, cfg, with_percentiles=False))
     weeks = kt.weekly.filter(F.col("period") > 0).groupBy(*keys).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from impactlens.config import DEFAULT, Grain, ImpactConfig
 from impactlens.operators.bands import percentile_band, rate_band
-from impactlens.operators.profiles import key_profile, key_tables, pooled_percentiles, with_full
+from impactlens.operators.profiles import daily_tables, key_profile, key_tables, pooled_percentiles, with_full
 from impactlens.plans.inputs import clean_feeds
 
 FEED = ["feed"]
@@ -99,7 +99,7 @@ def percentile_latency_band_job(spark: SparkSession, tables: str, cfg: ImpactCon
 
 def mean_latency_bands_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """Per key: tolerance bands of pooled mean latency, all statuses and successes."""
-    p = with_full(key_profile(_tables(spark, tables, cfg), cfg, with_percentiles=False))
+    p = with_full(key_profile(daily_tables(clean_feeds(spark, tables), cfg=cfg), cfg, with_percentiles=False))
     tmin, tmax = rate_band("avg_time_history", "avg_time_sd", "full", cfg, cap=False)
     smin, smax = rate_band("avg_success_time_history", "success_time_sd", "full", cfg, cap=False)
     return p.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from impactlens.config import DEFAULT, Grain, ImpactConfig
 from impactlens.operators.activity import activity_shares
 from impactlens.operators.bands import count_band, delta_pct, error_delta_pct, rate_band
-from impactlens.operators.profiles import feed_maxima, key_profile, key_tables, with_full
+from impactlens.operators.profiles import daily_tables, feed_maxima, key_profile, key_tables, with_full
 from impactlens.plans.inputs import clean_feeds
 from impactlens.session import output_path
 from impactlens.sources.published import publish, read_version
@@ -16,9 +16,14 @@ from impactlens.sources.published import publish, read_version
 FEED = ["feed"]
 
 
-def _profile(spark, tables, grain=Grain.INSTANCE, cfg=DEFAULT, feeds=("pfe", "simple"), with_percentiles=False):
-    kt = key_tables(clean_feeds(spark, tables, feeds), grain, cfg)
-    return key_profile(kt, cfg, with_percentiles=with_percentiles)
+def _profile(spark, tables, grain=Grain.INSTANCE, cfg=DEFAULT):
+    """The profile of both feeds without percentiles and activity."""
+    return key_profile(daily_tables(clean_feeds(spark, tables), grain, cfg), cfg, with_percentiles=False)
+
+
+def _activity_profile(spark, tables, grain=Grain.INSTANCE, cfg=DEFAULT, feeds=("pfe", "simple")):
+    """The profile with activity, which counts busy 5-minute buckets."""
+    return key_profile(key_tables(clean_feeds(spark, tables, feeds), grain, cfg), cfg, with_percentiles=False)
 
 
 def history_depth_job(spark: SparkSession, tables: str, grain: Grain = Grain.INSTANCE) -> DataFrame:
@@ -28,13 +33,13 @@ def history_depth_job(spark: SparkSession, tables: str, grain: Grain = Grain.INS
 
 def feed_maxima_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per feed: keys with history, their largest activity and largest depth."""
-    return feed_maxima(_profile(spark, tables))
+    return feed_maxima(_activity_profile(spark, tables))
 
 
 def target_only_keys_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """Keys with target rows and no history row: left out of the impact report."""
     g = Grain.INSTANCE
-    kt = key_tables(clean_feeds(spark, tables), g, cfg)
+    kt = daily_tables(clean_feeds(spark, tables), g, cfg)
     keys = [*FEED, *g.key]
     per_key = kt.weekly.groupBy(*keys).agg(
         F.count(F.when(F.col("period") > 0, F.lit(1))).alias("history_periods"),
@@ -74,7 +79,7 @@ def role_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def weekly_metrics_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """The five request metrics of every key in every history week it has rows in."""
-    kt = key_tables(clean_feeds(spark, tables), Grain.INSTANCE, cfg)
+    kt = daily_tables(clean_feeds(spark, tables), Grain.INSTANCE, cfg)
     return kt.weekly.filter(F.col("period") > 0).select(
         *FEED, *Grain.INSTANCE.key, "period", "requests", "error_rate", "avg_time", "success_time", "avg_size"
     )
@@ -173,7 +178,7 @@ def entity_volume_share_job(spark: SparkSession, tables: str, cfg: ImpactConfig
 
 def active_request_types_job(spark: SparkSession, tables: str, grain: Grain = Grain.INSTANCE, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """The filtered feed's keys with their history activity, share and active mark."""
-    p = _profile(spark, tables, grain, cfg, feeds=("pfe",))
+    p = _activity_profile(spark, tables, grain, cfg, feeds=("pfe",))
     return activity_shares(p, grain, cfg).select(*grain.key, "activity", "share", "active")
 
 
