@@ -1,4 +1,8 @@
-"""Inputs of the jobs, read from a table folder and cleaned once."""
+"""Inputs of the jobs, read from a table folder and cleaned once.
+
+``tables`` is the path of a folder of Parquet tables, or a ``TableFolder``, which can also
+stand for a folder of CSV exports.
+"""
 
 from __future__ import annotations
 
@@ -10,15 +14,20 @@ from pyspark.sql import functions as F
 
 from impactlens.config import DEFAULT, ImpactConfig
 from impactlens.operators.calendar import incident_days as find_incident_days
+from impactlens.sources.directory import read_customer_directory
 from impactlens.sources.request_logs import TableFolder, clean_requests
 from impactlens.sources.work_state import parse_work_state, read_work_state
 
 BOTH_FEEDS = ("pfe", "simple")
 
 
+def table_folder(tables: str | TableFolder) -> TableFolder:
+    return tables if isinstance(tables, TableFolder) else TableFolder(tables)
+
+
 def clean_feeds(
     spark: SparkSession,
-    tables: str,
+    tables: str | TableFolder,
     feeds: Sequence[str] = BOTH_FEEDS,
     incident_days: dict[str, str] | None = None,
     cfg: ImpactConfig = DEFAULT,
@@ -32,7 +41,7 @@ def clean_feeds(
     the calendar.  The rows then carry ``incident_day``, so the calendar uses the stated
     day instead of the latest one.  A feed without a stated day keeps its own latest day.
     """
-    folder = TableFolder(tables)
+    folder = table_folder(tables)
     frames = []
     for feed in feeds:
         df = folder.feed(spark, feed)
@@ -52,15 +61,18 @@ def clean_feeds(
     return clean_requests(out)
 
 
-def raw_feeds(spark: SparkSession, tables: str, feeds: Sequence[str] = BOTH_FEEDS) -> DataFrame:
+def raw_feeds(spark: SparkSession, tables: str | TableFolder, feeds: Sequence[str] = BOTH_FEEDS) -> DataFrame:
     """The validated but uncleaned rows of the given feeds, tagged with ``feed``."""
-    return TableFolder(tables).feeds(spark, tuple(feeds))
+    return table_folder(tables).feeds(spark, tuple(feeds))
 
 
-def work_state(spark: SparkSession, tables: str) -> DataFrame:
+def work_state(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
     """The parsed work state."""
-    return parse_work_state(read_work_state(spark, TableFolder(tables).path("work_state")))
+    folder = table_folder(tables)
+    return parse_work_state(read_work_state(spark, folder.path("work_state"), folder.fmt, folder.encoding))
 
 
-def directory(spark: SparkSession, tables: str) -> DataFrame:
-    return TableFolder(tables).read(spark, "customer_directory")
+def directory(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
+    """The customer directory, one row per entry."""
+    folder = table_folder(tables)
+    return read_customer_directory(spark, folder.path("customer_directory"), folder.fmt, folder.encoding)

@@ -54,7 +54,7 @@ CALENDAR_JOBS = [
     "request_type_variants",
 ]
 WORK_STATE_JOBS = ["work_state_ingest", "work_state_flags", "work_state_flags_pod"]
-PLAIN_JOBS = ["customer_directory_load", "dc_origin_lookup"]
+PLAIN_JOBS = ["customer_directory_load", "dc_origin_lookup", "datacenter_label_check"]
 
 # Jobs whose statement is the calendar prefix, a key selection and a shared body.
 COMPOSED_JOBS = {

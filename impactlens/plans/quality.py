@@ -1,13 +1,14 @@
-"""Data-quality jobs on the request feeds: what validation drops, and instance names
-that are spelled in more than one way."""
+"""Data-quality jobs on the request feeds: what validation drops, names that are spelled
+in more than one way, and instances served from other datacenters than their home."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from impactlens.plans.inputs import clean_feeds, directory, raw_feeds
-from impactlens.sources.request_logs import quarantine_requests
+from impactlens.sources.directory import dc_origin_by_instance
+from impactlens.sources.request_logs import TableFolder, quarantine_requests
 
 
 def quarantine_summary_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,3 +59,37 @@ def request_type_variants_job(spark: SparkSession, tables: str) -> DataFrame:
     w = Window.partitionBy("feed", "folded_type")
     multi = spellings.withColumn("spellings", F.count(F.lit(1)).over(w)).filter(F.col("spellings") > 1)
     return multi.select("feed", "folded_type", "request_type", "rows", "requests", "instances")
+
+
+def datacenter_label_check_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Instances served from a datacenter that is not their home or is closed, or whose
+    home is closed.
+
+    One row per instance and serving datacenter with at least one of these findings.
+    Labels compare without case and outer spaces.  A home is closed when every datacenter
+    with its label is.  The log is reduced to one row per pair before any join.
+    """
+    served = raw_feeds(spark, tables).filter(F.col("instance").isNotNull() & F.col("dc").isNotNull())
+    pairs = served.groupBy("instance", "dc").agg(
+        F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"), F.max(F.to_date("ts")).alias("last_day")
+    )
+    datacenters = spark.read.parquet(TableFolder(tables).path("datacenters"))
+    homes = datacenters.groupBy(_folded("label").alias("home")).agg(F.bool_and(F.col("closed_on").isNotNull()).alias("closed"))
+    serving = datacenters.select("dc", F.col("label").alias("dc_label"), "closed_on")
+    x = dc_origin_by_instance(pairs.join(serving, "dc", "left"), directory(spark, tables))
+    x = x.withColumn("home", _folded("dc_origin")).join(homes, "home", "left")
+    found = x.select(
+        "instance",
+        "dc",
+        "dc_label",
+        "dc_origin",
+        (F.col("dc_origin").isNotNull() & ~F.col("home").eqNullSafe(_folded("dc_label"))).alias("mismatch"),
+        F.coalesce(F.col("last_day") > F.col("closed_on"), F.lit(False)).alias("served_after_close"),
+        F.coalesce("closed", F.lit(False)).alias("home_closed"),
+        "requests",
+    )
+    return found.filter(F.col("mismatch") | F.col("served_after_close") | F.col("home_closed"))
+
+
+def _folded(label: str) -> Column:
+    return F.lower(F.trim(label))

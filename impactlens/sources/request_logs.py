@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from impactlens.functions.columns import count_measure, double_measure
+from impactlens.sources.csv_exports import LATIN_1, read_export
 
 REQUEST_LOG_SCHEMA = T.StructType(
     [
@@ -40,19 +41,18 @@ FEED_TABLES = {"pfe": "pfe_requests", "simple": "simple_requests"}
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder of Parquet tables, one ``<name>.parquet`` per table."""
+    """A folder of tables, one ``<name>.parquet`` or ``<name>.csv`` per table."""
 
     root: str
+    fmt: str = "parquet"
+    encoding: str = LATIN_1
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, f"{name}.parquet")
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        return os.path.join(self.root, f"{name}.{self.fmt}")
 
     def feed(self, spark: SparkSession, feed: str) -> DataFrame:
         """One request feed, validated and tagged with its feed name."""
-        raw = read_request_log(spark, self.path(FEED_TABLES[feed]))
+        raw = read_request_log(spark, self.path(FEED_TABLES[feed]), self.fmt, self.encoding)
         return raw.select(F.lit(feed).alias("feed"), *raw.columns)
 
     def feeds(self, spark: SparkSession, feeds: tuple[str, ...] = ("pfe", "simple")) -> DataFrame:
@@ -89,24 +89,27 @@ def validate_request_log(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_request_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_request_log(spark: SparkSession, path: str, fmt: str = "parquet", encoding: str = LATIN_1) -> DataFrame:
     """Read one feed.  Parquet is read as is and validated; CSV is the headerless
-    Latin-1 export with the eight columns in declared order."""
+    export with the eight columns in declared order, Latin-1 unless told otherwise.  Its
+    times may hold a space or a ``T``, and its counts may be written like ``1.0``."""
     if fmt == "parquet":
         return validate_request_log(spark.read.parquet(path))
     if fmt == "csv":
-        return (
-            spark.read.schema(REQUEST_LOG_SCHEMA)
-            .option("header", "false")
-            .option("encoding", "ISO-8859-1")
-            .option("mode", "PERMISSIVE")
-            .option("nullValue", "")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .csv(path)
-        )
+        text = T.StructType([T.StructField(f.name, T.StringType()) for f in REQUEST_LOG_SCHEMA.fields])
+        raw = read_export(spark, path, encoding, text)
+        return raw.select(*[_parsed(f).alias(f.name) for f in REQUEST_LOG_SCHEMA.fields])
     raise ValueError(f"unsupported request log format {fmt!r}")
 
 
+def _parsed(field: T.StructField) -> Column:
+    """The value of an exported text column, null where it can't be read."""
+    value = F.col(field.name).try_cast(field.dataType)
+    if isinstance(field.dataType, T.IntegralType):
+        return F.coalesce(value, F.col(field.name).try_cast("double").try_cast(field.dataType))
+    return value
+
+
 def _valid(c: str) -> Column:
     return F.col(c).isNotNull()
 

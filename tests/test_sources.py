@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from impactlens.sources.directory import customer_directory, read_customer_directory
 from impactlens.sources.request_logs import read_request_log, validate_request_log
@@ -30,14 +29,22 @@ def test_latin1_request_log(spark):
     assert rows[1]["ts"] == dt.datetime(2024, 1, 30, 10, 5, 0, 250000) and rows[1]["requests"] is None
 
 
+def test_log_export_with_other_spellings_of_values(spark):
+    # made-up export rows for the test: a T in the time, counts as decimals, outer spaces,
+    # a quoted line break, an empty text
+    path = _write('dc1,2024-01-30T10:04:59,A,search ,200.0,12.0,18.0,4800\n'
+                  '"",2024-01-30 10:05:00,"A, ""B""\nC", x,200,9007199254740993,NaN,1\n')
+    a, b = read_request_log(spark, path, fmt="csv").collect()
+    assert (a["ts"], a["request_type"], a["status"], a["requests"]) == (dt.datetime(2024, 1, 30, 10, 4, 59), "search ", 200, 12)
+    assert (b["dc"], b["instance"], b["request_type"], b["requests"]) == ("", 'A, "B"\nC', " x", 9007199254740993)
+
+
 def test_latin1_work_state_and_directory(spark):
     ws = _write("dc1,2024-01-30,Café,3,1,0,0,0,True,False\n")
     parsed = parse_work_state(read_work_state(spark, ws, fmt="csv")).collect()[0]
     assert parsed["instance"] == "Café" and parsed["logins"] is True and parsed["biweek_state"] is False
     d = _write("Instance Name,Datacenter Label\nCafé,dc1\n")
-    raw = read_customer_directory(spark, d, fmt="csv")
-    renamed = raw.select(F.col("Instance Name").alias("instance_name"), F.col("Datacenter Label").alias("datacenter_label"))
-    assert customer_directory(renamed).collect()[0]["dc_origin"] == "dc1"
+    assert customer_directory(read_customer_directory(spark, d, fmt="csv")).collect()[0]["dc_origin"] == "dc1"
 
 
 def test_validation_rejects_a_wrong_schema(spark):
