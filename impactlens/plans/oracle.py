@@ -52,6 +52,8 @@ CALENDAR_JOBS = [
     "quarantine_summary",
     "instance_name_variants",
     "request_type_variants",
+    "error_source_breakdown",
+    "incident_customer_list",
 ]
 WORK_STATE_JOBS = ["work_state_ingest", "work_state_flags", "work_state_flags_pod"]
 PLAIN_JOBS = ["customer_directory_load", "dc_origin_lookup", "datacenter_label_check"]
@@ -145,8 +147,30 @@ def _rollup(template: str, grain: str) -> str:
     )
 
 
+AS_SPELLED = "ts, instance, request_type, status"
+FOLDED = "ts, instance, rtrim(lower(request_type), ' ') AS request_type, status"
+
+
+def _folding() -> str:
+    """The flags of the feeds as they are and with folded request types, side by side."""
+    exact = statement("anomaly_flags")
+    keys = "SELECT DISTINCT feed, instance, request_type, rtrim(lower(request_type), ' ') AS folded_type FROM cal"
+    source = " FROM pfe_requests", " FROM simple_requests"
+    folded = "\n".join(
+        line.replace(AS_SPELLED, FOLDED) if line.endswith(source) else line for line in exact.splitlines()
+    )
+    return (
+        _text("request_type_folding")
+        .replace("{exact}", exact)
+        .replace("{folded}", folded)
+        .replace("{keys}", _text("calendar_rows") + keys)
+    )
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement of one job."""
+    if name == "request_type_folding":
+        return _folding()
     name = SAME_AS.get(name, name)
     if name in POD_OF:
         return _pod(statement(POD_OF[name]))
@@ -173,4 +197,5 @@ def oracle_queries() -> dict[str, str]:
     parts = {"base_profile_simple", "base_profile_pfe"}
     composed = [n for n in COMPOSED_JOBS if n not in parts]
     names = CALENDAR_JOBS + WORK_STATE_JOBS + PLAIN_JOBS + composed + list(POD_OF) + list(ROLLUPS) + list(CLIPPED_JOBS) + list(SAME_AS)
+    names.append("request_type_folding")
     return {n: statement(n) for n in names}

@@ -6,7 +6,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from impactlens.config import DEFAULT, Grain, ImpactConfig
+from impactlens.operators.buckets import log_buckets
+from impactlens.operators.calendar import label_periods
 from impactlens.plans.inputs import clean_feeds, directory, raw_feeds
+from impactlens.plans.report import feed_details
+from impactlens.session import checkpoint
 from impactlens.sources.directory import dc_origin_by_instance
 from impactlens.sources.request_logs import TableFolder, quarantine_requests
 
@@ -61,6 +66,25 @@ def request_type_variants_job(spark: SparkSession, tables: str) -> DataFrame:
     return multi.select("feed", "folded_type", "request_type", "rows", "requests", "instances")
 
 
+def request_type_folding_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
+    """The adjusted flag of every request key as spelled, next to that of its request type
+    with case and trailing spaces folded.
+
+    Shows which findings depend on a spelling.  The log is read once: both runs judge the
+    same table of 5-minute buckets.
+    """
+    keys = ["feed", *Grain.INSTANCE.key]
+    buckets = checkpoint(log_buckets(clean_feeds(spark, tables), cfg=cfg).withColumnRenamed("bucket", "ts"), keep_partitioning=False)
+    folded_type = F.lower(F.rtrim("request_type"))
+    seen = label_periods(buckets, cfg).select(*keys).distinct().withColumn("folded_type", folded_type)
+    exact = feed_details(buckets, cfg=cfg).select(*keys, F.col("anomaly_adj").alias("anomaly_adj_exact"))
+    folded = feed_details(buckets.withColumn("request_type", folded_type), cfg=cfg).select(
+        "feed", "instance", F.col("request_type").alias("folded_type"), F.col("anomaly_adj").alias("anomaly_adj_folded")
+    )
+    out = seen.join(exact, keys, "left").join(folded, ["feed", "instance", "folded_type"], "left")
+    return out.select(*keys, "folded_type", "anomaly_adj_exact", "anomaly_adj_folded")
+
+
 def datacenter_label_check_job(spark: SparkSession, tables: str) -> DataFrame:
     """Instances served from a datacenter that is not their home or is closed, or whose
     home is closed.

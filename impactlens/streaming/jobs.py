@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from impactlens.config import DEFAULT, Grain, ImpactConfig
-from impactlens.functions.columns import FLAG_COLUMNS, five_minute_bucket, is_error, safe_div
+from impactlens.functions.columns import FLAG_COLUMNS, is_error, safe_div
+from impactlens.operators.buckets import log_buckets
 from impactlens.operators.detail import METRICS, band_deviations
 from impactlens.operators.flags import is_large
 from impactlens.operators.scores import work_state_flags
@@ -63,16 +64,6 @@ def _feed_sources(tables: str) -> dict[str, str]:
     return {feed: folder.path(name) for feed, name in FEED_TABLES.items()}
 
 
-def partial_buckets(rows: DataFrame, cfg: ImpactConfig = DEFAULT) -> DataFrame:
-    """Clean log rows summed to 5-minute buckets."""
-    return rows.groupBy(*BUCKET_KEYS[:-1], five_minute_bucket("ts", cfg.bucket).alias("bucket")).agg(
-        F.sum("requests").alias("requests"),
-        F.sum("total_time").alias("total_time"),
-        F.sum("total_size").alias("total_size"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
 def merge_buckets(buckets: DataFrame) -> DataFrame:
     """One row per bucket from partial sums of several batches."""
     return buckets.groupBy(*BUCKET_KEYS).agg(*[F.sum(c).alias(c) for c in BUCKET_VALUES])
@@ -87,7 +78,7 @@ def stream_log_buckets(
     counts however late it comes, and nothing grows in the stream's state.
     """
     rows = feed_streams(spark, sources)
-    run_to_end(rows, location, lambda batch: partial_buckets(batch, cfg))
+    run_to_end(rows, location, lambda batch: log_buckets(batch, cfg=cfg))
     return read_state(spark, location, BUCKET_SCHEMA, merge_buckets, fold_after)
 
 
@@ -222,7 +213,7 @@ def stream_band_breaches(
             now = now.withColumn("first_batch", F.lit(None).cast("long"))
         write_batch(now.withColumn("first_batch", F.coalesce("first_batch", F.lit(batch_id).cast("long"))), table, batch_id)
 
-    run_to_end(feed_streams(spark, sources), location, lambda batch: partial_buckets(batch, cfg), judge)
+    run_to_end(feed_streams(spark, sources), location, lambda batch: log_buckets(batch, cfg=cfg), judge)
     written = batch_ids(spark, table)
     if written:
         return spark.read.parquet(newest_attempt(spark, table, written[-1]))

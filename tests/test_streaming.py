@@ -15,7 +15,6 @@ from impactlens.streaming.jobs import (
     BUCKET_KEYS,
     BUCKET_SCHEMA,
     merge_buckets,
-    partial_buckets,
     stream_band_breaches,
     stream_incident_day,
     stream_log_buckets,
@@ -75,7 +74,7 @@ def test_incident_day_and_work_state_flags_resume(spark):
 def test_a_replayed_batch_counts_once_also_after_folding(spark, tmp_path):
     rows = clean_requests(log_rows(spark, _part("2024-01-30", 6), "pfe"))
     loc = str(tmp_path)
-    write = write_updates(loc, partial_buckets)
+    write = write_updates(loc, log_buckets)
     for batch_id in [0, 1, 1, 2]:
         write(rows, batch_id)
     for fold_after in [50, 2, 2]:
