@@ -34,8 +34,3 @@ def activity_shares(
         F.col("activity") >= F.col("run_max_activity") * F.lit(cfg.min_feed_activity_share)
     )
     return out.withColumn("active", active).drop("run_max_activity")
-
-
-def keep_active(prof: DataFrame, grain: Grain = Grain.INSTANCE, cfg: ImpactConfig = DEFAULT, run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
-    """Only the active keys of a per-key table, with the table's own columns."""
-    return activity_shares(prof, grain, cfg, run_keys).filter("active").drop("share", "active")

@@ -30,18 +30,3 @@ def log_buckets(rows: DataFrame, keys: Sequence[str] = LOG_BUCKET_KEYS, cfg: Imp
         F.sum("total_size").alias("total_size"),
         F.count(F.lit(1)).alias("rows"),
     )
-
-
-def status_buckets(labeled: DataFrame, keys: Sequence[str], cfg: ImpactConfig = DEFAULT) -> DataFrame:
-    """Per key, period, bucket and status: the three measure sums and the row count.
-
-    ``keys`` are the run keys followed by the request key.  Input rows must carry
-    ``period`` (see ``calendar.label_periods``).  Datacenters are merged unless ``dc`` is
-    part of the key.
-    """
-    return labeled.groupBy(*keys, "period", five_minute_bucket("ts", cfg.bucket).alias("bucket"), "status").agg(
-        F.sum("requests").alias("requests"),
-        F.sum("total_time").alias("total_time"),
-        F.sum("total_size").alias("total_size"),
-        F.count(F.lit(1)).alias("rows"),
-    )

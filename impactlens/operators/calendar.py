@@ -11,6 +11,7 @@ A *run* is identified by the ``run_keys`` columns: ``feed`` for an ordinary repo
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -103,18 +104,16 @@ def label_periods(
     return x.withColumn("period", period_of(F.col("offset"), cfg))
 
 
-def backfill_periods(rows: DataFrame, days_back: int, cfg: ImpactConfig = DEFAULT, run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
-    """Label rows for a range of incident days at once: day ``D - b`` of each run for
-    ``b`` in ``0 .. days_back - 1``, carried as the ``days_back`` run key.
+def backfill_periods(rows: DataFrame, days: Sequence[datetime.date], cfg: ImpactConfig = DEFAULT) -> DataFrame:
+    """Label rows for many incident days at once, carried as the ``incident_day`` run key.
 
-    A row joins every run whose calendar contains it.  The calendar takes two days of
-    every seven, so a row joins at most ``2 * ceil(days_back / 7)`` runs (2 for a week),
-    and a whole range of daily reports is computed in one distributed pass instead of
-    one job per day.
+    A row joins every day of ``days`` whose calendar contains it.  The calendar takes two
+    days of every seven, so a row joins two runs per week of range, and a whole range of
+    daily reports is computed in one distributed pass instead of one job per day.
     """
-    x = with_offsets(rows, None, run_keys)
-    shift = F.filter(F.sequence(F.lit(0), F.lit(days_back - 1)), lambda b: in_calendar(F.col("offset") - b, cfg))
-    x = x.withColumn("days_back", F.explode(shift))
-    x = x.withColumn("offset", F.col("offset") - F.col("days_back"))
-    x = x.withColumn("incident_day", F.date_sub(F.col("incident_day"), F.col("days_back")))
+    def back(day: Column) -> Column:
+        return F.datediff(day, F.to_date("ts"))
+
+    runs = F.filter(F.array(*[F.lit(d) for d in days]), lambda d: in_calendar(back(d), cfg))
+    x = rows.withColumn("incident_day", F.explode(runs)).withColumn("offset", back(F.col("incident_day")))
     return x.withColumn("period", period_of(F.col("offset"), cfg))

@@ -19,6 +19,7 @@ log or hot the key.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 
 from impactlens.config import DEFAULT, ImpactConfig, Grain
 from impactlens.functions.columns import five_minute_bucket, is_error, safe_div
-from impactlens.operators.buckets import status_buckets
 from impactlens.operators.calendar import RUN_KEYS, backfill_periods, label_periods
 from impactlens.session import checkpoint
 
@@ -61,57 +61,39 @@ def key_tables(
     grain: Grain = Grain.INSTANCE,
     cfg: ImpactConfig = DEFAULT,
     run_keys: Sequence[str] = RUN_KEYS,
-    labeled: bool = False,
-    materialize: bool = True,
-    days_back: int | None = None,
+    days: Sequence[datetime.date] = (),
 ) -> KeyTables:
     """Build the status-bucket, bucket and weekly tables from clean log rows.
 
     The raw rows are read once: they are summed to status buckets (partial aggregation
-    on the map side), repartitioned by run and key, and only then given their calendar
+    on the map side), repartitioned by feed and key, and only then given their calendar
     period, the incident day being the latest bucket day of each run (or the
-    ``incident_day`` the rows carry, see ``plans.inputs.clean_feeds``).  Rows that already
-    carry ``period`` (``labeled=True``, e.g. from ``calendar.backfill_periods``) keep it.
+    ``incident_day`` the rows carry, see ``plans.inputs.clean_feeds``).
 
-    With ``materialize`` the status-bucket table is checkpointed to the shared folder
-    (eagerly), so the several consumers of one report read it instead of recomputing
-    the scan; the checkpoint keeps the partitioning by run and key.
+    The status-bucket table is checkpointed to the shared folder (eagerly), so the several
+    consumers of one report read it instead of recomputing the scan; the checkpoint keeps
+    the partitioning.
 
-    With ``days_back`` each status bucket joins every run ``D - b`` (``b`` below
-    ``days_back``) whose calendar contains it, and ``run_keys`` must end with
-    ``days_back``.  The fan-out happens after the checkpoint, on the bucket table, whose
-    partitioning by feed and key still serves every later grouping.
+    With ``days`` every one of them is judged as an incident day, and ``run_keys`` must
+    hold ``incident_day``.  Each status bucket joins the runs whose calendar contains it.
+    The fan-out happens after the checkpoint, whose partitioning by feed and key still
+    serves every later grouping.
     """
     keys = tuple(run_keys) + tuple(grain.key)
-    if days_back is not None:
-        base = tuple(k for k in run_keys if k != "days_back")
-        sb = rows.groupBy(*base, *grain.key, five_minute_bucket("ts", cfg.bucket).alias("bucket"), "status").agg(
-            F.sum("requests").alias("requests"),
-            F.sum("total_time").alias("total_time"),
-            F.sum("total_size").alias("total_size"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-        sb = sb.repartition(*base, *grain.key)
-        if materialize:
-            sb = checkpoint(sb)
-        sb = backfill_periods(sb.withColumn("ts", F.col("bucket")), days_back, cfg, run_keys=base).drop("ts")
-    elif labeled:
-        sb = status_buckets(rows, keys, cfg).repartition(*keys)
-        if materialize:
-            sb = checkpoint(sb)
+    base = [k for k in keys if k != "incident_day"]
+    stated = ["incident_day"] if "incident_day" in rows.columns and not days else []
+    sb = rows.groupBy(*base, *stated, five_minute_bucket("ts", cfg.bucket).alias("bucket"), "status").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("total_time").alias("total_time"),
+        F.sum("total_size").alias("total_size"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    unlabelled = checkpoint(sb.repartition(*base))
+    timed = unlabelled.withColumn("ts", F.col("bucket"))
+    if days:
+        sb = backfill_periods(timed, days, cfg).drop("ts")
     else:
-        stated = ["incident_day"] if "incident_day" in rows.columns else []
-        sb = rows.groupBy(*keys, *stated, five_minute_bucket("ts", cfg.bucket).alias("bucket"), "status").agg(
-            F.sum("requests").alias("requests"),
-            F.sum("total_time").alias("total_time"),
-            F.sum("total_size").alias("total_size"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-        sb = sb.repartition(*keys)
-        if materialize:
-            sb = checkpoint(sb)
-        unlabelled = sb
-        sb = label_periods(sb.withColumn("ts", F.col("bucket")), cfg, run_keys=run_keys).drop("ts")
+        sb = label_periods(timed, cfg, run_keys=run_keys).drop("ts")
         if cfg.clip_last_day:
             sb = clip_to_last_time(sb, unlabelled, run_keys, cfg)
     err = is_error("status")
@@ -254,16 +236,6 @@ def key_profile(tables: KeyTables, cfg: ImpactConfig = DEFAULT, with_percentiles
     return prof.join(pct, keys, "inner")
 
 
-def profile(
-    rows: DataFrame,
-    grain: Grain = Grain.INSTANCE,
-    cfg: ImpactConfig = DEFAULT,
-    run_keys: Sequence[str] = RUN_KEYS,
-) -> DataFrame:
-    """Clean log rows to the per-key profile in one plan."""
-    return key_profile(key_tables(rows, grain, cfg, run_keys), cfg)
-
-
 def feed_maxima(prof: DataFrame, run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     """Per run: keys with history, the largest activity and the largest depth."""
     return prof.groupBy(*run_keys).agg(

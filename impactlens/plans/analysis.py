@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -152,27 +154,42 @@ def request_type_impact_job(spark: SparkSession, tables: str, cfg: ImpactConfig
     )
 
 
-def daily_impact_backfill_job(spark: SparkSession, tables: str, days: int = 7, cfg: ImpactConfig = DEFAULT) -> DataFrame:
-    """The impact summary for each of the last ``days`` incident days of every feed.
+def daily_impact_backfill_job(
+    spark: SparkSession,
+    tables: str,
+    first_day: str | None = None,
+    last_day: str | None = None,
+    cfg: ImpactConfig = DEFAULT,
+) -> DataFrame:
+    """The impact summary with every day from ``first_day`` to ``last_day`` as incident day.
 
-    ``days_back = b`` evaluates each feed as if its incident day were ``b`` days before
-    its latest day; ``days_back = 0`` is the ordinary summary.  All days are one plan,
-    with ``days_back`` as an extra run key: the log is read and bucketed once, and each
-    status bucket joins the runs whose calendar contains it (two per week of range).
+    Both feeds are judged on the same date.  By default the range is the last week of the
+    log.  ``target_rows`` and ``history_weeks`` of each feed tell how much log a day's
+    summary rests on.  All days are one plan: the log is read and bucketed once, and each
+    bucket joins the days whose calendar contains it (two per week of range).
     """
-    g = Grain.INSTANCE
-    run = ("feed", "days_back")
-    kt = key_tables(clean_feeds(spark, tables), g, cfg, run_keys=run, days_back=days)
+    if cfg.strict or cfg.clip_last_day:
+        raise ValueError("a range of incident days can be neither strict nor clipped")
+    g, rows = Grain.INSTANCE, clean_feeds(spark, tables)
+    last = datetime.date.fromisoformat(last_day) if last_day else rows.agg(F.max(F.to_date("ts"))).first()[0]
+    last = last or datetime.date(1970, 1, 1)  # an empty log: any day gives an empty result
+    first = datetime.date.fromisoformat(first_day) if first_day else last - datetime.timedelta(days=6)
+    days = [first + datetime.timedelta(days=n) for n in range((last - first).days + 1)]
+    if not days:
+        raise ValueError(f"no day from {first} to {last}")
+    run = ("feed", "incident_day")
+    kt = key_tables(rows, g, cfg, run, days)
     j = judged_keys_from_tables(kt, g, cfg, run_keys=run)
-    d = detail(j.profile, g, cfg, run, j.maxima)
-    scores = entity_scores(d, g, run_keys=run)
-    merged = merge_feed_scores(scores, g, SUMMARY_FEEDS, extra_keys=("days_back",))
+    scores = entity_scores(detail(j.profile, g, cfg, run, j.maxima), g, run_keys=run)
+    merged = merge_feed_scores(scores, g, SUMMARY_FEEDS, extra_keys=("incident_day",))
     state = work_state_flags(work_state(spark, tables), g)
-    summary = impact_summary(merged, state, directory(spark, tables), g, SUMMARY_FEEDS, extra_keys=("days_back",))
-    inc = kt.status_buckets.groupBy("days_back").agg(
-        *[F.max(F.when(F.col("feed") == f, F.col("incident_day"))).alias(f"incident_day_{f}") for f in SUMMARY_FEEDS]
-    )
-    return summary.join(F.broadcast(inc), "days_back", "left")
+    summary = impact_summary(merged, state, directory(spark, tables), g, SUMMARY_FEEDS, extra_keys=("incident_day",))
+    basis = []
+    for f in SUMMARY_FEEDS:
+        target, history = [(F.col("feed") == f) & side for side in (F.col("period") == 0, F.col("period") > 0)]
+        basis.append(F.coalesce(F.sum(F.when(target, F.col("rows"))), F.lit(0)).alias(f"target_rows_{f}"))
+        basis.append(F.count_distinct(F.when(history, F.col("period"))).alias(f"history_weeks_{f}"))
+    return summary.join(F.broadcast(kt.status_buckets.groupBy("incident_day").agg(*basis)), "incident_day", "left")
 
 
 def iterative_band_trim_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:

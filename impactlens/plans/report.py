@@ -40,7 +40,6 @@ def judged_keys(
     cfg: ImpactConfig = DEFAULT,
     run_keys: Sequence[str] = RUN_KEYS,
     filtered_feeds: Sequence[str] | None = None,
-    labeled: bool = False,
 ) -> Judged:
     """Profile every key with history; feeds in ``filtered_feeds`` keep only their
     active request types.
@@ -51,7 +50,7 @@ def judged_keys(
     is evaluated once, by the final report, and semi-joined to them; only the small
     judged-key table moves for that join, never the profile.
     """
-    return judged_keys_from_tables(key_tables(rows, grain, cfg, run_keys, labeled=labeled), grain, cfg, run_keys, filtered_feeds)
+    return judged_keys_from_tables(key_tables(rows, grain, cfg, run_keys), grain, cfg, run_keys, filtered_feeds)
 
 
 def judged_keys_from_tables(
@@ -88,28 +87,15 @@ def light_profile(kt: KeyTables) -> DataFrame:
     return light.filter(F.col("depth") > 0)
 
 
-def judged_profile(
-    rows: DataFrame,
-    grain: Grain = Grain.INSTANCE,
-    cfg: ImpactConfig = DEFAULT,
-    run_keys: Sequence[str] = RUN_KEYS,
-    filtered_feeds: Sequence[str] | None = None,
-    labeled: bool = False,
-) -> DataFrame:
-    """The per-key profile of the keys to be judged (see ``judged_keys``)."""
-    return judged_keys(rows, grain, cfg, run_keys, filtered_feeds, labeled).profile
-
-
 def feed_details(
     rows: DataFrame,
     grain: Grain = Grain.INSTANCE,
     cfg: ImpactConfig = DEFAULT,
     run_keys: Sequence[str] = RUN_KEYS,
     filtered_feeds: Sequence[str] | None = None,
-    labeled: bool = False,
 ) -> DataFrame:
     """Detail rows of all feeds in ``rows``, keyed by the run keys and the request key."""
-    j = judged_keys(rows, grain, cfg, run_keys, filtered_feeds, labeled)
+    j = judged_keys(rows, grain, cfg, run_keys, filtered_feeds)
     return detail(j.profile, grain, cfg, run_keys, j.maxima)
 
 

@@ -1,5 +1,6 @@
 """Analyses checked against brute-force pandas versions, exact values or round trips."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from impactlens.config import ImpactConfig
 from impactlens.plans import analysis, calendar_jobs, latency_jobs, profile_jobs, report
+from impactlens.plans.inputs import clean_feeds
 from impactlens.session import output_path
 from impactlens.sources.published import read_latest
 from rows import log_rows, ts
@@ -24,12 +26,13 @@ def mid(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def test_backfill_day_zero_is_the_summary(spark, small):
-    back = analysis.daily_impact_backfill_job(spark, small, days=3)
-    zero = back.filter("days_back = 0").drop("days_back", "incident_day_simple", "incident_day_pfe")
-    summary = report.impact_summary_job(spark, small)
-    assert_same_rows(zero.select(*summary.columns).toPandas(), summary.toPandas())
-    assert {r["days_back"] for r in back.select("days_back").distinct().collect()} <= {0, 1, 2}
+def test_backfill_of_a_day_is_its_summary(spark, small):
+    last = clean_feeds(spark, small).agg(F.max(F.to_date("ts"))).first()[0]
+    back = analysis.daily_impact_backfill_job(spark, small, str(last - dt.timedelta(days=2)), str(last)).cache()
+    summary = report.impact_summary_job(spark, small, incident_days={"pfe": str(last), "simple": str(last)})
+    assert_same_rows(back.filter(F.col("incident_day") == last).select(*summary.columns).toPandas(), summary.toPandas())
+    assert {r[0] for r in back.select("incident_day").distinct().collect()} <= {last - dt.timedelta(days=n) for n in range(3)}
+    assert back.filter((F.col("incident_day") == last) & (F.col("target_rows_pfe") > 0) & (F.col("history_weeks_pfe") == 8)).count() > 0
 
 
 def _weekly(spark, tables):
