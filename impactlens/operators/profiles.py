@@ -56,6 +56,16 @@ class KeyTables:
     weekly: DataFrame
 
 
+def status_buckets(rows: DataFrame, keys: Sequence[str], cfg: ImpactConfig = DEFAULT) -> DataFrame:
+    """Log rows summed per key, 5-minute bucket and status."""
+    return rows.groupBy(*keys, five_minute_bucket("ts", cfg.bucket).alias("bucket"), "status").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("total_time").alias("total_time"),
+        F.sum("total_size").alias("total_size"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
 def key_tables(
     rows: DataFrame,
     grain: Grain = Grain.INSTANCE,
@@ -82,12 +92,7 @@ def key_tables(
     keys = tuple(run_keys) + tuple(grain.key)
     base = [k for k in keys if k != "incident_day"]
     stated = ["incident_day"] if "incident_day" in rows.columns and not days else []
-    sb = rows.groupBy(*base, *stated, five_minute_bucket("ts", cfg.bucket).alias("bucket"), "status").agg(
-        F.sum("requests").alias("requests"),
-        F.sum("total_time").alias("total_time"),
-        F.sum("total_size").alias("total_size"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    sb = status_buckets(rows, [*base, *stated], cfg)
     unlabelled = checkpoint(sb.repartition(*base))
     timed = unlabelled.withColumn("ts", F.col("bucket"))
     if days:
@@ -96,6 +101,11 @@ def key_tables(
         sb = label_periods(timed, cfg, run_keys=run_keys).drop("ts")
         if cfg.clip_last_day:
             sb = clip_to_last_time(sb, unlabelled, run_keys, cfg)
+    return tables_of_periods(sb, keys, cfg)
+
+
+def tables_of_periods(sb: DataFrame, keys: Sequence[str], cfg: ImpactConfig = DEFAULT) -> KeyTables:
+    """The bucket and weekly tables of status buckets that carry their ``period``."""
     err = is_error("status")
     buckets = sb.groupBy(*keys, "period", "bucket").agg(
         F.sum("requests").alias("requests"),
@@ -133,7 +143,7 @@ def key_tables(
         safe_div("ok_time", "ok_requests").alias("success_time"),
         safe_div("total_size", "requests").alias("avg_size"),
     )
-    return KeyTables(keys, sb, buckets, weekly)
+    return KeyTables(tuple(keys), sb, buckets, weekly)
 
 
 def daily_tables(
