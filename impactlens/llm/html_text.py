@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: All that can stand in a head; anything else ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 UNSEEN = set("head script style template noscript title datalist iframe object svg math audio video canvas".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCK = APART | set("address article aside body caption center details dd div dt fieldset figcaption footer form header hr html li main nav section summary tr".split())
@@ -94,6 +96,11 @@ class Page(HTMLParser):
         self.items: list[int | None] = []  # of each open list: the last number, or None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.in_head():
+            if tag in ("html", "head"):
+                return
+            if tag not in IN_HEAD:
+                self.close_last()
         if tag in BLOCK and self.count["p"] and tag != "html":
             self.end({"p"}, {"table", "td", "th"})
         if tag in ENDS:
@@ -171,7 +178,12 @@ class Page(HTMLParser):
                 flow.end_line(True)
             flow.apart = True
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_data(self, data: str) -> None:
+        if self.hidden and self.in_head() and SPACES.sub("", data):
+            self.close_last()
         if not self.hidden:
             self.flows[-1].text(data, self.count["pre"] > 0)
 

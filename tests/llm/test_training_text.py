@@ -191,6 +191,13 @@ def test_visible_text_is_laid_out():
     assert html_text.visible_text("<b>" * 5000 + "x" + "<td></table></p>") == "x"
 
 
+@pytest.mark.parametrize("start", ["<h1>Head</h1>", "Head", "<img src=x>Head"])
+def test_a_head_without_end_tag_ends_at_the_first_content(start):
+    head = "<!doctype html><html lang=en><head>\n<meta charset=utf-8><title>no</title>\n<style>no</style><script>no</script>\n"
+    assert html_text.visible_text(f"{head}{start}<p>one<div>two</div>").split("\n") == ["Head", "", "one", "", "two"]
+    assert html_text.visible_text(f"{head}<noscript>no</noscript>\n</head><body>{start}").strip() == "Head"
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["a"]).limit(0)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
