@@ -166,20 +166,26 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return numbered.select(*pieces.columns, "number").mapInPandas(place, f"{names}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, places: DataFrame | None = None) -> DataFrame:
     """Tokenize every document whole, end it with ``end_id``, and pack all of them.
 
     Only documents of more than ``capacity`` tokens are cut, into pieces of that many; the
     last piece may be shorter.  Returned per piece: ``doc_id``, ``piece`` (from 0),
     ``start`` (the document's tokens before it), ``length``, ``ids_crc32`` (of its ids as
     little-endian 32-bit numbers), ``sequence_id``, ``offset`` in that sequence, and
-    ``sequence_place``.  Reading the sequences by ``sequence_place`` follows the order of the
-    rows in their files, by each sequence's first piece, so a mixture stays mixed.
+    ``sequence_place``, the place of the sequence's first piece.  ``places`` gives the place
+    of every document (``doc_id``, ``position``), so that reading the sequences by
+    ``sequence_place`` keeps a mixture mixed.  Without it, places follow the order in which
+    Spark reads the rows, which isn't that of their files' names.
 
     A null or empty text is the end token alone.  Repeated rows are packed as often as they
     occur.  An empty table gives an empty result; other columns are ignored.
     """
     pieces = save(token_pieces(docs, tokenizer_file, capacity, end_id, F.monotonically_increasing_id()), "token_pieces")
     packed = save(pack(pieces, capacity), "packed_pieces")
-    firsts = packed.filter("offset = 0").select("sequence_id", F.col("place").alias("sequence_place"))
+    firsts = packed.filter("offset = 0").select("sequence_id", "doc_id", "place")
+    if places is not None:
+        placed = places.select(F.col("doc_id").alias("_id"), F.col("position").alias("place"))
+        firsts = firsts.drop("place").join(placed, F.col("doc_id").eqNullSafe(F.col("_id")))
+    firsts = firsts.select("sequence_id", F.col("place").alias("sequence_place"))
     return packed.drop("place").join(firsts, "sequence_id").select(*[c for c in packed.columns if c != "place"], "sequence_place")

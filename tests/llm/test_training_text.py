@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from impactlens.llm import ann, html_text, language_model, linededup, mixing, neardup, packing, topk, toxicity, warc
 
 DOCS = "doc_id long, text string, source string, number long, component string"
@@ -107,6 +108,14 @@ def test_packing_places_every_token_once(spark):
     assert rows["sequence_id"].nunique() <= math.ceil(rows["length"].sum() / 64) + 1
 
 
+def test_sequences_keep_the_mixture_however_its_rows_are_read(spark):
+    docs = documents(spark, [prose(i, 2500) for i in range(30)], "a").union(documents(spark, [prose(i, 2500) for i in range(6)], "b").withColumn("doc_id", F.col("doc_id") + 100))
+    position = {r["doc_id"]: r["position"] for r in mixing.mix_sources(docs).collect()}
+    read = mixing.in_mixed_order(docs).repartitionByRange(3, F.desc("doc_id"))
+    firsts = [r for r in corpus_pipeline.packing(spark, read, "").collect() if r["offset"] == 0]
+    assert len(firsts) > 5 and all(r["sequence_place"] == position[r["doc_id"]] for r in firsts)
+
+
 def vectors(spark):
     random = np.random.default_rng(3)
     rows = [(i, random.normal(size=8).round(2).tolist()) for i in range(300)]
