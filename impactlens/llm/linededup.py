@@ -88,7 +88,7 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.trim("line", F.lit(BLANK)) != "").withColumn("id", F.xxhash64("line"))
 
 
-def repeated_lines(docs: DataFrame, shingle_chars: int = 9, percent: int = 80) -> DataFrame:
+def repeated_lines(docs: DataFrame, shingle_chars: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``removed``: the numbers (from 0) of its lines that an earlier line stands for.
 
     Documents without such lines have no row.  Earlier means a smaller doc_id, then a

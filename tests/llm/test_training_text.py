@@ -77,6 +77,20 @@ def test_equal_lines_stay_once_and_blank_lines_stay(spark):
     assert [found[i]["removed_lines"] for i in range(5)] == [0, 1, 1, 0, 0]
 
 
+def test_short_lines_that_differ_by_a_character_or_a_word_equal_brute_force(spark):
+    lines = []
+    for g in range(12):
+        base = prose(100 + g, 60)[: 44 + 5 * g].rsplit(" ", 1)[0]
+        middle = base.index(" ", len(base) // 2) + 1
+        word = base[middle:].split(" ")[0]
+        lines += [base, base[:middle] + "#" + base[middle + 1 :], base[:middle] + "new" + base[middle + len(word) :], base + "!", base[:middle] + "two new words " + base[middle:]]
+    sets = [frozenset(x[i : i + 5] for i in range(len(x) - 4)) for x in lines]
+    found = {r["doc_id"]: r["removed_lines"] for r in linededup.drop_repeated_lines(documents(spark, lines)).collect()}
+    first = linked(sets)
+    assert [found[i] for i in range(len(lines))] == [int(first[i] != i) for i in range(len(lines))]
+    assert 12 < sum(found.values()) < 48
+
+
 def test_every_prefix_of_a_mixture_is_within_a_block_of_its_weights(spark):
     shares = mixing.whole_shares([5.0, 3.0, 1.5, 0.5], 1000)
     placed = np.zeros(4)
