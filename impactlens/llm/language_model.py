@@ -7,18 +7,18 @@ probability is averaged over the sweeps.  The parent serves an unlimited number
 so it also gives the probability of meeting a word for the first time; all unknown words
 share it.
 
-Frequent words, with at least ``FREQUENT`` of all tokens each, can't be more than
-1 / FREQUENT, whatever the corpus.  They are the contexts with a restaurant of their own
-(other tokens sit in the parent at once), and their counts fit a small matrix that every
-task gets.  All other words are dealt to parts by their hash; none of them can make a part
-large.  A part finds the counts of its words, seats them and scores their tokens; only sums
-over contexts and documents leave it.
+Every context seen has a restaurant.  The tokens are dealt to parts by the hash of their
+word, so a part knows all customers of its words.  Words with at least ``FREQUENT`` of all
+tokens can't be more than 1 / FREQUENT, whatever the corpus; their tokens are dealt by the
+context instead, and those after another frequent word travel as counts, so no word and no
+pair can make a part large.  What a context's customers add up to over all parts is summed
+by the hash of the context and sent back to the parts that asked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,7 @@ END = np.uint64(0x1D8AF066F4D2B0C3)
 SAMPLED = np.uint64(256)
 SWEEPS, WARM_UP = 4, 1
 STRENGTH = 1.0
-#: The mark of a token that is not learnt from, beside its context.
+#: The mark of a token that is not learnt from, beside its text.
 UNSEEN = np.uint16(1 << 15)
 DOCS_PER_ROW = 1 << 14
 
@@ -113,10 +113,8 @@ def seat(customers: np.ndarray, new_table: np.ndarray, taken_off: float, random:
 
 @dataclass
 class Restaurants:
-    """What all parts share; contexts are numbered from 1, and 0 is the parent itself."""
+    """What pairs need to know of their contexts, numbered from 1; 0 is the parent itself."""
 
-    frequent: np.ndarray  # words, sorted
-    followers: np.ndarray  # [context, frequent word]: counts
     customers: np.ndarray  # of each context, over all words
     off: float  # discount of the contexts
     root_off: float  # discount of the parent
@@ -128,17 +126,22 @@ class Restaurants:
         return STRENGTH + self.off * self.tables[sweep]
 
 
-def sweeps(context: np.ndarray, word: np.ndarray, n: np.ndarray, words: int, shared: Restaurants, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def sweeps(
+    context: np.ndarray, word: np.ndarray, n: np.ndarray, words: int, shared: Restaurants, seed: int, roots: list[np.ndarray] | None = None, first: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Seat the customers (context, word, n) in every sweep: tables, and the parent's customers of each word.
 
-    A sweep uses the parent's customers as the one before left them.
+    A sweep uses the parent's customers as the one before left them.  For words that other
+    parts have too, ``roots`` gives them before each sweep, over all parts.
     """
-    random = np.random.default_rng(seed)
     direct = np.bincount(word[context == 0], n[context == 0], words)
     inside = context > 0
-    root = direct + np.bincount(word[inside], minlength=words)
-    for sweep in range(SWEEPS):
+    root = direct + np.bincount(word[inside & (n > 0)], minlength=words)
+    for sweep in range(first, SWEEPS):
+        if roots:
+            root = roots[sweep]
         chance = np.maximum(root - shared.root_off, 1e-3) / (STRENGTH + shared.tables[sweep, 0])
+        random = np.random.default_rng([seed, sweep])
         tables = np.where(inside, seat(n, shared.new_table(sweep)[context] * chance[word], shared.off, random), 0)
         root = direct + np.bincount(word, tables, words)
         yield tables, root
@@ -155,36 +158,41 @@ def probabilities(context: np.ndarray, word: np.ndarray, n: np.ndarray, root: np
 
 
 def deal_tokens(rows: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
-    """Tokens of the words that aren't frequent, packed by part and text; part -1 has counts of the frequent ones."""
+    """Tokens packed by part and text, with their contexts.
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        followers = np.zeros((len(frequent) + 1, len(frequent)), np.int64)
-        for ids, held, texts in slices(batches):
-            words, before, doc = tokens(texts)
-            context = number_of(before, frequent) + 1
-            own = number_of(words, frequent)
-            known = (own >= 0) & ~held[doc]
-            np.add.at(followers, (context[known], own[known]), 1)
-            other = own < 0
-            words, doc = words[other], doc[other].astype(np.uint16)
-            context = context[other].astype(np.uint16) | np.where(held[doc], UNSEEN, np.uint16(0))
-            order = np.argsort(words)
-            order = order[np.argsort((words[order] % np.uint64(parts)).astype(np.int32), kind="stable")]
-            words, doc, context = words[order], doc[order], context[order]
-            bounds = np.searchsorted((words % np.uint64(parts)).astype(np.int32), np.arange(parts + 1))
-            out = []
-            for part, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                if b > a:
-                    found, n = np.unique(words[a:b], return_counts=True)
-                    out.append((part, int(ids[0]), len(ids), found.tobytes(), n.astype(np.uint32).tobytes(), context[a:b].tobytes(), doc[a:b].tobytes()))
-            yield table(out)
-        at = np.nonzero(followers)
-        yield table([(-1, 0, 0, followers[at].tobytes(), b"", at[0].astype(np.uint16).tobytes(), at[1].astype(np.uint16).tobytes())])
-
-    def table(out: list[tuple]) -> pa.RecordBatch:
+    Parts from ``parts`` on are those of the frequent words.  Rows of no ``docs`` have pairs of
+    frequent words there, with their counts in place of the texts.
+    """
+    many = np.uint64(parts)
+
+    def packed(part: np.ndarray, words: np.ndarray, contexts: np.ndarray, texts: np.ndarray, first_id: int, docs: int) -> pa.RecordBatch:
+        order = np.argsort(words)
+        order = order[np.argsort(part[order], kind="stable")]
+        part, words, contexts, texts = part[order], words[order], contexts[order], texts[order]
+        found, first = np.unique(part, return_index=True)
+        out = []
+        for number, a, b in zip(found, first, [*first[1:], len(part)]):
+            distinct, n = np.unique(words[a:b], return_counts=True)
+            out.append((number, first_id, docs, distinct.tobytes(), n.astype(np.uint32).tobytes(), contexts[a:b].tobytes(), texts[a:b].tobytes()))
         types = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 7, types)], names=["part", "first_id", "docs", "words", "counts", "contexts", "texts"])
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros((len(frequent), len(frequent)), bool)
+        learnt = np.zeros(met.shape, np.int64)
+        for ids, held, texts in slices(batches):
+            words, before, doc = tokens(texts)
+            own, context = number_of(words, frequent), number_of(before, frequent)
+            both = (own >= 0) & (context >= 0)
+            met[context[both], own[both]] = True
+            known = both & ~held[doc]
+            np.add.at(learnt, (context[known], own[known]), 1)
+            part = np.where(own >= 0, before % many + many, words % many).astype(np.int32)
+            doc = doc.astype(np.uint16) | np.where(held[doc], UNSEEN, np.uint16(0))
+            yield packed(part[~both], words[~both], before[~both], doc[~both], int(ids[0]), len(ids))
+        context, own = np.nonzero(met)
+        yield packed((frequent[context] % many + many).astype(np.int32), frequent[own], frequent[context], learnt[context, own], 0, 0)
+
     return rows.mapInArrow(deal, "part int, first_id long, docs int, words binary, counts binary, contexts binary, texts binary")
 
 
@@ -196,25 +204,109 @@ def number_of(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(frequent[at] == words, at, -1)
 
 
+PART = "part int, words int, known int, seen long, contexts binary, context binary, word binary, n binary, pair binary, texts binary, batches binary"
+
+
+def gather_parts(dealt: DataFrame, frequent: np.ndarray, parts: int, sum_parts: int) -> DataFrame:
+    """One row of ``PART`` for each part: its distinct (context, word) pairs with their counts, and each token's pair.
+
+    ``contexts`` are in the order of where their customers are summed up.  ``known`` counts the words
+    learnt from, ``seen`` the pairs; ``batches`` has first id, documents and tokens of each.
+    """
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        part = int(rows["part"].iloc[0])
+        rows = rows.sort_values("docs", ascending=False)
+        joined = lambda name, kind, of=rows: np.frombuffer(b"".join(of[name]), kind)
+        with_texts = rows[rows["docs"] > 0]
+        texts = joined("texts", np.uint16, with_texts)
+        learnt = np.concatenate([texts < UNSEEN, joined("texts", np.int64, rows[rows["docs"] == 0])])
+        words, word = np.unique(joined("words", np.uint64), return_inverse=True)
+        if part >= parts:
+            word, words = number_of(words, frequent)[word], frequent
+        word = np.repeat(word, joined("counts", np.uint32))
+        contexts, context = np.unique(joined("contexts", np.uint64), return_inverse=True)
+        order = np.argsort(contexts % np.uint64(sum_parts), kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        pairs, pair = np.unique(word * len(contexts) + place[context], return_inverse=True)
+        n = np.bincount(pair, learnt, len(pairs)).astype(np.int64)
+        word, context = pairs // len(contexts), pairs % len(contexts)
+        known = int((np.bincount(word, n, len(words)) > 0).sum())
+        batches = np.array([with_texts["first_id"], with_texts["docs"], with_texts["texts"].map(len) // 2], np.int64)
+        row = [part, len(words), known, int((n > 0).sum()), contexts[order], context.astype(np.uint32), word.astype(np.uint32), n, pair[: len(texts)].astype(np.uint32), texts & ~UNSEEN, batches]
+        return pd.DataFrame([[x.tobytes() if isinstance(x, np.ndarray) else x for x in row]], columns=[c.split()[0] for c in PART.split(", ")])
+
+    return dealt.groupBy("part").applyInPandas(gather, PART)
+
+
+MESSAGE = "to int, part int, contexts binary, sums binary"
+
+
+def messages(part: int, contexts: np.ndarray, sums: np.ndarray, sum_parts: int) -> pd.DataFrame:
+    """Rows of ``MESSAGE``: a part's ``sums`` [value, context], by where they are summed up."""
+    to = (contexts % np.uint64(sum_parts)).astype(np.int32)
+    found, first = np.unique(to, return_index=True)
+    ends = [*first[1:], len(to)]
+    return pd.DataFrame({"to": found, "part": part, "contexts": [contexts[a:b].tobytes() for a, b in zip(first, ends)], "sums": [sums[:, a:b].astype(np.int64).tobytes() for a, b in zip(first, ends)]})
+
+
+def sums_over_parts(sent: DataFrame, values: int) -> DataFrame:
+    """The answer to every message: ``values`` sums of its contexts over all parts."""
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        found, at = np.unique(np.frombuffer(b"".join(rows["contexts"]), np.uint64), return_inverse=True)
+        given = np.concatenate([np.frombuffer(x, np.int64).reshape(values, -1) for x in rows["sums"]], axis=1)
+        total = np.stack([np.bincount(at, x, len(found)) for x in given]).astype(np.int64)[:, at]
+        ends = np.cumsum(rows["contexts"].map(len) // 8).to_list()
+        return pd.DataFrame({"part": rows["part"], "to": rows["to"], "kind": values, "sums": [total[:, a:b].tobytes() for a, b in zip([0, *ends], ends)]})
+
+    return sent.groupBy("to").applyInPandas(add, "part int, to int, kind int, sums binary")
+
+
 class Part:
-    """Tokens of one part's words, with the counts learnt from them."""
-
-    def __init__(self, rows: pd.DataFrame, contexts: int):
-        self.rows = rows
-        joined = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
-        found, word = np.unique(joined("words", np.uint64), return_inverse=True)
-        context = joined("contexts", np.uint16)
-        learnt = context < UNSEEN
-        pair = np.repeat(word, joined("counts", np.uint32)) * contexts + (context & ~UNSEEN)
-        pairs, self.pair = np.unique(pair, return_inverse=True)
-        self.words = len(found)
-        self.word, self.context = pairs // contexts, pairs % contexts
-        self.n = np.bincount(self.pair[learnt], minlength=len(pairs))
-        self.count = np.bincount(self.word, self.n, self.words)
-        self.seed = int(rows["part"].iloc[0])
-
-    def sweeps(self, shared: Restaurants) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return sweeps(self.context, self.word, self.n, self.words, shared, self.seed)
+    """Pairs of one part, with what the other parts know of their contexts."""
+
+    def __init__(self, rows: pd.DataFrame, answers: pd.DataFrame, model: Model):
+        row = rows.iloc[0]
+        self.row, self.number, self.words = row, int(row["part"]), int(row["words"])
+        self.contexts = np.frombuffer(row["contexts"], np.uint64)
+        self.context = np.frombuffer(row["context"], np.uint32).astype(np.int64) + 1
+        self.word = np.frombuffer(row["word"], np.uint32).astype(np.int64)
+        self.n = np.frombuffer(row["n"], np.int64)
+        self.roots = model.roots if self.number >= model.parts else None
+        answers = answers.sort_values("to")
+        sums = lambda kind: np.concatenate([np.frombuffer(x, np.int64).reshape(kind, -1) for x in answers.loc[answers["kind"] == kind, "sums"]], axis=1)
+        customers, tables = np.insert(sums(2), 0, [0, model.seen], axis=1)
+        self.shared = Restaurants(customers, model.off, model.root_off, np.tile(tables, (SWEEPS, 1)), model.words)
+        if model.served is not None:
+            exact = np.concatenate([model.served[:, None], sums(SWEEPS)], axis=1)
+            self.final = Restaurants(customers, model.off, model.root_off, exact, model.words)
+
+    def sweeps(self, first: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return sweeps(self.context, self.word, self.n, self.words, self.shared, self.number, self.roots, first)
+
+    def scores(self) -> np.ndarray:
+        """Log10 probability of every pair, averaged over the sweeps after the warm-up."""
+        total = np.zeros(len(self.n))
+        for sweep, (tables, root) in enumerate(self.sweeps()):
+            if sweep >= WARM_UP:
+                root = self.roots[sweep + 1] if self.roots else root
+                total += probabilities(self.context, self.word, self.n, root, tables, self.final, sweep)
+        return np.log10(total / (SWEEPS - WARM_UP))
+
+
+@dataclass
+class Model:
+    """What all parts share."""
+
+    parts: int  # parts of the words that aren't frequent
+    off: float
+    root_off: float
+    seen: int  # pairs learnt from: a first guess of the parent's customers
+    words: int
+    roots: list[np.ndarray]  # before each sweep and after the last: the parent's customers of the frequent words
+    served: np.ndarray | None = None  # the parent's customers after each sweep
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -235,87 +327,87 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     all_tokens = totals.filter("word = 0").agg(F.sum("n")).first()[0] or 0
     often = totals.filter((F.col("word") != 0) & (F.col("n") >= max(1, FREQUENT * all_tokens))).select("word").toPandas()
     frequent = np.sort(often["word"].to_numpy(np.int64).view(np.uint64))
-    pairs = survey.filter(F.col("before").isin(frequent.view(np.int64).tolist())).groupBy("word", "before").agg(F.sum("n").alias("n"))
+    pairs = survey.filter("before is not null").groupBy("word", "before").agg(F.sum("n").alias("n"))
     singles = survey.filter("before is not null").groupBy("word").agg(F.sum("n").alias("n"))
     off, root_off = discount(pairs), discount(singles)
 
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), all_tokens // 4_000_000)
-    dealt = save(deal_tokens(rows, frequent, parts), "tokens_by_word")
-    size = len(frequent) + 1
-    followers = np.zeros((size, len(frequent)))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), all_tokens // 500_000)
+    sum_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), all_tokens // 16_000_000)
+    table = save(gather_parts(deal_tokens(rows, frequent, parts), frequent, parts, sum_parts), "word_parts")
+    seen, words = table.agg(F.sum("seen"), F.sum(F.when(F.col("part") < parts, F.col("known")))).first()
+    model = Model(parts, off, root_off, seen or 0, (words or 0) + len(frequent), [])
+    pairs_of = table.select("part", "words", "contexts", "context", "word", "n")
+
+    # A first guess of the tables, one for each pair, comes with the customers of each context.
+    def guess(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in frames:
+            for row in some.itertuples():
+                contexts, context, n = np.frombuffer(row.contexts, np.uint64), np.frombuffer(row.context, np.uint32), np.frombuffer(row.n, np.int64)
+                yield messages(row.part, contexts, np.stack([np.bincount(context, x, len(contexts)) for x in (n, n > 0)]), sum_parts)
 
-    def unpack_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in frames:
-            for row in part.itertuples():
-                yield pd.DataFrame({"context": np.frombuffer(row.contexts, np.uint16), "word": np.frombuffer(row.texts, np.uint16), "n": np.frombuffer(row.words, np.int64)}).astype("int64")
+    guessed = save(sums_over_parts(pairs_of.mapInPandas(guess, MESSAGE), 2), "context_sums")
 
-    counts = dealt.filter("part = -1").mapInPandas(unpack_counts, "context long, word long, n long")
-    counts = counts.groupBy("context", "word").agg(F.sum("n").alias("n")).toPandas()
-    followers[counts["context"], counts["word"]] = counts["n"]
-    dealt = dealt.filter("part >= 0")
+    def with_answers(some: DataFrame, answers: DataFrame, run: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+        return some.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(run, schema)
 
-    # A first guess of the tables, one for each pair, comes with the customers of each context.
-    def customers(rows: pd.DataFrame) -> pd.DataFrame:
-        part = Part(rows, size)
-        known = part.n > 0
-        n = np.bincount(part.context, part.n, size)
-        tables = np.bincount(part.context[known], minlength=size)
-        return pd.DataFrame({"context": np.arange(size + 1), "n": [*n, (part.count > 0).sum()], "tables": [*tables, 0]}).astype("int64")
-
-    sums = dealt.groupBy("part").applyInPandas(customers, "context long, n long, tables long").groupBy("context").agg(F.sum("n").alias("n"), F.sum("tables").alias("tables")).toPandas()
-    of_others = np.zeros((2, size + 1))
-    of_others[:, sums["context"]] = sums[["n", "tables"]].to_numpy().T
-    served = of_others[0, :-1] + followers.sum(1)
-    tables = of_others[1, :-1] + (followers > 0).sum(1)
-    tables[0] = served[0] + tables[1:].sum()
-    shared = Restaurants(frequent, followers, served, off, root_off, np.tile(tables, (SWEEPS, 1)), int(of_others[0, -1]) + len(frequent))
+    # The parent's customers of a frequent word come from many parts, so each sweep adds them up.
+    often_pairs, often_sums = pairs_of.filter(F.col("part") >= parts), guessed.filter(F.col("part") >= parts)
+
+    def over_parts(values: Callable[[Part], np.ndarray]) -> np.ndarray:
+        def run(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"word": np.arange(len(frequent)), "n": values(Part(rows, answers, model)).astype(np.int64)})
+
+        found = with_answers(often_pairs, often_sums, run, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+        out = np.zeros(len(frequent), np.int64)
+        out[found["word"]] = found["n"]
+        return out
+
+    count_of = over_parts(lambda part: np.bincount(part.word, part.n, part.words))
+    model.roots.append(over_parts(lambda part: np.bincount(part.word, part.n > 0, part.words)))
+    for sweep in range(SWEEPS):
+        model.roots.append(over_parts(lambda part: next(part.sweeps(sweep))[1]))
 
     # Seat everyone; the tables of all parts together make the probabilities sum to 1.
-    def seated(rows: pd.DataFrame) -> pd.DataFrame:
-        part = Part(rows, size)
-        found = [np.concatenate([[root.sum()], np.bincount(part.context, tables, size)[1:]]) for tables, root in part.sweeps(shared)]
-        return pd.DataFrame({"sweep": np.repeat(np.arange(SWEEPS), size), "context": np.tile(np.arange(size), SWEEPS), "n": np.concatenate(found).astype(np.int64)})
-
-    sums = dealt.groupBy("part").applyInPandas(seated, "sweep long, context long, n long").groupBy("sweep", "context").agg(F.sum("n").alias("n")).toPandas()
-    context, word = np.nonzero(followers)
-    n = followers[context, word].astype(np.int64)
-    own = list(sweeps(context, word, n, len(frequent), shared, -1 % 2**32))
-    exact = np.stack([np.concatenate([[root.sum()], np.bincount(context, t, size)[1:]]) for t, root in own])
-    exact[sums["sweep"], sums["context"]] += sums["n"]
-    final = Restaurants(frequent, followers, served, off, root_off, exact, shared.words)
-
-    def averaged(context: np.ndarray, word: np.ndarray, n: np.ndarray, seatings: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        kept = [probabilities(context, word, n, root, t, final, s) for s, (t, root) in enumerate(seatings) if s >= WARM_UP]
-        return np.log10(sum(kept) / len(kept))
-
-    every = np.indices(followers.shape).reshape(2, -1)
-    dense = []
-    for t, root in own:
-        full = np.zeros(followers.shape)
-        full[context, word] = t
-        dense.append((full.ravel(), root))
-    matrix = averaged(every[0], every[1], followers.ravel(), dense).reshape(followers.shape).astype(np.float32) if len(frequent) else followers
-    count_of = followers.sum(0)
-
-    def score_part(rows: pd.DataFrame) -> pd.DataFrame:
-        part = Part(rows, size)
-        score = averaged(part.context, part.word, part.n, part.sweeps(shared))[part.pair]
-        count = part.count[part.word][part.pair]
+    def seated(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        part = Part(rows, answers, model)
+        tables = np.stack([np.bincount(part.context - 1, t, len(part.contexts)) for t, _ in part.sweeps()])
+        own = pd.DataFrame({"to": [-1], "part": part.number, "contexts": b"", "sums": tables.sum(1).astype(np.int64).tobytes()})
+        return pd.concat([messages(part.number, part.contexts, tables, sum_parts), own])
+
+    sent = save(with_answers(pairs_of, guessed, seated, MESSAGE), "context_tables")
+    served = sum((np.frombuffer(r["sums"], np.int64) for r in sent.filter("to = -1").select("sums").collect()), np.zeros(SWEEPS, np.int64))
+    model = replace(model, served=served)
+    answers = save(guessed.union(sums_over_parts(sent.filter("to >= 0"), SWEEPS)), "context_answers")
+
+    def frequent_pairs(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        part = Part(rows, answers, model)
+        context = number_of(part.contexts, frequent)[part.context - 1]
+        return pd.DataFrame({"context": context, "word": part.word, "score": part.scores()})[context >= 0]
+
+    found = with_answers(often_pairs, answers.filter(F.col("part") >= parts), frequent_pairs, "context int, word int, score float").toPandas()
+    matrix = np.zeros((len(frequent), len(frequent)), np.float32)
+    matrix[found["context"], found["word"]] = found["score"]
+
+    def score_part(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        part = Part(rows, answers, model)
+        pair, doc = np.frombuffer(part.row["pair"], np.uint32), np.frombuffer(part.row["texts"], np.uint16)
+        count = count_of if part.roots else np.bincount(part.word, part.n, part.words)
+        score, count = part.scores()[pair], count[part.word][pair]
         out, at = [], 0
-        for row in rows.itertuples():
-            doc = np.frombuffer(row.texts, np.uint16)
-            here = slice(at, at + len(doc))
-            sums = [np.bincount(doc, x, row.docs) for x in (score[here], np.log10(count[here] + 1), count[here] > 0)]
-            out.append((row.first_id, row.docs, np.stack(sums).tobytes()))
-            at += len(doc)
+        for first_id, docs, size in np.frombuffer(part.row["batches"], np.int64).reshape(3, -1).T.tolist():
+            here = slice(at, at + size)
+            sums = [np.bincount(doc[here], x, docs) for x in (score[here], np.log10(count[here] + 1), count[here] > 0)]
+            out.append((first_id, docs, np.stack(sums).tobytes()))
+            at += size
         return pd.DataFrame(out, columns=["first_id", "docs", "sums"])
 
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, held, texts in slices(batches):
             words, before, doc = tokens(texts)
             sizes = np.bincount(doc, minlength=len(ids))
-            own = number_of(words, frequent)
-            context, own, doc = number_of(before[own >= 0], frequent) + 1, own[own >= 0], doc[own >= 0]
+            own, context = number_of(words, frequent), number_of(before, frequent)
+            both = (own >= 0) & (context >= 0)
+            own, context, doc = own[both], context[both], doc[both]
             sums = [np.bincount(doc, x, len(ids)) for x in (matrix[context, own], np.log10(count_of[own] + 1), np.ones(len(own)))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(ids[0])]), pa.array([len(ids)], pa.int32()), pa.array([np.stack(sums).tobytes()]), pa.array([ids.tobytes()]), pa.array([held.tobytes()]), pa.array([sizes.tobytes()])],
@@ -328,10 +420,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         values = {"doc_id": np.frombuffer(info["ids"], np.int64), "held_out": np.frombuffer(info["held"], bool), "n_tokens": np.frombuffer(info["sizes"], np.int64)}
         return pd.DataFrame(values | {"n_known": np.rint(known).astype(np.int64), "base": base, "score": score})
 
-    rare = dealt.groupBy("part").applyInPandas(score_part, "first_id long, docs int, sums binary")
+    rare = with_answers(table, answers, score_part, "first_id long, docs int, sums binary")
     often = rows.mapInArrow(score_frequent, "first_id long, docs int, sums binary, ids binary, held binary, sizes binary")
     added = often.unionByName(rare, allowMissingColumns=True).groupBy("first_id", "docs").applyInPandas(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
     )
-    base = F.col("base") - F.col("n_tokens") * float(np.log10(all_tokens + shared.words + 1))
+    base = F.col("base") - F.col("n_tokens") * float(np.log10(all_tokens + model.words + 1))
     return added.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(all_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")

@@ -175,12 +175,22 @@ def test_language_model_learns_which_words_follow(spark):
         assert 0.3 * found[i]["base_score"] < found[i]["score"] < 0 and found[i]["n_known"] == 41
 
 
+def test_words_after_rare_words_are_scored_by_their_context(spark):
+    follows = {f"first{i}": f"second{i}" for i in range(2500)}
+    texts = [" ".join(x for pair in random.Random(i).sample(sorted(follows.items()), 500) for x in pair) for i in range(40)]
+    right = " ".join(x for pair in list(follows.items())[:200] for x in pair)
+    wrong = " ".join(x for a, b in zip(list(follows)[:200], list(follows.values())[1:201]) for x in (a, b))
+    found = {r["doc_id"]: r for r in language_model.score_texts(documents(spark, [*texts, right, wrong]), F.col("doc_id") >= 40).collect()}
+    assert found[40]["n_known"] == found[41]["n_known"] == 401
+    assert found[40]["score"] > found[41]["score"] + 200
+
+
 def test_probabilities_of_all_words_and_an_unknown_one_sum_to_one():
     context, word = (x.ravel() for x in np.indices((4, 30)))
     n = np.random.default_rng(1).poisson(3, 120) + (context == 0)
     n[word == 29] = 0
     customers = np.bincount(context, n).astype(float)
-    model = language_model.Restaurants(np.zeros(0), np.zeros((4, 0)), customers, 0.7, 0.6, np.tile(np.full(4, 20.0), (language_model.SWEEPS, 1)), 29)
+    model = language_model.Restaurants(customers, 0.7, 0.6, np.tile(np.full(4, 20.0), (language_model.SWEEPS, 1)), 29)
     for sweep, (tables, root) in enumerate(list(language_model.sweeps(context, word, n, 30, model, 5))):
         model.tables[sweep] = [root.sum(), *np.bincount(context, tables)[1:]]
         p = language_model.probabilities(context, word, n, root, tables, model, sweep)
