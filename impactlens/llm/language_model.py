@@ -32,8 +32,6 @@ from impactlens.llm.words import word_hashes
 FREQUENT = 1 / 2000
 #: The word that ends each text, and stands before its first word.
 END = np.uint64(0x1D8AF066F4D2B0C3)
-#: One of so many words is looked at to estimate the discounts.
-SAMPLED = np.uint64(256)
 SWEEPS, WARM_UP = 4, 1
 STRENGTH = 1.0
 #: The mark of a token that is not learnt from, beside its text.
@@ -62,35 +60,26 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
 
 
 def word_survey(rows: DataFrame) -> DataFrame:
-    """Counts (word, before, n) over the tokens learnt from.
+    """Counts (word, n) over the tokens learnt from: of words frequent in a batch, and of all tokens as word 0.
 
-    Without ``before``: words that are frequent in a task, and the number of all tokens as
-    word 0.  With it: neighbours of the sampled words.
+    A word with twice the share ``FREQUENT`` is always found so.  Which ones are found only
+    decides how tokens travel.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, held, texts in slices(batches):
-            words, before, doc = tokens(texts)
-            words, before = words[~held[doc]], before[~held[doc]]
+            words, _, doc = tokens(texts)
+            words = words[~held[doc]]
             found, n = np.unique(words, return_counts=True)
             often = n >= FREQUENT * len(words)
-            some = words % SAMPLED == 0
-            pairs = pd.DataFrame({"word": words[some].view(np.int64), "before": before[some].view(np.int64)}).value_counts().reset_index(name="n")
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([[0], found[often].view(np.int64), pairs["word"]]).astype(np.int64)),
-                    pa.array([None] * (1 + int(often.sum())) + pairs["before"].to_list(), pa.int64()),
-                    pa.array(np.concatenate([[len(words)], n[often], pairs["n"]]).astype(np.int64)),
-                ],
-                names=["word", "before", "n"],
-            )
+            counts = [np.concatenate([[0], found[often].view(np.int64)]), np.concatenate([[len(words)], n[often]])]
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in counts], names=["word", "n"])
 
-    return rows.mapInArrow(count, "word long, before long, n long")
+    return rows.mapInArrow(count, "word long, n long")
 
 
-def discount(counts: DataFrame) -> float:
+def discount(ones: int, twos: int) -> float:
     """Share of a count that is set aside for new words, from how many counts are 1 and 2."""
-    ones, twos = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     return min(0.95, max(0.1, ones / (ones + 2 * twos))) if ones else 0.5
 
 
@@ -204,14 +193,15 @@ def number_of(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(frequent[at] == words, at, -1)
 
 
-PART = "part int, words int, known int, seen long, contexts binary, context binary, word binary, n binary, pair binary, texts binary, batches binary"
+PART = "part int, words int, known int, seen long, ones long, twos long, once long, twice long, contexts binary, context binary, word binary, n binary, pair binary, texts binary, batches binary"
 
 
 def gather_parts(dealt: DataFrame, frequent: np.ndarray, parts: int, sum_parts: int) -> DataFrame:
     """One row of ``PART`` for each part: its distinct (context, word) pairs with their counts, and each token's pair.
 
     ``contexts`` are in the order of where their customers are summed up.  ``known`` counts the words
-    learnt from, ``seen`` the pairs; ``batches`` has first id, documents and tokens of each.
+    learnt from, ``seen`` the pairs, ``ones`` and ``twos`` those
+    with such a count, ``once`` and ``twice`` the words; ``batches`` has first id, documents and tokens of each.
     """
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
@@ -232,9 +222,10 @@ def gather_parts(dealt: DataFrame, frequent: np.ndarray, parts: int, sum_parts:
         pairs, pair = np.unique(word * len(contexts) + place[context], return_inverse=True)
         n = np.bincount(pair, learnt, len(pairs)).astype(np.int64)
         word, context = pairs // len(contexts), pairs % len(contexts)
-        known = int((np.bincount(word, n, len(words)) > 0).sum())
+        count = np.bincount(word, n, len(words))
+        sizes = [int(x.sum()) for x in (count > 0, n > 0, n == 1, n == 2, count == 1, count == 2)]
         batches = np.array([with_texts["first_id"], with_texts["docs"], with_texts["texts"].map(len) // 2], np.int64)
-        row = [part, len(words), known, int((n > 0).sum()), contexts[order], context.astype(np.uint32), word.astype(np.uint32), n, pair[: len(texts)].astype(np.uint32), texts & ~UNSEEN, batches]
+        row = [part, len(words), *sizes, contexts[order], context.astype(np.uint32), word.astype(np.uint32), n, pair[: len(texts)].astype(np.uint32), texts & ~UNSEEN, batches]
         return pd.DataFrame([[x.tobytes() if isinstance(x, np.ndarray) else x for x in row]], columns=[c.split()[0] for c in PART.split(", ")])
 
     return dealt.groupBy("part").applyInPandas(gather, PART)
@@ -322,20 +313,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = learn_from(docs, held_out)
-    survey = save(word_survey(rows), "word_survey")
-    totals = survey.filter("before is null").groupBy("word").agg(F.sum("n").alias("n"))
+    totals = save(word_survey(rows), "word_survey").groupBy("word").agg(F.sum("n").alias("n"))
     all_tokens = totals.filter("word = 0").agg(F.sum("n")).first()[0] or 0
     often = totals.filter((F.col("word") != 0) & (F.col("n") >= max(1, FREQUENT * all_tokens))).select("word").toPandas()
     frequent = np.sort(often["word"].to_numpy(np.int64).view(np.uint64))
-    pairs = survey.filter("before is not null").groupBy("word", "before").agg(F.sum("n").alias("n"))
-    singles = survey.filter("before is not null").groupBy("word").agg(F.sum("n").alias("n"))
-    off, root_off = discount(pairs), discount(singles)
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), all_tokens // 500_000)
     sum_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), all_tokens // 16_000_000)
     table = save(gather_parts(deal_tokens(rows, frequent, parts), frequent, parts, sum_parts), "word_parts")
-    seen, words = table.agg(F.sum("seen"), F.sum(F.when(F.col("part") < parts, F.col("known")))).first()
-    model = Model(parts, off, root_off, seen or 0, (words or 0) + len(frequent), [])
+    of_rare = [F.sum(F.when(F.col("part") < parts, F.col(c))) for c in ("known", "once", "twice")]
+    seen, ones, twos, words, once, twice = (x or 0 for x in table.agg(F.sum("seen"), F.sum("ones"), F.sum("twos"), *of_rare).first())
+    model = Model(parts, discount(ones, twos), 0.5, seen, words + len(frequent), [])
     pairs_of = table.select("part", "words", "contexts", "context", "word", "n")
 
     # A first guess of the tables, one for each pair, comes with the customers of each context.
@@ -363,6 +351,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         return out
 
     count_of = over_parts(lambda part: np.bincount(part.word, part.n, part.words))
+    model.root_off = discount(once + int((count_of == 1).sum()), twice + int((count_of == 2).sum()))
     model.roots.append(over_parts(lambda part: np.bincount(part.word, part.n > 0, part.words)))
     for sweep in range(SWEEPS):
         model.roots.append(over_parts(lambda part: next(part.sweeps(sweep))[1]))

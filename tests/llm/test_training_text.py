@@ -9,6 +9,7 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -185,6 +186,16 @@ def test_words_after_rare_words_are_scored_by_their_context(spark):
     assert found[40]["score"] > found[41]["score"] + 200
 
 
+def test_discounts_come_from_all_counts(spark, monkeypatch):
+    given, discount = [], language_model.discount
+    monkeypatch.setattr(language_model, "discount", lambda *counts: given.append(counts) or discount(*counts))
+    texts = [prose(i, 30) + f" only{i} twice{i // 2}" for i in range(40)]
+    language_model.score_texts(documents(spark, texts), F.lit(False))
+    words = [["", *t.split(), ""] for t in texts]
+    pairs, single = Counter(p for w in words for p in zip(w, w[1:])), Counter(x for w in words for x in w[1:])
+    assert given == [tuple(list(c.values()).count(k) for k in (1, 2)) for c in (pairs, single)]
+
+
 def test_probabilities_of_all_words_and_an_unknown_one_sum_to_one():
     context, word = (x.ravel() for x in np.indices((4, 30)))
     n = np.random.default_rng(1).poisson(3, 120) + (context == 0)
