@@ -19,7 +19,8 @@ from impactlens.llm.linking import PACKED, band_keys, linked_groups, packed_keys
 from impactlens.llm.tables import save
 from impactlens.llm.words import BASE, HALF, INVERSE, mix, permutations, powers
 
-BANDS, ROWS = 10, 4
+#: Of the pairs with a similarity of exactly 0.8, one in 14,000 shares no band.
+BANDS, ROWS = 24, 5
 BLANK = " \t\r\x0b\x0c"
 
 

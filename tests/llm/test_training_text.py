@@ -92,6 +92,10 @@ def test_short_lines_that_differ_by_a_character_or_a_word_equal_brute_force(spar
     assert 12 < sum(found.values()) < 48
 
 
+def test_few_similar_lines_share_no_band():
+    assert (1 - 0.8**linededup.ROWS) ** linededup.BANDS < 1e-4
+
+
 def test_every_prefix_of_a_mixture_is_within_a_block_of_its_weights(spark):
     shares = mixing.whole_shares([5.0, 3.0, 1.5, 0.5], 1000)
     placed = np.zeros(4)
