@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactlens.llm import ann, html_text, language_model, linededup, mixing, neardup, packing, topk, toxicity, warc
+from impactlens.llm import ann, html_text, language_model, linededup, merkle, mixing, neardup, packing, personal_data, phrases, topk, toxicity, warc
 from impactlens.session import output_path
 from impactlens.sources.published import new_id
 
@@ -86,3 +87,33 @@ def archive_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page."""
     return html_text.extract_text(read(spark, tables_dir, "pages"))
+
+
+def verify_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A digest of all documents per language and overall, tested on altered documents.
+
+    A third of the documents, by the checksum of their id, is checked with its text in lower
+    case.  Those that this changes no longer give the manifest's root.
+    """
+    docs = read(spark, tables_dir, "documents")
+    rest = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaf = merkle.leaf_digest([*rest, "text"])
+    claimed = F.when(altered, merkle.leaf_digest([*rest, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)])).otherwise(leaf)
+    proven = merkle.manifest(docs.select("doc_id", "lang", leaf.alias("leaf"), claimed.alias("claimed")))
+    checked = proven.select("doc_id", "leaf", "subroot", "root", merkle.witness_digest().alias("proof_sha256"), merkle.folded("claimed").alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def collocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words that hold together best, for each language."""
+    return phrases.collocations(read(spark, tables_dir, "documents"), least=10, top=2000)
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: certain spans counted by kind, and all spans found."""
+    found = personal_data.personal_data(read(spark, tables_dir, "documents"))
+    certain = F.filter("spans", lambda s: s["certain"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["certain"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[count(k) for k in personal_data.KINDS], F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
