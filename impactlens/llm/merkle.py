@@ -118,11 +118,11 @@ def levels_of(nodes: DataFrame) -> list[DataFrame]:
 def extended(nodes: DataFrame, above: DataFrame) -> DataFrame:
     """``nodes`` with their witnesses in their blocks, extended by those of the blocks' roots.
 
-    ``above`` has tree, at, before and after of each root; its other columns go to all of the
-    root's nodes.  A witness is two arrays of equal length, from the leaf up: the digests
+    ``above`` has tree, at, before and after of each root; its ``root`` and ``subroot``, if any, go
+    to all of the root's nodes.  A witness is two arrays of equal length, from the leaf up: the digests
     ``before`` and ``after`` its node, joined.
     """
-    handed = [f for f in above.schema if f.name not in ("tree", "at")]
+    handed = [name for name in ("root", "subroot") if name in above.columns]
     names = nodes.columns
 
     def extend(block: pa.Table, root: pa.Table) -> pa.Table:
@@ -132,13 +132,11 @@ def extended(nodes: DataFrame, above: DataFrame) -> DataFrame:
         for side, name in enumerate(("before", "after")):
             rest = root[name][0].as_py()
             out = out.append_column(name, pa.array([[step[side] for step in w] + rest for w in tree.witnesses], pa.list_(pa.string())))
-        for f in handed:
-            if f.name not in ("before", "after"):
-                out = out.append_column(f.name, pa.array([root[f.name][0].as_py()] * len(out), pa.string()))
+        for name in handed:
+            out = out.append_column(name, pa.array([root[name][0].as_py()] * len(out), pa.string()))
         return out
 
-    order = {"before": 0, "after": 1}
-    schema = StructType([*nodes.schema, *sorted(handed, key=lambda f: order.get(f.name, 2))])
+    schema = StructType([*nodes.schema, *[above.schema[name] for name in ("before", "after", *handed)]])
     blocks = nodes.groupBy("tree", F.expr(f"at div {BLOCK}")).cogroup(above.groupBy("tree", "at"))
     return blocks.applyInArrow(extend, schema)
 
