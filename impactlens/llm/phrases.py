@@ -30,7 +30,7 @@ KIND[[9, 32]] = SPACE
 KIND[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = END
 
 #: Tokens that a task adds up before it sends them on, and bytes of text behind each part.
-TOKENS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 1_000_000
 PART_BYTES = 32 << 20
 #: A node with such a share of all tokens has its edges spread over all parts.
 COMMON = 1 / 2000
@@ -75,8 +75,8 @@ def located_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np
         at = end
 
 
-def edges_of(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """By language (its place in the batch's dictionary): every word with the two after it in its piece, or 0."""
+def edges_of(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+    """By language: every word with the two after it in its piece, or 0."""
     languages = batch.column(0).dictionary_encode()
     language_of = languages.indices.to_numpy()
     for words, _, _, piece, row in located_words(batch.column(1)):
