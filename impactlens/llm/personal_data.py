@@ -146,15 +146,14 @@ def estimate_labels(counts: Sequence[Row], rounds: int = 25) -> list[float]:
     """Probability of each row of equal votes to be personal data, by expectation-maximisation.
 
     A labeler has its own reliability for each kind and each truth; abstaining says nothing.
-    Certain spans help to estimate it.  How common personal data is counts among the others only.
     """
     votes = [[r[x] for x in LABELERS] for r in counts]
     truth = [sum(v == YES for v in some) / max(1, sum(v != ABSTAINS for v in some)) for some in votes]
     for _ in range(rounds):
         right, total, share = defaultdict(lambda: TRUSTED), defaultdict(lambda: TRUSTED + DOUBTED), defaultdict(lambda: [1.0, 2.0])
         for r, some, p in zip(counts, votes, truth):
-            share[r["kind"]][0] += r["n"] * p * (not r["certain"])
-            share[r["kind"]][1] += r["n"] * (not r["certain"])
+            share[r["kind"]][0] += r["n"] * p
+            share[r["kind"]][1] += r["n"]
             for labeler, v in enumerate(some):
                 if v != ABSTAINS:
                     for answer, weight in ((YES, p), (NO, 1 - p)):
@@ -172,27 +171,24 @@ def estimate_labels(counts: Sequence[Row], rounds: int = 25) -> list[float]:
 
 
 def train(counts: Sequence[Row], truth: Sequence[float]) -> dict[str, list[float]]:
-    """A naive Bayes classifier: for each feature, the log odds of its values, 25 for each kind.
-
-    All spans tell how common a value is in either class; those that aren't certain tell how
-    common the classes are.
-    """
+    """A naive Bayes classifier: the log odds of each kind, and of each feature's values, 25 for a kind."""
     seen = {f: [[1.0, 1.0] for _ in range(25 * len(KINDS))] for f in FEATURES}
-    classes, open_ = ([[2.0, 2.0] for _ in KINDS] for _ in range(2))
+    classes = [[2.0, 2.0] for _ in KINDS]
     for r, p in zip(counts, truth):
         for i, weight in enumerate((r["n"] * p, r["n"] * (1 - p))):
             classes[r["kind"]][i] += weight
-            open_[r["kind"]][i] += weight * (not r["certain"])
             for feature, values in seen.items():
                 values[25 * r["kind"] + r[feature]][i] += weight
     odds = lambda pair: math.log(pair[0] / pair[1])
     model = {f: [odds(pair) - odds(classes[i // 25]) for i, pair in enumerate(values)] for f, values in seen.items()}
-    return model | {"prior": [odds(open_[i // 25]) for i in range(25 * len(KINDS))]}
+    return model | {"kind": [odds(pair) for pair in classes]}
 
 
 def probability(model: dict[str, list[float]]) -> Column:
-    at = lambda f: F.element_at(F.lit(model[f]), F.col("kind") * 25 + (F.lit(0) if f == "prior" else F.col(f)) + 1)
-    return 1 / (1 + F.exp(-sum((at(f) for f in FEATURES), at("prior"))))
+    odds = F.element_at(F.lit(model["kind"]), F.col("kind") + 1)
+    for f in FEATURES:
+        odds += F.element_at(F.lit(model[f]), F.col("kind") * 25 + F.col(f) + 1)
+    return 1 / (1 + F.exp(-odds))
 
 
 def personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
@@ -214,7 +210,7 @@ def personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
     free = (F.coalesce(F.max("end").over(before), F.lit(0)) <= F.col("start")) & (F.coalesce(next_certain, F.col("end")) >= F.col("end"))
     spans = described(spans.withColumn("free", free).filter("certain or free"))
     spans = save(spans.select("row", "kind", "start", "end", "certain", *FEATURES), "spans")
-    counts = spans.groupBy("kind", "certain", *FEATURES).agg(F.count("*").alias("n")).orderBy("kind", "certain", *FEATURES).collect()
+    counts = spans.groupBy("kind", *FEATURES).agg(F.count("*").alias("n")).orderBy("kind", *FEATURES).collect()
     model = train(counts, estimate_labels(counts))
     kept = spans.withColumn("score", probability(model)).filter(F.col("certain") | (F.col("score") >= least))
     names = F.element_at(F.lit(KINDS), F.col("kind") + 1)
