@@ -79,7 +79,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample: in
             at = np.flatnonzero(w)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(w[at])], names=["coordinate", "weight"])
 
-    found = texts.coalesce(1).mapInArrow(learn, "coordinate long, weight double").toPandas()
+    found = texts.repartition(1).mapInArrow(learn, "coordinate long, weight double").toPandas()
     weights = np.zeros(DIMENSIONS)
     weights[found["coordinate"]] = found["weight"]
     if found.empty:
