@@ -9,9 +9,11 @@ indent, and the cells of a table row share a line in aligned columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,10 +41,14 @@ ENDS = {
 }
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SPACES = re.compile("[ \t\n\r\f]+")
-#: A tag that the end of the page cuts off isn't text.
-CUT_OFF = re.compile("<[a-zA-Z/!?][^<>]*\\Z")
-#: Cells longer than this don't widen their column.
-WIDEST_COLUMN = 60
+TAG = re.compile("<[a-zA-Z/!?]")
+#: Columns are as wide as their longest cell, up to so many characters over all rows of a table;
+#: beyond, cells of over 60 characters no longer widen them.
+TABLE_WIDTHS = 1_000_000
+
+
+#: Lines of a table cell, and how many columns and rows it spans.
+Cell = tuple[list[str], int, int]
 
 
 class Lines:
@@ -92,10 +98,18 @@ class Page(HTMLParser):
         self.count: Counter[str] = Counter()
         self.hidden = 0
         self.flows = [Lines()]
-        self.tables: list[list[list[list[str]]]] = []  # of each open table: rows of cells of lines
+        self.tables: list[list[list[Cell]]] = []  # of each open table: rows of cells
+        self.spans: list[tuple[int, int]] = []  # of each open cell: columns and rows
         self.items: list[int | None] = []  # of each open list: the last number, or None
+        self.new_pre = False  # a line feed right after <pre> isn't part of its text
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment without an end takes the rest of the page."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.new_pre = tag == "pre"
         if self.in_head():
             if tag in ("html", "head"):
                 return
@@ -137,6 +151,8 @@ class Page(HTMLParser):
         elif tag in ("td", "th") and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
+            span = lambda name, most: min(most, max(1, int(given[name]))) if re.fullmatch(r"\d{1,9}", given.get(name) or "") else 1
+            self.spans.append((span("colspan", 1000), span("rowspan", 65534)))
             self.flows.append(Lines())
 
     def handle_endtag(self, tag: str) -> None:
@@ -164,7 +180,7 @@ class Page(HTMLParser):
             self.hidden -= hides
             return
         if tag in ("td", "th") and self.tables and len(self.flows) > 1:
-            self.tables[-1][-1].append(self.flows.pop().result())
+            self.tables[-1][-1].append((self.flows.pop().result(), *self.spans.pop()))
         flow = self.flows[-1]
         if tag in BLOCK:
             flow.end_line()
@@ -184,25 +200,63 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.hidden and self.in_head() and SPACES.sub("", data):
             self.close_last()
+        if self.new_pre:
+            data, self.new_pre = re.sub(r"\A\r?\n", "", data), False
         if not self.hidden:
             self.flows[-1].text(data, self.count["pre"] > 0)
 
 
-def aligned(rows: list[list[list[str]]]) -> Iterator[str]:
-    """Lines of a table whose columns start at the same place in every row."""
-    widths: dict[int, int] = {}
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths.get(i, 0), max((len(x) for x in cell if len(x) <= WIDEST_COLUMN), default=0))
+def on_grid(rows: list[list[Cell]]) -> Iterator[dict[int, tuple[list[str], int]]]:
+    """The cells of each row by their first column, with the column after their last.
+
+    Columns that a cell from further up reaches into are left free.
+    """
+    taken: dict[int, int] = {}  # column: rows that it stays taken
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            yield "  ".join((cell[k] if k < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row)).rstrip(" ")
+        at, placed, reaching = 0, {}, {}
+        for lines, across, down in row:
+            while at in taken:
+                at += 1
+            placed[at] = lines, at + across
+            if down > 1:
+                reaching |= dict.fromkeys(range(at, at + across), down)
+            at += across
+        taken = {c: n - 1 for c, n in (taken | reaching).items() if n > 1}
+        yield placed
+
+
+def aligned(rows: list[list[Cell]]) -> Iterator[str]:
+    """Lines of a table whose columns start at the same place in every row."""
+    grid = list(on_grid(rows))
+    columns = sorted({c for row in grid for c in row})
+    widths, longest = dict.fromkeys(columns, 0), max(60, TABLE_WIDTHS // max(1, len(rows)))
+    wide = []
+    for row in grid:
+        for c, (lines, end) in row.items():
+            width = max((len(x) for x in lines if len(x) <= longest), default=0)
+            last = bisect_left(columns, end) - 1
+            if columns[last] == c:
+                widths[c] = max(widths[c], width)
+            else:
+                wide.append((columns.index(c), last, width))
+    for first, last, width in wide:
+        room = sum(widths[c] + 2 for c in columns[first : last + 1]) - 2
+        widths[columns[last]] += max(0, width - room)
+    starts = dict(zip(columns, accumulate((widths[c] + 2 for c in columns), initial=0)))
+    for row in grid:
+        for k in range(max((len(lines) for lines, _ in row.values()), default=0)):
+            line = ""
+            for c, (lines, _) in row.items():
+                if k < len(lines) and lines[k]:
+                    line = (line + "  " if len(line) > starts[c] else line.ljust(starts[c])) + lines[k]
+            yield line.rstrip(" ")
 
 
 def visible_text(html: str | None) -> str:
     """The visible text of one page; empty for a null or empty page."""
-    page = Page()
-    page.feed(CUT_OFF.sub("", html or ""))
+    page, html = Page(), html or ""
+    cut_off = TAG.search(html, html.rfind(">") + 1)  # a tag that the end of the page cuts off isn't text
+    page.feed(html[: cut_off.start()] if cut_off else html)
     page.close()
     while page.open:
         page.close_last()

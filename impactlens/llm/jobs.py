@@ -76,10 +76,10 @@ def score_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and list the captures in index order.
 
-    The pages have no capture time; their ids, as seconds, stand for it.
+    The pages have no capture time; their ids, as seconds of a range of 136 years, stand for it.
     """
     path = output_path(spark, "llm", "archives", new_id())
-    warc.write_archives(read(spark, tables_dir, "pages"), path, captured_at=F.timestamp_seconds(F.col("page_id")))
+    warc.write_archives(read(spark, tables_dir, "pages"), path, captured_at=F.timestamp_seconds(F.pmod("page_id", F.lit(1 << 32))))
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"]
     return warc.capture_index(warc.read_captures(spark, path)).select(*columns)
 

@@ -20,16 +20,20 @@ from impactlens.llm.blocks import best_per_query, pack_blocks, unpack
 from impactlens.llm.tables import save
 
 FOUND = "query_id long, vec_id long, score long"
-#: Larger components have no score that fits a long integer.
-LARGEST = 2.0**27
+#: No part of a score counts as more than this, so that sums of parts fit a long integer.
+LARGEST = 1 << 60
 
 
 def parts_of(queries: np.ndarray, vectors: np.ndarray, slices: int) -> list[np.ndarray]:
     """Each slice's part of every score (exact: the numbers are whole)."""
-    exact = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1] < 2**53
-    kind = np.float64 if exact else np.int64
+    most = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[1]
     cuts = np.array_split(np.arange(vectors.shape[1]), min(slices, vectors.shape[1]))
-    return [queries[:, c].astype(kind) @ vectors[:, c].astype(kind).T for c in cuts]
+    if most < LARGEST:
+        kind = np.float64 if most < 2**53 else np.int64
+        return [queries[:, c].astype(kind) @ vectors[:, c].astype(kind).T for c in cuts]
+    whole = np.frompyfunc(int, 1, 1)
+    limit = LARGEST // len(cuts)
+    return [np.clip(whole(queries[:, c]) @ whole(vectors[:, c]).T, -limit, limit).astype(np.int64) for c in cuts]
 
 
 def keep_best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, q: np.ndarray, v: np.ndarray, k: int) -> pd.DataFrame:
@@ -50,12 +54,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: int = 4, b
     Both tables hold ``vec_id`` and ``embedding``.  A component x counts as floor(256 * x),
     the score is the inner product of these whole numbers, and ties go to the smaller
     vec_id.  A query with fewer candidates gets all of them.  Vectors that are null or
-    empty, or hold a null, a non-finite or an extremely large component (2**19), take no
-    part, and only vectors of the same width meet.
+    empty, or hold a null or non-finite component, take no part, and only vectors of the same
+    width meet.  Scores are exact up to 2**58; larger ones don't fit a long integer for sure
+    and count as about that.  Repeated rows are candidates each.  No rows give no rows.
     """
-    whole = lambda v: v.withColumn("embedding", F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(256 * x).cast("double"))).filter(
-        F.forall("embedding", lambda x: F.abs(x) < LARGEST)
-    )
+    # From 2**45 on, a double has no fraction that floor could take off.
+    floor = lambda x: F.when(F.abs(x) < 2.0**45, F.floor(256 * x).cast("double")).otherwise(256 * x)
+    whole = lambda v: v.withColumn("embedding", F.transform(F.col("embedding").cast("array<double>"), floor))
     candidates = save(pack_blocks(whole(vectors), block_rows), "vector_blocks")
     asked = save(pack_blocks(whole(queries).repartition(8), block_rows), "query_blocks")
 
@@ -92,7 +97,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: int = 4, b
         parts = parts_of(q, v, slices)
         enough = np.zeros(parts[0].shape, bool)
         for p in parts:
-            enough |= p * len(parts) >= cutoff
+            enough |= p >= (cutoff - np.abs(cutoff) * 2.0**-50) / len(parts)  # the cutoff was rounded to a double
         at_q, at_v = np.nonzero(enough)
         return keep_best(query_ids, ids, sum(p[at_q, at_v] for p in parts), at_q, at_v, k)
 

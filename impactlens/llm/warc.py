@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from impactlens.llm.tables import save
 
 END_OF_RECORD = "\r\n\r\n"
-CAPTURE = "page_id long, url_key string, captured_at string, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
+CAPTURE = "page_id long, url_key string, captured_at string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string"
 COLUMNS = [c.split()[0] for c in CAPTURE.split(", ")]
 
 
@@ -114,8 +114,8 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     of the payload that it refers to.
     """
 
-    def number(urn: str | None) -> int | None:
-        return int(re.fullmatch(r"<urn:page:(-?\d+)>", urn)[1]) if urn else None
+    def number(urn: str | None) -> str | None:
+        return re.fullmatch(r"<urn:page:(-?\d+)>", urn)[1] if urn else None
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in frames:
@@ -125,12 +125,12 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
                     revisit = head["warc-type"] == "revisit"
                     url = head.get("warc-target-uri")
                     run.append((
-                        number(head["warc-record-id"]), url_key(url or ""), head.get("warc-date", ""), url, head["warc-type"], number(head.get("warc-refers-to")),
+                        int(number(head["warc-record-id"])), url_key(url or ""), head.get("warc-date", ""), url, head["warc-type"], number(head.get("warc-refers-to")),
                         int(http["content-length"]) if revisit else len(payload),
                         head["warc-payload-digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),
                     ))
                 run.sort(key=in_order)
-                yield pd.DataFrame(run, columns=COLUMNS).astype({"refers_to": "Int64"}).assign(run=name)
+                yield pd.DataFrame(run, columns=COLUMNS).assign(run=name)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("path", "content").mapInPandas(read, f"{CAPTURE}, run string")
@@ -179,12 +179,11 @@ def capture_index(captures: DataFrame, rows_per_range: int = 200_000) -> DataFra
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs: dict[str, list[tuple]] = {}
         for rows in frames:
-            rows["refers_to"] = rows["refers_to"].astype("Int64").astype(object).where(rows["refers_to"].notna(), None)
             for name, *capture in rows[["run", *COLUMNS]].itertuples(index=False, name=None):
                 runs.setdefault(name, []).append(tuple(capture))
         for run in runs.values():
             run.sort(key=in_order)  # pieces of a run arrive in any order; each is sorted
-        merged = pd.DataFrame(merge_runs(list(runs.values())), columns=COLUMNS)
-        yield merged.astype({"refers_to": "Int64"})
+        yield pd.DataFrame(merge_runs(list(runs.values())), columns=COLUMNS)
 
-    return captures.repartitionByRange(ranges, "url_key", "captured_at", "page_id").mapInPandas(merge, CAPTURE)
+    merged = captures.repartitionByRange(ranges, "url_key", "captured_at", "page_id").mapInPandas(merge, CAPTURE)
+    return merged.withColumn("refers_to", F.col("refers_to").cast("long"))
