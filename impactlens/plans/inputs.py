@@ -69,7 +69,7 @@ def raw_feeds(spark: SparkSession, tables: str | TableFolder, feeds: Sequence[st
 def work_state(spark: SparkSession, tables: str | TableFolder) -> DataFrame:
     """The parsed work state."""
     folder = table_folder(tables)
-    return parse_work_state(read_work_state(spark, folder.path("work_state"), folder.fmt, folder.encoding))
+    return parse_work_state(read_work_state(spark, folder.path("work_state"), folder.fmt, folder.encoding, folder.line_breaks))
 
 
 def directory(spark: SparkSession, tables: str | TableFolder) -> DataFrame:

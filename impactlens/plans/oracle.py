@@ -55,6 +55,7 @@ CALENDAR_JOBS = [
     "error_source_breakdown",
     "incident_customer_list",
     "incident_window_clip",
+    "incident_onset",
 ]
 WORK_STATE_JOBS = ["work_state_ingest", "work_state_flags", "work_state_flags_pod"]
 PLAIN_JOBS = ["customer_directory_load", "dc_origin_lookup", "datacenter_label_check"]
@@ -185,6 +186,9 @@ def statement(name: str) -> str:
     if name in COMPOSED_JOBS:
         return "".join(_text(part) for part in COMPOSED_JOBS[name])
     body = _text(name)
+    if name == "work_state_at_error":
+        flags = (_flag_sql(c).removesuffix(f" AS {c}") for c in FLAGS)
+        return _text("calendar_rows") + body.replace("{flags}", ", ".join(f"bool_or({f}) AS {c}" for f, c in zip(flags, FLAGS)))
     if name in CALENDAR_JOBS:
         return _text("calendar_rows") + body
     if name in WORK_STATE_JOBS:
@@ -198,5 +202,5 @@ def oracle_queries() -> dict[str, str]:
     parts = {"base_profile_simple", "base_profile_pfe"}
     composed = [n for n in COMPOSED_JOBS if n not in parts]
     names = CALENDAR_JOBS + WORK_STATE_JOBS + PLAIN_JOBS + composed + list(POD_OF) + list(ROLLUPS) + list(CLIPPED_JOBS) + list(SAME_AS)
-    names.append("request_type_folding")
+    names += ["request_type_folding", "work_state_at_error"]
     return {n: statement(n) for n in names}

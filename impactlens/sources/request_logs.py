@@ -41,18 +41,22 @@ FEED_TABLES = {"pfe": "pfe_requests", "simple": "simple_requests"}
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder of tables, one ``<name>.parquet`` or ``<name>.csv`` per table."""
+    """A folder of tables, one ``<name>.parquet`` or ``<name>.csv`` per table.
+
+    ``line_breaks`` says that texts of CSV logs and work states may hold quoted line breaks.
+    """
 
     root: str
     fmt: str = "parquet"
     encoding: str = LATIN_1
+    line_breaks: bool = False
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.{self.fmt}")
 
     def feed(self, spark: SparkSession, feed: str) -> DataFrame:
         """One request feed, validated and tagged with its feed name."""
-        raw = read_request_log(spark, self.path(FEED_TABLES[feed]), self.fmt, self.encoding)
+        raw = read_request_log(spark, self.path(FEED_TABLES[feed]), self.fmt, self.encoding, self.line_breaks)
         return raw.select(F.lit(feed).alias("feed"), *raw.columns)
 
     def feeds(self, spark: SparkSession, feeds: tuple[str, ...] = ("pfe", "simple")) -> DataFrame:
@@ -89,7 +93,7 @@ def validate_request_log(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_request_log(spark: SparkSession, path: str, fmt: str = "parquet", encoding: str = LATIN_1) -> DataFrame:
+def read_request_log(spark: SparkSession, path: str, fmt: str = "parquet", encoding: str = LATIN_1, line_breaks: bool = False) -> DataFrame:
     """Read one feed.  Parquet is read as is and validated; CSV is the headerless
     export with the eight columns in declared order, Latin-1 unless told otherwise.  Its
     times may hold a space or a ``T``, and its counts may be written like ``1.0``."""
@@ -97,7 +101,7 @@ def read_request_log(spark: SparkSession, path: str, fmt: str = "parquet", encod
         return validate_request_log(spark.read.parquet(path))
     if fmt == "csv":
         text = T.StructType([T.StructField(f.name, T.StringType()) for f in REQUEST_LOG_SCHEMA.fields])
-        raw = read_export(spark, path, encoding, text)
+        raw = read_export(spark, path, encoding, text, line_breaks)
         return raw.select(*[_parsed(f).alias(f.name) for f in REQUEST_LOG_SCHEMA.fields])
     raise ValueError(f"unsupported request log format {fmt!r}")
 

@@ -24,6 +24,10 @@ def _scalar(v):
     return v
 
 
+def missing(v) -> bool:
+    return v is None or v is pd.NaT
+
+
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -62,5 +66,5 @@ def assert_same_rows(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel: float
         else:
             xa = a[c].astype(object).map(_scalar)
             xb = b[c].astype(object).map(_scalar)
-            bad = [i for i, (u, v) in enumerate(zip(xa, xb)) if not (u == v or (u is None and v is None))]
+            bad = [i for i, (u, v) in enumerate(zip(xa, xb)) if not (u == v or (missing(u) and missing(v)))]
             assert not bad, f"column {c} differs at rows {bad[:5]}: {[(xa[i], xb[i]) for i in bad[:5]]}"
