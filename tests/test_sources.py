@@ -24,7 +24,7 @@ def test_latin1_request_log(spark):
     # made-up export rows for the test, with an accented instance name
     path = _write("dc1,2024-01-30 10:04:59,Café,search,200,12,18.0,4800\n"
                   "dc1,2024-01-30 10:05:00.250000,Café,search,503,,1.5,\n")
-    rows = read_request_log(spark, path, fmt="csv").collect()
+    rows = read_request_log(spark, path, fmt="csv", line_breaks=True).collect()
     assert rows[0]["instance"] == "Café" and rows[0]["ts"] == dt.datetime(2024, 1, 30, 10, 4, 59)
     assert rows[1]["ts"] == dt.datetime(2024, 1, 30, 10, 5, 0, 250000) and rows[1]["requests"] is None
 
@@ -34,7 +34,7 @@ def test_log_export_with_other_spellings_of_values(spark):
     # a quoted line break, an empty text
     path = _write('dc1,2024-01-30T10:04:59,A,search ,200.0,12.0,18.0,4800\n'
                   '"",2024-01-30 10:05:00,"A, ""B""\nC", x,200,9007199254740993,NaN,1\n')
-    a, b = read_request_log(spark, path, fmt="csv").collect()
+    a, b = read_request_log(spark, path, fmt="csv", line_breaks=True).collect()
     assert (a["ts"], a["request_type"], a["status"], a["requests"]) == (dt.datetime(2024, 1, 30, 10, 4, 59), "search ", 200, 12)
     assert (b["dc"], b["instance"], b["request_type"], b["requests"]) == ("", 'A, "B"\nC', " x", 9007199254740993)
 
