@@ -54,7 +54,6 @@ CALENDAR_JOBS = [
     "request_type_variants",
     "error_source_breakdown",
     "incident_customer_list",
-    "incident_window_clip",
     "incident_onset",
     "alert_limits",
 ]
@@ -63,6 +62,8 @@ PLAIN_JOBS = ["customer_directory_load", "dc_origin_lookup", "datacenter_label_c
 
 # Jobs whose statement is the calendar prefix, a key selection and a shared body.
 COMPOSED_JOBS = {
+    "incident_window_clip": ["calendar_rows", "incident_window_rows", "judged_runs", "incident_window_clip"],
+    "false_alarm_rates": ["calendar_rows", "false_alarm_rows", "judged_runs", "false_alarm_rates"],
     "detail_simple": ["calendar_rows", "detail_simple_keys", "detail_body"],
     "detail_pfe": ["calendar_rows", "detail_pfe_keys", "detail_body"],
     "base_profile_simple": ["calendar_rows", "detail_simple_keys", "base_profile_body"],
