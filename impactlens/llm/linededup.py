@@ -15,12 +15,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impactlens.llm.linking import PACKED, band_keys, linked_groups, packed_keys, small_or_not
+from impactlens.llm.linking import PACKED, band_keys, bit_sketches, linked_groups, packed_keys, small_or_not
 from impactlens.llm.tables import save
 from impactlens.llm.words import BASE, HALF, INVERSE, mix, permutations, powers
 
 #: Of the pairs with a similarity of exactly 0.8, one in 14,000 shares no band.
-BANDS, ROWS = 24, 5
+BANDS, ROWS = 18, 4
+#: Bytes of text behind each part of the band keys, and pairs of lines compared at a time.
+PART_BYTES = 16 << 20
+PAIRS_AT_ONCE = 1000
 BLANK = " \t\r\x0b\x0c"
 
 
@@ -69,7 +72,8 @@ def line_id(line: str) -> int:
 
 def line_bands(docs: DataFrame, shingle_chars: int) -> DataFrame:
     """Packed band keys of all lines; equal lines of a batch count once."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         permuted = permutations(BANDS * ROWS)
@@ -78,7 +82,7 @@ def line_bands(docs: DataFrame, shingle_chars: int) -> DataFrame:
             if lines:
                 samples = line_samples(lines, shingle_chars, permuted)
                 ids = np.array([line_id(x) for x in lines], np.uint64).view(np.int64)
-                yield packed_keys(band_keys(samples, ROWS), ids, parts)
+                yield packed_keys(band_keys(samples, ROWS), ids, parts, bit_sketches(samples))
 
     return docs.select(F.col("text").cast("string")).mapInPandas(sign, PACKED)
 
@@ -93,11 +97,11 @@ def repeated_lines(docs: DataFrame, shingle_chars: int = 5, percent: int = 80) -
     """``doc_id`` and ``removed``: the numbers (from 0) of its lines that an earlier line stands for.
 
     Documents without such lines have no row.  Earlier means a smaller doc_id, then a
-    smaller line number.
+    smaller line number.  Repeated rows are one document: they keep and lose the same lines.
     """
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in frames:
+        for rows in (frame[i : i + PAIRS_AT_ONCE] for frame in frames for i in range(0, len(frame), PAIRS_AT_ONCE)):
             same = []
             sets = {x: np.unique(char_shingles(x, shingle_chars)) for x in {*rows["a_line"], *rows["b_line"]}}
             for a, b in zip(rows["a_line"].map(sets), rows["b_line"].map(sets)):
@@ -136,13 +140,14 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with only the first of each group of near-duplicate lines, and ``removed_lines``.
 
     Texts keep the order of their lines.  A text that had nothing but such lines becomes
-    empty; a null text stays null.  ``removed_lines`` counts what a row has lost.
+    empty; a null text stays null.  ``removed_lines`` counts what a row has lost; a column
+    of that name is replaced, all others stay.  An empty table gives an empty one.
     """
-    removed = repeated_lines(docs, **options).withColumnRenamed("doc_id", "_id")
+    removed = repeated_lines(docs, **options).select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
     # A column of its own, so that a text is split once and not for each of its lines.
     lines = F.col("_text_lines")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed")
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
     joined = docs.join(removed, docs["doc_id"] == removed["_id"], "left").withColumn("_text_lines", F.split("text", "\n"))
     columns = [text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"]
-    return joined.select(*columns, F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
+    return joined.select(*columns, F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"))

@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from impactlens.llm.tables import save
 from impactlens.llm.words import mix
 
-PACKED = "part int, keys binary, ids binary"
+PACKED = "part int, keys binary, ids binary, sketches binary"
 #: Keys shared by up to so many items give all pairs.
 FEW = 6
 #: A table of so many ids is small enough to be sent to all executors.
 SMALL_TABLE = 1_000_000
+#: Bits in which the sketches of two items may differ.  At a similarity of 0.8 they differ in 6.4 on
+#: average, and in more than this once in 30,000 times.
+MOST_BITS = 17
 #: Items of a key that one task compares with each other.
 BLOCK_ITEMS = 512
 
@@ -42,26 +45,37 @@ def band_keys(samples: np.ndarray, rows: int) -> np.ndarray:
     return keys
 
 
-def packed_keys(keys: np.ndarray, ids: np.ndarray, parts: int) -> pd.DataFrame:
-    """Rows of ``PACKED``: the (key, id) entries dealt to ``parts`` by their key."""
-    ids = np.repeat(ids.astype(np.int64), keys.shape[1])
+def bit_sketches(samples: np.ndarray) -> np.ndarray:
+    """64 bits for each item: one of each of its first 64 MinHash samples."""
+    bits = mix(samples[:, :64].astype(np.uint64) + np.arange(1, 65, dtype=np.uint64)) >> np.uint64(63)
+    return np.packbits(bits.astype(np.uint8), axis=1).view(np.uint64).ravel()
+
+
+def packed_keys(keys: np.ndarray, ids: np.ndarray, parts: int, sketches: np.ndarray | None = None) -> pd.DataFrame:
+    """Rows of ``PACKED``: the (key, id) entries dealt to ``parts`` by their key, with the items' ``sketches``, if any."""
+    item = np.repeat(np.arange(len(ids)), keys.shape[1])
     keys = keys.ravel()
     part = (keys % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
-    keys, ids, part = keys[order], ids[order], part[order]
+    keys, item, part = keys[order], item[order], part[order]
     found, first = np.unique(part, return_index=True)
-    ends = [*first[1:], len(part)]
-    return pd.DataFrame({"part": found, "keys": [keys[a:b].tobytes() for a, b in zip(first, ends)], "ids": [ids[a:b].tobytes() for a, b in zip(first, ends)]})
+    cut = lambda values: [values[a:b].tobytes() for a, b in zip(first, [*first[1:], len(part)])]
+    return pd.DataFrame({"part": found, "keys": cut(keys), "ids": cut(ids.astype(np.int64)[item]), "sketches": cut(sketches[item]) if sketches is not None else b""})
 
 
 def pairs_of_part(rows: pd.DataFrame) -> pd.DataFrame:
-    """Candidate pairs of the items that share keys."""
+    """Candidate pairs of the items that share keys.
+
+    A pair whose sketches differ too much isn't ``likely``.  It is only kept where it tells which
+    items a large group has.
+    """
     keys, ids = np.frombuffer(b"".join(rows["keys"]), np.uint64), np.frombuffer(b"".join(rows["ids"]), np.int64)
+    sketches = np.frombuffer(b"".join(rows["sketches"]), np.uint64)
     order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
+    keys, ids, sketches = keys[order], ids[order], sketches[order] if len(sketches) else np.zeros(len(order), np.uint64)
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
-    keys, ids = keys[new], ids[new]
+    keys, ids, sketches = keys[new], ids[new], sketches[new]
     _, first, size = np.unique(keys, return_index=True, return_counts=True)
     first, size = np.repeat(first, size), np.repeat(size, size)
     at = np.arange(len(keys))
@@ -72,8 +86,10 @@ def pairs_of_part(rows: pd.DataFrame) -> pd.DataFrame:
     many = at[size > FEW]
     pivot = first[many] + ((keys[many] >> np.uint64(20)) % size[many].astype(np.uint64)).astype(np.int64)
     a.append(pivot[pivot != many]), b.append(many[pivot != many]), large.append(np.ones((pivot != many).sum(), bool))
-    a, b = np.concatenate(a), np.concatenate(b)
-    return pd.DataFrame({"key": keys[a].view(np.int64), "a": ids[a], "b": ids[b], "large": np.concatenate(large)})
+    a, b, large = np.concatenate(a), np.concatenate(b), np.concatenate(large)
+    likely = np.bitwise_count(sketches[a] ^ sketches[b]) <= MOST_BITS
+    a, b, large, likely = (x[likely | large] for x in (a, b, large, likely))
+    return pd.DataFrame({"key": keys[a].view(np.int64), "a": ids[a], "b": ids[b], "large": large, "likely": likely})
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -155,8 +171,8 @@ def linked_groups(packed: DataFrame, verify: Callable[[DataFrame], DataFrame], i
     those whose sets have a Jaccard similarity of ``percent`` or more; ``item_sets`` gets
     ids and returns ``id`` and ``items``, the whole set as an array.
     """
-    pairs = save(packed.groupBy("part").applyInPandas(pairs_of_part, "key long, a long, b long, large boolean"), "candidates")
-    distinct = save(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    pairs = save(packed.groupBy("part").applyInPandas(pairs_of_part, "key long, a long, b long, large boolean, likely boolean"), "candidates")
+    distinct = save(pairs.filter("likely").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     links = save(verify(distinct), "links")
     found = components(links)
     many = pairs.filter("large")
