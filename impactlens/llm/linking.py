@@ -22,6 +22,8 @@ from impactlens.llm.words import mix
 PACKED = "part int, keys binary, ids binary, sketches binary"
 #: Keys shared by up to so many items give all pairs.
 FEW = 6
+#: With sketches, so do keys shared by up to ``MANY``, as long as few of their pairs are likely ones.
+MANY, PAIRS_PER_ITEM = 1024, 8
 #: A table of so many ids is small enough to be sent to all executors.
 SMALL_TABLE = 1_000_000
 #: Bits in which the sketches of two items may differ.  At a similarity of 0.8 they differ in 6.4 on
@@ -63,6 +65,15 @@ def packed_keys(keys: np.ndarray, ids: np.ndarray, parts: int, sketches: np.ndar
     return pd.DataFrame({"part": found, "keys": cut(keys), "ids": cut(ids.astype(np.int64)[item]), "sketches": cut(sketches[item]) if sketches is not None else b""})
 
 
+def close_pairs(at: np.ndarray, end: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of entries of one key, from ``at`` to its ``end``, whose sketches don't differ too much."""
+    step = 1
+    while len(at := at[at + step < end[at]]):
+        near = np.bitwise_count(sketches[at] ^ sketches[at + step]) <= MOST_BITS
+        yield at[near], at[near] + step
+        step += 1
+
+
 def pairs_of_part(rows: pd.DataFrame) -> pd.DataFrame:
     """Candidate pairs of the items that share keys.
 
@@ -71,24 +82,25 @@ def pairs_of_part(rows: pd.DataFrame) -> pd.DataFrame:
     """
     keys, ids = np.frombuffer(b"".join(rows["keys"]), np.uint64), np.frombuffer(b"".join(rows["ids"]), np.int64)
     sketches = np.frombuffer(b"".join(rows["sketches"]), np.uint64)
+    sketched = len(sketches) > 0
     order = np.lexsort((ids, keys))
-    keys, ids, sketches = keys[order], ids[order], sketches[order] if len(sketches) else np.zeros(len(order), np.uint64)
+    keys, ids, sketches = keys[order], ids[order], sketches[order] if sketched else np.zeros(len(order), np.uint64)
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
     keys, ids, sketches = keys[new], ids[new], sketches[new]
-    _, first, size = np.unique(keys, return_index=True, return_counts=True)
-    first, size = np.repeat(first, size), np.repeat(size, size)
-    at = np.arange(len(keys))
-    a, b, large = [], [], []
-    for step in range(1, FEW):
-        i = at[(size <= FEW) & (at + step < first + size)]
-        a.append(i), b.append(i + step), large.append(np.zeros(len(i), bool))
-    many = at[size > FEW]
-    pivot = first[many] + ((keys[many] >> np.uint64(20)) % size[many].astype(np.uint64)).astype(np.int64)
-    a.append(pivot[pivot != many]), b.append(many[pivot != many]), large.append(np.ones((pivot != many).sum(), bool))
-    a, b, large = np.concatenate(a), np.concatenate(b), np.concatenate(large)
+    _, first, group, size = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    end, at, all_pairs = (first + size)[group], np.arange(len(keys)), size <= FEW
+    if sketched:
+        medium, close = (size > FEW) & (size <= MANY), np.zeros(len(size), np.int64)
+        for i, _ in close_pairs(at[medium[group]], end, sketches):
+            close += np.bincount(group[i], minlength=len(size))
+        all_pairs |= medium & (close <= PAIRS_PER_ITEM * size)
+    pairs = [np.stack(p) for p in close_pairs(at[all_pairs[group]], end, sketches)]
+    many = at[~all_pairs[group]]
+    pivot = first[group[many]] + ((keys[many] >> np.uint64(20)) % size[group[many]].astype(np.uint64)).astype(np.int64)
+    a, b = np.concatenate([*pairs, np.stack([pivot, many])[:, pivot != many]], axis=1)
+    large = np.arange(len(a)) >= sum(p.shape[1] for p in pairs)
     likely = np.bitwise_count(sketches[a] ^ sketches[b]) <= MOST_BITS
-    a, b, large, likely = (x[likely | large] for x in (a, b, large, likely))
     return pd.DataFrame({"key": keys[a].view(np.int64), "a": ids[a], "b": ids[b], "large": large, "likely": likely})
 
 

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from impactlens.llm import ann, html_text, language_model, linededup, mixing, neardup, packing, topk, toxicity, warc
+from impactlens.llm import ann, html_text, language_model, linededup, linking, mixing, neardup, packing, topk, toxicity, warc
 
 DOCS = "doc_id long, text string, source string, number long, component string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su") for b in ("ra", "to", "vi", "xe", "zu", "")]
@@ -256,3 +256,14 @@ def test_empty_tables_give_empty_results(spark):
         topk.top_k(empty, empty), ann.nearest(empty, empty), language_model.score_texts(docs, F.lit(False)), html_text.extract_text(pages),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_items_of_a_shared_key_meet_in_few_pairs():
+    """Unlike items end at their sketches; many alike ones are linked through one of them."""
+    keys = np.full((300, 1), 7, np.uint64)
+    apart = np.random.default_rng(1).integers(0, 2**63, 300).astype(np.uint64)
+    apart[1] = apart[0] ^ np.uint64(3)
+    found = linking.pairs_of_part(linking.packed_keys(keys, np.arange(300), 1, apart))
+    assert {(0, 1)} <= set(zip(found["a"], found["b"])) and len(found) < 30 and not found["large"].any()
+    found = linking.pairs_of_part(linking.packed_keys(keys, np.arange(300), 1, np.zeros(300, np.uint64)))
+    assert len(found) == 299 and found["large"].all() and found["likely"].all()
