@@ -10,5 +10,8 @@
 * ``language_model``  scoring of texts by a language model learnt from the corpus
 * ``warc``        web archives and their capture index
 * ``html_text``   visible text of web pages
+* ``personal_data``  email and IP addresses, payment cards and phone numbers
+* ``phrases``     collocations, per language
+* ``merkle``      digest of a dataset, with a witness for each row
 * ``jobs``        one job per operator over a folder of tables
 """

@@ -59,6 +59,9 @@ TRUSTED, DOUBTED = 8.0, 2.0
 #: How often a labeler is right about personal data and about other spans, where that is known:
 #: one in ten numbers passes by chance.
 KNOWN = {"check_digit": (0.999, 0.9)}
+#: Spans that each value of a feature counts as having, in the proportion of the classes.
+UNSEEN = 0.2
+#: Characters looked at before a span.
 CONTEXT = 24
 
 
@@ -171,14 +174,19 @@ def estimate_labels(counts: Sequence[Row], rounds: int = 25) -> list[float]:
 
 
 def train(counts: Sequence[Row], truth: Sequence[float]) -> dict[str, list[float]]:
-    """A naive Bayes classifier: the log odds of each kind, and of each feature's values, 25 for a kind."""
-    seen = {f: [[1.0, 1.0] for _ in range(25 * len(KINDS))] for f in FEATURES}
+    """A naive Bayes classifier: the log odds of each kind, and of each feature's values, 25 for a kind.
+
+    A value that no span has had says nothing.
+    """
     classes = [[2.0, 2.0] for _ in KINDS]
     for r, p in zip(counts, truth):
-        for i, weight in enumerate((r["n"] * p, r["n"] * (1 - p))):
-            classes[r["kind"]][i] += weight
-            for feature, values in seen.items():
-                values[25 * r["kind"] + r[feature]][i] += weight
+        classes[r["kind"]][0] += r["n"] * p
+        classes[r["kind"]][1] += r["n"] * (1 - p)
+    seen = {f: [[UNSEEN * yes / (yes + no), UNSEEN * no / (yes + no)] for yes, no in classes for _ in range(25)] for f in FEATURES}
+    for r, p in zip(counts, truth):
+        for feature, values in seen.items():
+            values[25 * r["kind"] + r[feature]][0] += r["n"] * p
+            values[25 * r["kind"] + r[feature]][1] += r["n"] * (1 - p)
     odds = lambda pair: math.log(pair[0] / pair[1])
     model = {f: [odds(pair) - odds(classes[i // 25]) for i, pair in enumerate(values)] for f, values in seen.items()}
     return model | {"kind": [odds(pair) for pair in classes]}
