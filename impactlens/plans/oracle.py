@@ -56,6 +56,7 @@ CALENDAR_JOBS = [
     "incident_customer_list",
     "incident_onset",
     "alert_limits",
+    "new_key_impact",
 ]
 WORK_STATE_JOBS = ["work_state_ingest", "work_state_flags", "work_state_flags_pod"]
 PLAIN_JOBS = ["customer_directory_load", "dc_origin_lookup", "datacenter_label_check"]
