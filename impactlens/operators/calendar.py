@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.config import DEFAULT, ImpactConfig
+from impactlens.functions.columns import five_minute_bucket
 from impactlens.session import checkpoint
 
 RUN_KEYS = ("feed",)
@@ -49,6 +50,29 @@ def inside_or_fail(inside: Column, day: Column) -> Column:
     return F.when(~inside, F.raise_error(message)).otherwise(F.lit(True))
 
 
+def clip_rows(rows: DataFrame, cfg: ImpactConfig = DEFAULT, run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+    """Log rows without those later in the day than the run's last bucket, on its last day and on the same weekday of other weeks.
+
+    Day totals then cover equal hours.  The time of the last row is one value per run, broadcast.
+    """
+    last = rows.groupBy(*run_keys).agg(F.max("ts").alias("last_bucket"))
+    last = last.withColumn("last_bucket", five_minute_bucket("last_bucket", cfg.bucket))
+    x = rows.withColumn("_bucket", five_minute_bucket("ts", cfg.bucket)).join(F.broadcast(last), list(run_keys))
+
+    def minute_of_day(bucket: str) -> Column:
+        return F.hour(bucket) * 60 + F.minute(bucket)
+
+    same_weekday = F.datediff(F.to_date("last_bucket"), F.to_date("ts")) % cfg.season_days == 0
+    later = minute_of_day("_bucket") > minute_of_day("last_bucket")
+    return x.filter(~(same_weekday & later)).drop("_bucket", "last_bucket")
+
+
+def refuse_clipping(cfg: ImpactConfig) -> None:
+    """End a job that lists or forecasts whole days when equal hours are asked for."""
+    if cfg.clip_last_day:
+        raise ValueError("clip_last_day has no meaning for a job that reports whole days")
+
+
 def label_days(
     daily: DataFrame, cfg: ImpactConfig = DEFAULT, run_keys: Sequence[str] = RUN_KEYS, day: str = "day", keep_outside: bool = False
 ) -> DataFrame:
@@ -59,7 +83,8 @@ def label_days(
     (one scan, partial aggregation) and label the small result, which is checkpointed
     because it is used twice; the incident day is the latest day of the aggregate itself.
     Rows outside the calendar are dropped, or kept with a null period when
-    ``keep_outside``.  With ``cfg.strict`` such a row fails the job.
+    ``keep_outside``.  With ``cfg.strict`` such a row fails the job.  ``cfg.clip_last_day`` needs the
+    time of day, so it must be applied to the log rows before (``clip_rows``).
     """
     daily = checkpoint(daily, keep_partitioning=False)
     days = daily.groupBy(*run_keys).agg(F.max(day).alias("incident_day"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from impactlens.config import DEFAULT, ImpactConfig
 from impactlens.functions.columns import is_error
-from impactlens.operators.calendar import label_days
+from impactlens.operators.calendar import label_days, refuse_clipping
 from impactlens.plans.inputs import clean_feeds
 from impactlens.sources.request_logs import TableFolder
 
@@ -40,6 +40,7 @@ def alert_limits_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAU
 
     The log is summed to hours first: at most 384 for each instance.
     """
+    refuse_clipping(cfg)
     weeks = replace(cfg, history_weeks=cfg.history_weeks - 1)
     hourly = clean_feeds(spark, tables).groupBy("feed", "instance", F.window("ts", "1 hour").start.alias("hour")).agg(
         F.sum("requests").alias("requests"), F.sum("total_time").alias("time"), F.sum(F.when(is_error("status"), F.col("requests")).otherwise(0)).alias("errors")

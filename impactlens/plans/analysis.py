@@ -13,7 +13,7 @@ from impactlens.operators.bands import count_band, delta_pct
 from impactlens.operators.calendar import label_days
 from impactlens.operators.profiles import daily_tables, key_profile, key_tables, with_full
 from impactlens.operators.scores import entity_scores, impact_summary, merge_feed_scores, work_state_flags
-from impactlens.plans.inputs import clean_feeds, directory, work_state
+from impactlens.plans.inputs import clean_feeds, compared_feeds, directory, work_state
 from impactlens.operators.detail import detail
 from impactlens.plans.report import SUMMARY_FEEDS, details_job, impact_summary_job, judged_keys_from_tables
 from impactlens.session import checkpoint
@@ -31,7 +31,7 @@ def incident_timeline_job(spark: SparkSession, tables: str, cfg: ImpactConfig =
     incident days, so slots without traffic appear with zeros.  A history bucket lands on
     its slot by moving forward by its period, e.g. 14 days for week 14.
     """
-    rows = clean_feeds(spark, tables)
+    rows = compared_feeds(spark, tables, cfg)
     slots = rows.groupBy("feed", five_minute_bucket("ts", cfg.bucket).alias("bucket")).agg(
         F.sum("requests").alias("requests"),
         F.sum(F.when(is_error("status"), F.col("requests")).otherwise(F.lit(0))).alias("error_requests"),
@@ -62,7 +62,7 @@ def incident_timeline_job(spark: SparkSession, tables: str, cfg: ImpactConfig =
 def instance_volume_change_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """Per feed and instance: target requests against the mean history week (one scan,
     summed per instance and day before the calendar is applied)."""
-    daily = clean_feeds(spark, tables).groupBy("feed", "instance", F.to_date("ts").alias("day")).agg(
+    daily = compared_feeds(spark, tables, cfg).groupBy("feed", "instance", F.to_date("ts").alias("day")).agg(
         F.sum("requests").alias("requests")
     )
     lab = label_days(daily, cfg)
@@ -290,7 +290,7 @@ def approx_activity_counts_job(spark: SparkSession, tables: str, lg_k: int = 14,
     are unioned per key.  ``lg_k = 14`` gives a relative standard error near 0.8 %.
     """
     pair = F.xxhash64(F.col("status"), five_minute_bucket("ts", cfg.bucket))
-    daily = clean_feeds(spark, tables).groupBy("feed", *KEY, F.to_date("ts").alias("day")).agg(
+    daily = compared_feeds(spark, tables, cfg).groupBy("feed", *KEY, F.to_date("ts").alias("day")).agg(
         F.hll_sketch_agg(pair, lg_k).alias("sketch")
     )
     hist = label_days(daily, cfg).filter(F.col("period") > 0)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from impactlens.config import DEFAULT, ImpactConfig
 from impactlens.functions.columns import is_error
 from impactlens.operators.buckets import log_buckets
-from impactlens.operators.calendar import label_days, period_label
-from impactlens.plans.inputs import clean_feeds, raw_feeds
+from impactlens.operators.calendar import label_days, period_label, refuse_clipping
+from impactlens.plans.inputs import clean_feeds, compared_feeds, raw_feeds
 from impactlens.session import output_path
 from impactlens.sources.published import publish, read_version
 from impactlens.sources.request_logs import clean_requests, quarantine_requests
@@ -41,8 +41,8 @@ def log_bucket_job(spark: SparkSession, tables: str) -> DataFrame:
     return log_buckets(clean_feeds(spark, tables))
 
 
-def _daily(spark: SparkSession, tables: str, *keys) -> DataFrame:
-    rows = clean_feeds(spark, tables)
+def _daily(spark: SparkSession, tables: str, cfg: ImpactConfig, *keys) -> DataFrame:
+    rows = compared_feeds(spark, tables, cfg)
     return rows.groupBy("feed", F.to_date("ts").alias("day"), *keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("requests").alias("requests"),
@@ -57,7 +57,8 @@ def incident_day_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAU
     One scan: the rows are counted per feed and day, and the calendar is applied to that
     small table.
     """
-    days = label_days(_daily(spark, tables), cfg, keep_outside=True)
+    refuse_clipping(cfg)
+    days = label_days(_daily(spark, tables, cfg), cfg, keep_outside=True)
     return days.groupBy("feed").agg(
         F.first("incident_day").alias("incident_day"),
         F.sum("rows").alias("kept_rows"),
@@ -69,7 +70,8 @@ def period_label_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAU
     """Per feed and day: its offset from the incident day, period label and role (null
     outside the calendar), rows and requests.  In strict mode a day outside the calendar
     fails the job."""
-    days = label_days(_daily(spark, tables), cfg, keep_outside=True)
+    refuse_clipping(cfg)
+    days = label_days(_daily(spark, tables, cfg), cfg, keep_outside=True)
     period = days["period"]
     label = period_label(period)
     return days.select(
@@ -86,7 +88,7 @@ def period_label_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAU
 def status_mix_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAULT) -> DataFrame:
     """Calendar traffic per feed, role and status class (one scan, labelled per day)."""
     cls = F.when(is_error("status"), F.lit("error")).otherwise(F.lit("normal"))
-    lab = label_days(_daily(spark, tables, cls.alias("class")), cfg)
+    lab = label_days(_daily(spark, tables, cfg, cls.alias("class")), cfg)
     return lab.groupBy(
         "feed", F.when(F.col("period") == 0, F.lit("target")).otherwise(F.lit("history")).alias("role"), "class"
     ).agg(

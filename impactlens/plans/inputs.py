@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impactlens.config import DEFAULT, ImpactConfig
+from impactlens.operators.calendar import clip_rows
 from impactlens.operators.calendar import incident_days as find_incident_days
 from impactlens.sources.directory import read_customer_directory
 from impactlens.sources.request_logs import TableFolder, clean_requests
@@ -61,6 +62,12 @@ def clean_feeds(
     return clean_requests(out)
 
 
+def compared_feeds(spark: SparkSession, tables: str | TableFolder, cfg: ImpactConfig = DEFAULT) -> DataFrame:
+    """The clean rows of both feeds for jobs that sum them by day: of equal hours only, if ``cfg`` asks for it."""
+    rows = clean_feeds(spark, tables)
+    return clip_rows(rows, cfg) if cfg.clip_last_day else rows
+
+
 def raw_feeds(spark: SparkSession, tables: str | TableFolder, feeds: Sequence[str] = BOTH_FEEDS) -> DataFrame:
     """The validated but uncleaned rows of the given feeds, tagged with ``feed``."""
     return table_folder(tables).feeds(spark, tuple(feeds))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from impactlens.config import DEFAULT, Grain, ImpactConfig
 from impactlens.functions.columns import five_minute_bucket, is_error, safe_div
 from impactlens.operators.calendar import label_days
-from impactlens.plans.inputs import clean_feeds
+from impactlens.plans.inputs import compared_feeds
 from impactlens.session import checkpoint
 
 #: What a slot gains for each metric: how far it lies beyond twice, or below half, of what is usual.
@@ -32,7 +32,7 @@ def slots_of_spans(spark: SparkSession, tables: str, cfg: ImpactConfig) -> DataF
     A span is the two target days or the same two days of an earlier week.  ``slot`` counts
     buckets from its start.  Only instances seen in as many weeks as any other are here.
     """
-    slots = clean_feeds(spark, tables).groupBy("feed", "instance", five_minute_bucket("ts", cfg.bucket).alias("bucket")).agg(
+    slots = compared_feeds(spark, tables, cfg).groupBy("feed", "instance", five_minute_bucket("ts", cfg.bucket).alias("bucket")).agg(
         F.sum("requests").alias("requests"), F.sum("total_time").alias("time"), F.sum(F.when(is_error("status"), F.col("requests")).otherwise(0)).alias("errors")
     )
     slots = label_days(slots.withColumn("day", F.to_date("bucket")), cfg)
@@ -129,7 +129,7 @@ def error_cover_job(spark: SparkSession, tables: str, cfg: ImpactConfig = DEFAUL
     """
     parts = Grain.POD.key
     errors = F.sum(F.when(is_error("status"), F.col("requests")).otherwise(0))
-    days = label_days(clean_feeds(spark, tables).groupBy("feed", *parts, F.to_date("ts").alias("day")).agg(errors.alias("errors")), cfg)
+    days = label_days(compared_feeds(spark, tables, cfg).groupBy("feed", *parts, F.to_date("ts").alias("day")).agg(errors.alias("errors")), cfg)
     during = lambda when: F.coalesce(F.sum(F.when(when, F.col("errors"))), F.lit(0))
     weeks = {r["feed"]: r["n"] for r in days.groupBy("feed").agg(F.count_distinct(F.when(F.col("period") > 0, F.col("period"))).alias("n")).collect()}
     keys = days.groupBy("feed", *parts).agg(during(F.col("period") == 0).alias("target"), during(F.col("period") > 0).alias("history"))
