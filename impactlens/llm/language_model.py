@@ -23,10 +23,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from impactlens.llm.tables import save
+from impactlens.llm.tables import save, save_by
 from impactlens.llm.words import word_hashes
 
 FREQUENT = 1 / 2000
@@ -52,11 +53,17 @@ def learn_from(docs: DataFrame, held_out: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(held_out, F.lit(False)))
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, pa.Array]]:
+    """Ids, held-out marks and texts of up to ``DOCS_PER_ROW`` rows, with a number that no other slice has.
+
+    Reading the same rows again gives the same slices and numbers.
+    """
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for i in range(0, len(batch), DOCS_PER_ROW):
             part = batch.slice(i, DOCS_PER_ROW)
-            yield part.column(0).to_numpy(), part.column(2).to_numpy(zero_copy_only=False).astype(bool), part.column(1)
+            number += 1
+            yield number, part.column(0).to_numpy(), part.column(2).to_numpy(zero_copy_only=False).astype(bool), part.column(1)
 
 
 def word_survey(rows: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def word_survey(rows: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, held, texts in slices(batches):
+        for _, _, held, texts in slices(batches):
             words, _, doc = tokens(texts)
             words = words[~held[doc]]
             found, n = np.unique(words, return_counts=True)
@@ -154,22 +161,22 @@ def deal_tokens(rows: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
     """
     many = np.uint64(parts)
 
-    def packed(part: np.ndarray, words: np.ndarray, contexts: np.ndarray, texts: np.ndarray, first_id: int, docs: int) -> pa.RecordBatch:
+    def packed(part: np.ndarray, words: np.ndarray, contexts: np.ndarray, texts: np.ndarray, number: int, first_id: int, docs: int) -> pa.RecordBatch:
         order = np.argsort(words)
         order = order[np.argsort(part[order], kind="stable")]
         part, words, contexts, texts = part[order], words[order], contexts[order], texts[order]
         found, first = np.unique(part, return_index=True)
         out = []
-        for number, a, b in zip(found, first, [*first[1:], len(part)]):
+        for to, a, b in zip(found, first, [*first[1:], len(part)]):
             distinct, n = np.unique(words[a:b], return_counts=True)
-            out.append((number, first_id, docs, distinct.tobytes(), n.astype(np.uint32).tobytes(), contexts[a:b].tobytes(), texts[a:b].tobytes()))
-        types = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 7, types)], names=["part", "first_id", "docs", "words", "counts", "contexts", "texts"])
+            out.append((to, number, first_id, docs, distinct.tobytes(), n.astype(np.uint32).tobytes(), contexts[a:b].tobytes(), texts[a:b].tobytes()))
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 8, types)], names=["part", "slice", "first_id", "docs", "words", "counts", "contexts", "texts"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = np.zeros((len(frequent), len(frequent)), bool)
         learnt = np.zeros(met.shape, np.int64)
-        for ids, held, texts in slices(batches):
+        for number, ids, held, texts in slices(batches):
             words, before, doc = tokens(texts)
             own, context = number_of(words, frequent), number_of(before, frequent)
             both = (own >= 0) & (context >= 0)
@@ -178,11 +185,11 @@ def deal_tokens(rows: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
             np.add.at(learnt, (context[known], own[known]), 1)
             part = np.where(own >= 0, before % many + many, words % many).astype(np.int32)
             doc = doc.astype(np.uint16) | np.where(held[doc], UNSEEN, np.uint16(0))
-            yield packed(part[~both], words[~both], before[~both], doc[~both], int(ids[0]), len(ids))
+            yield packed(part[~both], words[~both], before[~both], doc[~both], number, int(ids[0]), len(ids))
         context, own = np.nonzero(met)
-        yield packed((frequent[context] % many + many).astype(np.int32), frequent[own], frequent[context], learnt[context, own], 0, 0)
+        yield packed((frequent[context] % many + many).astype(np.int32), frequent[own], frequent[context], learnt[context, own], 0, 0, 0)
 
-    return rows.mapInArrow(deal, "part int, first_id long, docs int, words binary, counts binary, contexts binary, texts binary")
+    return rows.mapInArrow(deal, "part int, slice long, first_id long, docs int, words binary, counts binary, contexts binary, texts binary")
 
 
 def number_of(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -201,7 +208,7 @@ def gather_parts(dealt: DataFrame, frequent: np.ndarray, parts: int, sum_parts:
 
     ``contexts`` are in the order of where their customers are summed up.  ``known`` counts the words
     learnt from, ``seen`` the pairs, ``ones`` and ``twos`` those
-    with such a count, ``once`` and ``twice`` the words; ``batches`` has first id, documents and tokens of each.
+    with such a count, ``once`` and ``twice`` the words; ``batches`` has number, first id, documents and tokens of each.
     """
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
@@ -224,7 +231,7 @@ def gather_parts(dealt: DataFrame, frequent: np.ndarray, parts: int, sum_parts:
         word, context = pairs // len(contexts), pairs % len(contexts)
         count = np.bincount(word, n, len(words))
         sizes = [int(x.sum()) for x in (count > 0, n > 0, n == 1, n == 2, count == 1, count == 2)]
-        batches = np.array([with_texts["first_id"], with_texts["docs"], with_texts["texts"].map(len) // 2], np.int64)
+        batches = np.array([with_texts["slice"], with_texts["first_id"], with_texts["docs"], with_texts["texts"].map(len) // 2], np.int64)
         row = [part, len(words), *sizes, contexts[order], context.astype(np.uint32), word.astype(np.uint32), n, pair[: len(texts)].astype(np.uint32), texts & ~UNSEEN, batches]
         return pd.DataFrame([[x.tobytes() if isinstance(x, np.ndarray) else x for x in row]], columns=[c.split()[0] for c in PART.split(", ")])
 
@@ -309,7 +316,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     count raised by one, without contexts) and ``score`` (log10 probability by the model).
 
     A null text has no words, only its end.  With nothing to learn from, every token is
-    unknown.  Ids must be unique: texts are told apart by the first id of their batch.
+    unknown.  Repeated rows count and are scored each.  ``docs`` is read three times and must give
+    the same rows in the same order; a written table does.
     """
     spark = docs.sparkSession
     rows = learn_from(docs, held_out)
@@ -320,7 +328,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), all_tokens // 500_000)
     sum_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), all_tokens // 16_000_000)
-    table = save(gather_parts(deal_tokens(rows, frequent, parts), frequent, parts, sum_parts), "word_parts")
+    table = save_by(gather_parts(deal_tokens(rows, frequent, parts), frequent, parts, sum_parts), "word_parts", "part")
     of_rare = [F.sum(F.when(F.col("part") < parts, F.col(c))) for c in ("known", "once", "twice")]
     seen, ones, twos, words, once, twice = (x or 0 for x in table.agg(F.sum("seen"), F.sum("ones"), F.sum("twos"), *of_rare).first())
     model = Model(parts, discount(ones, twos), 0.5, seen, words + len(frequent), [])
@@ -383,15 +391,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         count = count_of if part.roots else np.bincount(part.word, part.n, part.words)
         score, count = part.scores()[pair], count[part.word][pair]
         out, at = [], 0
-        for first_id, docs, size in np.frombuffer(part.row["batches"], np.int64).reshape(3, -1).T.tolist():
+        for number, first_id, docs, size in np.frombuffer(part.row["batches"], np.int64).reshape(4, -1).T.tolist():
             here = slice(at, at + size)
             sums = [np.bincount(doc[here], x, docs) for x in (score[here], np.log10(count[here] + 1), count[here] > 0)]
-            out.append((first_id, docs, np.stack(sums).tobytes()))
+            out.append((number, first_id, docs, np.stack(sums).tobytes()))
             at += size
-        return pd.DataFrame(out, columns=["first_id", "docs", "sums"])
+        return pd.DataFrame(out, columns=["slice", "first_id", "docs", "sums"])
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, held, texts in slices(batches):
+        for number, ids, held, texts in slices(batches):
             words, before, doc = tokens(texts)
             sizes = np.bincount(doc, minlength=len(ids))
             own, context = number_of(words, frequent), number_of(before, frequent)
@@ -399,8 +407,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             own, context, doc = own[both], context[both], doc[both]
             sums = [np.bincount(doc, x, len(ids)) for x in (matrix[context, own], np.log10(count_of[own] + 1), np.ones(len(own)))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(ids[0])]), pa.array([len(ids)], pa.int32()), pa.array([np.stack(sums).tobytes()]), pa.array([ids.tobytes()]), pa.array([held.tobytes()]), pa.array([sizes.tobytes()])],
-                names=["first_id", "docs", "sums", "ids", "held", "sizes"],
+                [pa.array([number]), pa.array([int(ids[0])]), pa.array([len(ids)], pa.int32()), pa.array([np.stack(sums).tobytes()]), pa.array([ids.tobytes()]), pa.array([held.tobytes()]), pa.array([sizes.tobytes()])],
+                names=["slice", "first_id", "docs", "sums", "ids", "held", "sizes"],
             )
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
@@ -409,9 +417,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         values = {"doc_id": np.frombuffer(info["ids"], np.int64), "held_out": np.frombuffer(info["held"], bool), "n_tokens": np.frombuffer(info["sizes"], np.int64)}
         return pd.DataFrame(values | {"n_known": np.rint(known).astype(np.int64), "base": base, "score": score})
 
-    rare = with_answers(table, answers, score_part, "first_id long, docs int, sums binary")
-    often = rows.mapInArrow(score_frequent, "first_id long, docs int, sums binary, ids binary, held binary, sizes binary")
-    added = often.unionByName(rare, allowMissingColumns=True).groupBy("first_id", "docs").applyInPandas(
+    rare = with_answers(table, answers, score_part, "slice long, first_id long, docs int, sums binary")
+    often = rows.mapInArrow(score_frequent, "slice long, first_id long, docs int, sums binary, ids binary, held binary, sizes binary")
+    added = often.unionByName(rare, allowMissingColumns=True).groupBy("slice", "first_id", "docs").applyInPandas(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
     )
     base = F.col("base") - F.col("n_tokens") * float(np.log10(all_tokens + model.words + 1))

@@ -25,6 +25,21 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def save_by(df: DataFrame, name: str, key: str) -> DataFrame:
+    """As ``save``, with the rows dealt by ``key``, so later jobs that group by it don't shuffle them.
+
+    The catalog needs to know the table only while it is written; its files stay.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{new_id().replace('-', '_')}"
+    path = output_path(spark, "llm", name, table)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    saved = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return saved
+
+
 def number_within(df: DataFrame, group: str, by: Sequence[str], rows_per_task: int = 20_000) -> DataFrame:
     """Add ``number``: each row's running number from 0 within its ``group`` (never null).
 
