@@ -40,6 +40,15 @@ UNSEEN = np.uint16(1 << 15)
 DOCS_PER_ROW = 1 << 14
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """The first byte of every number, then the second ones and so on: small and sorted numbers compress well so."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of all texts with their ends, the word before each, and each one's text."""
     words, first = word_hashes(texts)
@@ -233,7 +242,7 @@ def gather_parts(dealt: DataFrame, frequent: np.ndarray, parts: int, sum_parts:
         sizes = [int(x.sum()) for x in (count > 0, n > 0, n == 1, n == 2, count == 1, count == 2)]
         batches = np.array([with_texts["slice"], with_texts["first_id"], with_texts["docs"], with_texts["texts"].map(len) // 2], np.int64)
         row = [part, len(words), *sizes, contexts[order], context.astype(np.uint32), word.astype(np.uint32), n, pair[: len(texts)].astype(np.uint32), texts & ~UNSEEN, batches]
-        return pd.DataFrame([[x.tobytes() if isinstance(x, np.ndarray) else x for x in row]], columns=[c.split()[0] for c in PART.split(", ")])
+        return pd.DataFrame([[pack(x) if isinstance(x, np.ndarray) else x for x in row]], columns=[c.split()[0] for c in PART.split(", ")])
 
     return dealt.groupBy("part").applyInPandas(gather, PART)
 
@@ -246,7 +255,7 @@ def messages(part: int, contexts: np.ndarray, sums: np.ndarray, sum_parts: int)
     to = (contexts % np.uint64(sum_parts)).astype(np.int32)
     found, first = np.unique(to, return_index=True)
     ends = [*first[1:], len(to)]
-    return pd.DataFrame({"to": found, "part": part, "contexts": [contexts[a:b].tobytes() for a, b in zip(first, ends)], "sums": [sums[:, a:b].astype(np.int64).tobytes() for a, b in zip(first, ends)]})
+    return pd.DataFrame({"to": found, "part": part, "contexts": [contexts[a:b].tobytes() for a, b in zip(first, ends)], "sums": [pack(sums[:, a:b].astype(np.int64)) for a, b in zip(first, ends)]})
 
 
 def sums_over_parts(sent: DataFrame, values: int) -> DataFrame:
@@ -254,10 +263,10 @@ def sums_over_parts(sent: DataFrame, values: int) -> DataFrame:
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         found, at = np.unique(np.frombuffer(b"".join(rows["contexts"]), np.uint64), return_inverse=True)
-        given = np.concatenate([np.frombuffer(x, np.int64).reshape(values, -1) for x in rows["sums"]], axis=1)
+        given = np.concatenate([unpack(x, np.int64).reshape(values, -1) for x in rows["sums"]], axis=1)
         total = np.stack([np.bincount(at, x, len(found)) for x in given]).astype(np.int64)[:, at]
         ends = np.cumsum(rows["contexts"].map(len) // 8).to_list()
-        return pd.DataFrame({"part": rows["part"], "to": rows["to"], "kind": values, "sums": [total[:, a:b].tobytes() for a, b in zip([0, *ends], ends)]})
+        return pd.DataFrame({"part": rows["part"], "to": rows["to"], "kind": values, "sums": [pack(total[:, a:b]) for a, b in zip([0, *ends], ends)]})
 
     return sent.groupBy("to").applyInPandas(add, "part int, to int, kind int, sums binary")
 
@@ -268,13 +277,13 @@ class Part:
     def __init__(self, rows: pd.DataFrame, answers: pd.DataFrame, model: Model):
         row = rows.iloc[0]
         self.row, self.number, self.words = row, int(row["part"]), int(row["words"])
-        self.contexts = np.frombuffer(row["contexts"], np.uint64)
-        self.context = np.frombuffer(row["context"], np.uint32).astype(np.int64) + 1
-        self.word = np.frombuffer(row["word"], np.uint32).astype(np.int64)
-        self.n = np.frombuffer(row["n"], np.int64)
+        self.contexts = unpack(row["contexts"], np.uint64)
+        self.context = unpack(row["context"], np.uint32).astype(np.int64) + 1
+        self.word = unpack(row["word"], np.uint32).astype(np.int64)
+        self.n = unpack(row["n"], np.int64)
         self.roots = model.roots if self.number >= model.parts else None
         answers = answers.sort_values("to")
-        sums = lambda kind: np.concatenate([np.frombuffer(x, np.int64).reshape(kind, -1) for x in answers.loc[answers["kind"] == kind, "sums"]], axis=1)
+        sums = lambda kind: np.concatenate([unpack(x, np.int64).reshape(kind, -1) for x in answers.loc[answers["kind"] == kind, "sums"]], axis=1)
         customers, tables = np.insert(sums(2), 0, [0, model.seen], axis=1)
         self.shared = Restaurants(customers, model.off, model.root_off, np.tile(tables, (SWEEPS, 1)), model.words)
         if model.served is not None:
@@ -338,7 +347,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def guess(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in frames:
             for row in some.itertuples():
-                contexts, context, n = np.frombuffer(row.contexts, np.uint64), np.frombuffer(row.context, np.uint32), np.frombuffer(row.n, np.int64)
+                contexts, context, n = unpack(row.contexts, np.uint64), unpack(row.context, np.uint32), unpack(row.n, np.int64)
                 yield messages(row.part, contexts, np.stack([np.bincount(context, x, len(contexts)) for x in (n, n > 0)]), sum_parts)
 
     guessed = save(sums_over_parts(pairs_of.mapInPandas(guess, MESSAGE), 2), "context_sums")
@@ -374,7 +383,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     sent = save(with_answers(pairs_of, guessed, seated, MESSAGE), "context_tables")
     served = sum((np.frombuffer(r["sums"], np.int64) for r in sent.filter("to = -1").select("sums").collect()), np.zeros(SWEEPS, np.int64))
     model = replace(model, served=served)
-    answers = save(guessed.union(sums_over_parts(sent.filter("to >= 0"), SWEEPS)), "context_answers")
+    answers = guessed.union(save(sums_over_parts(sent.filter("to >= 0"), SWEEPS), "context_answers"))
 
     def frequent_pairs(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         part = Part(rows, answers, model)
@@ -387,11 +396,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score_part(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         part = Part(rows, answers, model)
-        pair, doc = np.frombuffer(part.row["pair"], np.uint32), np.frombuffer(part.row["texts"], np.uint16)
+        pair, doc = unpack(part.row["pair"], np.uint32), unpack(part.row["texts"], np.uint16)
         count = count_of if part.roots else np.bincount(part.word, part.n, part.words)
         score, count = part.scores()[pair], count[part.word][pair]
         out, at = [], 0
-        for number, first_id, docs, size in np.frombuffer(part.row["batches"], np.int64).reshape(4, -1).T.tolist():
+        for number, first_id, docs, size in unpack(part.row["batches"], np.int64).reshape(4, -1).T.tolist():
             here = slice(at, at + size)
             sums = [np.bincount(doc[here], x, docs) for x in (score[here], np.log10(count[here] + 1), count[here] > 0)]
             out.append((number, first_id, docs, np.stack(sums).tobytes()))

@@ -34,7 +34,7 @@ def save_by(df: DataFrame, name: str, key: str) -> DataFrame:
     table = f"{name}_{new_id().replace('-', '_')}"
     path = output_path(spark, "llm", name, table)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    df.write.format("parquet").option("compression", "zstd").bucketBy(buckets, key).option("path", path).saveAsTable(table)
     saved = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return saved
