@@ -190,6 +190,21 @@ def test_words_after_rare_words_are_scored_by_their_context(spark):
     assert found[40]["score"] > found[41]["score"] + 200
 
 
+def test_repeated_rows_in_two_files_are_all_counted_and_scored(spark, tmp_path):
+    texts = [None, "", "One one\ttwo", *[prose(i, 20 + i) for i in range(20)]]
+    for _ in range(2):
+        documents(spark, texts).coalesce(1).write.mode("append").parquet(str(tmp_path / "docs"))
+    found = language_model.score_texts(spark.read.parquet(str(tmp_path / "docs")), F.col("doc_id") % 5 == 4).collect()
+    words = [[*(t or "").lower().split(), ""] for t in texts]
+    counts = Counter(w for i, some in enumerate(words) if i % 5 != 4 for w in some * 2)
+    total = sum(counts.values())
+    assert sorted(r["doc_id"] for r in found) == sorted([*range(len(texts))] * 2)
+    for r in found:
+        some = words[r["doc_id"]]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(some), sum(w in counts for w in some), total)
+        assert r["base_score"] == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in some))
+
+
 def test_discounts_come_from_all_counts(spark, monkeypatch):
     given, discount = [], language_model.discount
     monkeypatch.setattr(language_model, "discount", lambda *counts: given.append(counts) or discount(*counts))
