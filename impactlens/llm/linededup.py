@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from impactlens.llm.linking import PACKED, band_keys, bit_sketches, linked_groups, packed_keys, small_or_not
 from impactlens.llm.tables import save
-from impactlens.llm.words import BASE, HALF, INVERSE, mix, permutations, powers
+from impactlens.llm.words import BASE, permutations, powers
 
 #: Of the pairs with a similarity of exactly 0.8, one in 14,000 shares no band.
 BANDS, ROWS = 18, 4
@@ -27,44 +27,59 @@ PAIRS_AT_ONCE = 1000
 BLANK = " \t\r\x0b\x0c"
 
 
-def char_shingles(line: str, size: int) -> np.ndarray:
-    """Hashes of all runs of ``size`` characters in lower case; a shorter line is one run."""
+def shingle_set(line: str, size: int) -> np.ndarray:
+    """Sorted hashes of the distinct runs of ``size`` characters in lower case; a shorter line is one run."""
     chars = np.frombuffer(line.lower().encode("utf-32-le", "replace"), np.uint32).astype(np.uint64) + np.uint64(1)
     size = min(size, len(chars))
-    sums = np.zeros(len(chars) + 1, np.uint64)
-    np.cumsum(chars * powers(BASE, len(chars))[: len(chars)], out=sums[1:])
-    return mix((sums[size:] - sums[:-size]) * powers(INVERSE, len(chars))[: len(chars) - size + 1])
+    hashes = sum(chars[k : len(chars) - size + 1 + k] * weight for k, weight in enumerate(powers(BASE, size)[1 : size + 1]))
+    hashes.sort()
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
 
-def line_samples(lines: list[str], size: int, permuted: np.ndarray, at_once: int = 1 << 17) -> np.ndarray:
-    """MinHash samples of the character shingles of every line, many lines at a time."""
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets have a Jaccard similarity of ``percent`` or more."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = np.concatenate([a, b])
+    both.sort()
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * common >= percent * (len(both) - common)
+
+
+def line_samples(lines: list[str], size: int, permuted: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
+    """MinHash samples of the character shingles of every line, many lines at a time.
+
+    Shingles count by 32-bit hashes.  A line shorter than one is filled up with line feeds.
+    """
+    lines = [x.lower().ljust(size, "\n") for x in lines]
+    lengths = np.array([len(x) for x in lines], np.int64)
+    weights = np.random.default_rng(11).integers(1 << 31, size=size, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     out, i = np.empty((len(lines), len(permuted)), np.uint32), 0
+    ends = np.cumsum(lengths)
     while i < len(lines):
-        j, total = i, 0
-        while j < len(lines) and (j == i or total + len(lines[j]) < at_once):
-            total += len(lines[j]) + 1
-            j += 1
-        chars = np.frombuffer(("\n".join(lines[i:j]).lower() + "\n").encode("utf-32-le", "replace"), np.uint32).astype(np.uint64) + np.uint64(1)
-        n = len(chars)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(chars * powers(BASE, n)[:n], out=sums[1:])
-        back = powers(INVERSE, n)
-        runs = (mix((sums[size:] - sums[:-size]) * back[: max(0, n - size + 1)]) >> HALF).astype(np.uint32)[:, None]
-        start = 0
-        for row, end in enumerate(np.flatnonzero(chars == 11).tolist(), i):
-            if end - start < size:
-                items = (mix((sums[end : end + 1] - sums[start]) * back[start]) >> HALF).astype(np.uint32)[:, None]
-            else:
-                items = runs[start : end - size + 1]
-            found = (items[:1024] * permuted).min(axis=0)
-            for k in range(1024, len(items), 1024):
-                found = np.minimum(found, (items[k : k + 1024] * permuted).min(axis=0))
-            out[row] = found
-            start = end + 1
+        before = ends[i] - lengths[i]
+        j = max(i + 1, int(np.searchsorted(ends, before + at_once)))
+        chars = np.frombuffer("".join(lines[i:j]).encode("utf-32-le", "replace"), np.uint32)
+        items = sum(chars[k : len(chars) - size + 1 + k] * weight for k, weight in enumerate(weights))
+        inside = np.ones(len(chars), bool)
+        for k in range(1, size):
+            inside[ends[i:j] - before - k] = False
+        items = mix_short(items[inside[: len(items)]])
+        shingles = lengths[i:j] - size + 1
+        first, permuted_items = np.cumsum(shingles) - shingles, np.empty_like(items)
+        for k, multiplier in enumerate(permuted):
+            out[i:j, k] = np.minimum.reduceat(np.multiply(items, multiplier, out=permuted_items), first)
         i = j
     return out
 
 
+def mix_short(h: np.ndarray) -> np.ndarray:
+    """Spread every input bit over the whole 32-bit word (a bijection)."""
+    h = (h ^ (h >> np.uint32(16))) * np.uint32(0x85EBCA6B)
+    h = (h ^ (h >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+    return h ^ (h >> np.uint32(16))
+
+
 def line_id(line: str) -> int:
     """The id that Spark's xxhash64 gives the line."""
     return xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), 42)
@@ -102,16 +117,12 @@ def repeated_lines(docs: DataFrame, shingle_chars: int = 5, percent: int = 80) -
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in (frame[i : i + PAIRS_AT_ONCE] for frame in frames for i in range(0, len(frame), PAIRS_AT_ONCE)):
-            same = []
-            sets = {x: np.unique(char_shingles(x, shingle_chars)) for x in {*rows["a_line"], *rows["b_line"]}}
-            for a, b in zip(rows["a_line"].map(sets), rows["b_line"].map(sets)):
-                common = len(np.intersect1d(a, b, assume_unique=True)) if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) else 0
-                same.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield rows.loc[same, ["a", "b"]]
+            sets = {x: shingle_set(x, shingle_chars) for x in {*rows["a_line"], *rows["b_line"]}}
+            yield rows.loc[[similar(sets[a], sets[b], percent) for a, b in zip(rows["a_line"], rows["b_line"])], ["a", "b"]]
 
     def to_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
-            yield pd.DataFrame({"id": rows["id"], "items": [np.unique(char_shingles(x, shingle_chars)).view(np.int64) for x in rows["line"]]})
+            yield pd.DataFrame({"id": rows["id"], "items": [shingle_set(x, shingle_chars).view(np.int64) for x in rows["line"]]})
 
     def texts_of(ids: DataFrame) -> DataFrame:
         lines = numbered_lines(docs).join(small_or_not(ids), "id", "left_semi")
