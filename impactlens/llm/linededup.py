@@ -105,7 +105,7 @@ def line_bands(docs: DataFrame, shingle_chars: int) -> DataFrame:
 def numbered_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``at`` (from 0), ``line`` and its ``id`` of every line that isn't blank."""
     lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.filter(F.trim("line", F.lit(BLANK)) != "").withColumn("id", F.xxhash64("line"))
+    return lines.filter(F.ltrim("line", F.lit(BLANK)) != "").withColumn("id", F.xxhash64("line"))
 
 
 def repeated_lines(docs: DataFrame, shingle_chars: int = 5, percent: int = 80) -> DataFrame:

@@ -57,12 +57,12 @@ def packed_keys(keys: np.ndarray, ids: np.ndarray, parts: int, sketches: np.ndar
     """Rows of ``PACKED``: the (key, id) entries dealt to ``parts`` by their key, with the items' ``sketches``, if any."""
     item = np.repeat(np.arange(len(ids)), keys.shape[1])
     keys = keys.ravel()
-    part = (keys % np.uint64(parts)).astype(np.int32)
+    part = (keys % np.uint64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.int32)  # short numbers sort faster
     order = np.argsort(part, kind="stable")
     keys, item, part = keys[order], item[order], part[order]
     found, first = np.unique(part, return_index=True)
     cut = lambda values: [values[a:b].tobytes() for a, b in zip(first, [*first[1:], len(part)])]
-    return pd.DataFrame({"part": found, "keys": cut(keys), "ids": cut(ids.astype(np.int64)[item]), "sketches": cut(sketches[item]) if sketches is not None else b""})
+    return pd.DataFrame({"part": found.astype(np.int32), "keys": cut(keys), "ids": cut(ids.astype(np.int64)[item]), "sketches": cut(sketches[item]) if sketches is not None else b""})
 
 
 def close_pairs(at: np.ndarray, end: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -83,7 +83,11 @@ def pairs_of_part(rows: pd.DataFrame) -> pd.DataFrame:
     keys, ids = np.frombuffer(b"".join(rows["keys"]), np.uint64), np.frombuffer(b"".join(rows["ids"]), np.int64)
     sketches = np.frombuffer(b"".join(rows["sketches"]), np.uint64)
     sketched = len(sketches) > 0
-    order = np.lexsort((ids, keys))
+    # Most keys belong to one entry, which has no pair; only the others are put in order by id too.
+    order = np.argsort(keys)
+    same = keys[order[1:]] == keys[order[:-1]]
+    order = order[np.append(same, False) | np.insert(same, 0, False)] if len(keys) else order
+    order = order[np.lexsort((ids[order], keys[order]))]
     keys, ids, sketches = keys[order], ids[order], sketches[order] if sketched else np.zeros(len(order), np.uint64)
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
