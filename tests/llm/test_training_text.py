@@ -10,13 +10,15 @@ import os
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from impactlens.llm import ann, html_text, language_model, linededup, linking, mixing, neardup, packing, topk, toxicity, warc
+from impactlens.llm import ann, html_text, language_model, linededup, linking, mixing, neardup, packing, tables, topk, toxicity, warc
 
 DOCS = "doc_id long, text string, source string, number long, component string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su") for b in ("ra", "to", "vi", "xe", "zu", "")]
@@ -282,3 +284,11 @@ def test_items_of_a_shared_key_meet_in_few_pairs():
     assert {(0, 1)} <= set(zip(found["a"], found["b"])) and len(found) < 30 and not found["large"].any()
     found = linking.pairs_of_part(linking.packed_keys(keys, np.arange(300), 1, np.zeros(300, np.uint64)))
     assert len(found) == 299 and found["large"].all() and found["likely"].all()
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: str(blocks.getAllFiles().toString()).count("shuffle_")
+    before = shuffles()
+    tables.save(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert shuffles() <= before
