@@ -292,3 +292,11 @@ def test_saved_tables_leave_no_shuffle_files(spark):
     before = shuffles()
     tables.save(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
     assert shuffles() <= before
+
+
+def test_long_texts_are_dealt_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(language_model, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 1)))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(100)), "text": ["word " * 40_000] * 100, "held": [False] * 100})
+    found = list(language_model.slices(iter([batch])))
+    assert [i for _, ids, _, _ in found for i in ids] == list(range(100)) and len({number for number, *_ in found}) == len(found)
+    assert max(len(ids) for _, ids, _, _ in found) <= 21
