@@ -13,7 +13,7 @@ from impactlens.config import DEFAULT, Grain, ImpactConfig
 from impactlens.functions.columns import five_minute_bucket, is_error, safe_div
 from impactlens.operators.calendar import label_days
 from impactlens.plans.inputs import compared_feeds
-from impactlens.session import checkpoint
+from impactlens.session import checkpoint, together
 
 #: What a slot gains for each metric: how far it lies beyond twice, or below half, of what is usual.
 GAINS = {
@@ -24,6 +24,8 @@ GAINS = {
 }
 #: Gains are summed as whole millionths, so that equal runs compare as equal.
 MILLION = 1_000_000
+#: Slots in one task.  Each becomes up to nine rows, which are sorted with their running sums.
+SLOTS_PER_TASK = 50_000
 
 
 def slots_of_spans(spark: SparkSession, tables: str, cfg: ImpactConfig) -> DataFrame:
@@ -35,7 +37,7 @@ def slots_of_spans(spark: SparkSession, tables: str, cfg: ImpactConfig) -> DataF
     slots = compared_feeds(spark, tables, cfg).groupBy("feed", "instance", five_minute_bucket("ts", cfg.bucket).alias("bucket")).agg(
         F.sum("requests").alias("requests"), F.sum("total_time").alias("time"), F.sum(F.when(is_error("status"), F.col("requests")).otherwise(0)).alias("errors")
     )
-    slots = label_days(slots.withColumn("day", F.to_date("bucket")), cfg)
+    slots = together(label_days(slots.withColumn("day", F.to_date("bucket")), cfg), "feed", "instance", rows_per_task=SLOTS_PER_TASK)
     first_day = F.date_sub("incident_day", F.col("period") + cfg.window_days - 1)
     slots = slots.withColumn("slot", F.timestamp_diff("MINUTE", first_day.cast("timestamp_ntz"), F.col("bucket")))
     past = lambda c: F.coalesce(F.sum(F.when(F.col("period") > 0, F.col(c))), F.lit(0))

@@ -33,3 +33,9 @@ def test_weeks_are_judged_without_copies_of_the_log(spark, tmp_path, monkeypatch
     found = incidents.false_alarm_rates_job(spark, tables).collect()
     assert len(found) == 8 and all(r["judged"] == 1 and r["flagged"] == 0 for r in found)
     assert max(written) <= n
+
+
+def test_spans_are_dealt_by_their_size(spark, tmp_path, monkeypatch):
+    tables, n = write_feeds(spark, tmp_path / "t", instances=[f"i{k}" for k in range(8)])
+    monkeypatch.setattr(onset, "SLOTS_PER_TASK", 100)
+    assert onset.slots_of_spans(spark, tables, onset.DEFAULT).rdd.getNumPartitions() >= n // 100
