@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from impactlens.config import DEFAULT, Grain, ImpactConfig
 from impactlens.operators.buckets import log_buckets
-from impactlens.operators.calendar import label_periods
+from impactlens.operators.calendar import RUN_KEYS, label_periods
+from impactlens.operators.detail import detail
+from impactlens.operators.profiles import clip_to_last_time, tables_of_periods
 from impactlens.plans.inputs import clean_feeds, directory, raw_feeds
-from impactlens.plans.report import feed_details
-from impactlens.session import checkpoint
+from impactlens.plans.report import judged_keys_from_tables
+from impactlens.session import checkpoint, together
 from impactlens.sources.directory import dc_origin_by_instance
 from impactlens.sources.request_logs import TableFolder, quarantine_requests
 
@@ -71,16 +73,25 @@ def request_type_folding_job(spark: SparkSession, tables: str, cfg: ImpactConfig
     with case and trailing spaces folded.
 
     Shows which findings depend on a spelling.  The log is read once: both runs judge the
-    same table of 5-minute buckets.
+    same table of 5-minute buckets, which lies dealt by instance, so neither moves it again.
     """
     keys = ["feed", *Grain.INSTANCE.key]
-    buckets = checkpoint(log_buckets(clean_feeds(spark, tables), cfg=cfg).withColumnRenamed("bucket", "ts"), keep_partitioning=False)
+    buckets = checkpoint(log_buckets(clean_feeds(spark, tables), (*keys, "status"), cfg), keep_partitioning=False)
+    labelled = label_periods(buckets.withColumn("ts", F.col("bucket")), cfg).drop("ts")
+    if cfg.clip_last_day:
+        labelled = clip_to_last_time(labelled, buckets, RUN_KEYS, cfg)
+    values = ["requests", "total_time", "total_size", "rows"]
+    spelled = checkpoint(together(labelled.select(*keys, "period", "bucket", "status", *values), "feed", "instance"))
     folded_type = F.lower(F.rtrim("request_type"))
-    seen = label_periods(buckets, cfg).select(*keys).distinct().withColumn("folded_type", folded_type)
-    exact = feed_details(buckets, cfg=cfg).select(*keys, F.col("anomaly_adj").alias("anomaly_adj_exact"))
-    folded = feed_details(buckets.withColumn("request_type", folded_type), cfg=cfg).select(
-        "feed", "instance", F.col("request_type").alias("folded_type"), F.col("anomaly_adj").alias("anomaly_adj_folded")
-    )
+    merged = spelled.withColumn("request_type", folded_type).groupBy(*keys, "period", "bucket", "status").agg(*[F.sum(c).alias(c) for c in values])
+
+    def flags(status_buckets: DataFrame) -> DataFrame:
+        judged = judged_keys_from_tables(tables_of_periods(status_buckets, keys, cfg), Grain.INSTANCE, cfg)
+        return detail(judged.profile, Grain.INSTANCE, cfg, RUN_KEYS, judged.maxima)
+
+    seen = spelled.select(*keys).distinct().withColumn("folded_type", folded_type)
+    exact = flags(spelled).select(*keys, F.col("anomaly_adj").alias("anomaly_adj_exact"))
+    folded = flags(merged).select("feed", "instance", F.col("request_type").alias("folded_type"), F.col("anomaly_adj").alias("anomaly_adj_folded"))
     out = seen.join(exact, keys, "left").join(folded, ["feed", "instance", "folded_type"], "left")
     return out.select(*keys, "folded_type", "anomaly_adj_exact", "anomaly_adj_folded")
 

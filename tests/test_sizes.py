@@ -39,3 +39,10 @@ def test_spans_are_dealt_by_their_size(spark, tmp_path, monkeypatch):
     tables, n = write_feeds(spark, tmp_path / "t", instances=[f"i{k}" for k in range(8)])
     monkeypatch.setattr(onset, "SLOTS_PER_TASK", 100)
     assert onset.slots_of_spans(spark, tables, onset.DEFAULT).rdd.getNumPartitions() >= n // 100
+
+
+def test_both_spellings_are_judged_on_one_table(spark, tmp_path, monkeypatch):
+    tables, _ = write_feeds(spark, tmp_path / "t")
+    monkeypatch.delattr(profiles, "checkpoint")
+    (row,) = quality.request_type_folding_job(spark, tables).collect()
+    assert row["anomaly_adj_exact"] == row["anomaly_adj_folded"] == 0
