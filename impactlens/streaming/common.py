@@ -13,9 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from impactlens.session import output_path
+from impactlens.session import output_path, setting
 from impactlens.sources.published import is_complete, new_id, subfolders
 
+#: Bytes of a file that one task reads.  Its rows are summed in memory, where they take 20 times the room.
+SPLIT_BYTES = 16 << 20
+
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table.  ``path`` is a folder that receives new
@@ -48,13 +51,14 @@ def run_to_end(
     ``after`` runs once they are written.  No state is kept between batches: readers
     merge the partial results, so a late row counts like any other.
     """
-    q = (
-        stream.writeStream.option("checkpointLocation", os.path.join(location, "checkpoint"))
-        .foreachBatch(write_updates(location, transform, after))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    with setting(stream.sparkSession, "spark.sql.files.maxPartitionBytes", str(SPLIT_BYTES)):
+        q = (
+            stream.writeStream.option("checkpointLocation", os.path.join(location, "checkpoint"))
+            .foreachBatch(write_updates(location, transform, after))
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
 
 
 def write_updates(location: str, transform: Callable[[DataFrame], DataFrame], after: Callable[[int], None] | None = None):

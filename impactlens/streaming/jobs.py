@@ -19,7 +19,7 @@ from impactlens.operators.flags import is_large
 from impactlens.operators.scores import work_state_flags
 from impactlens.plans.inputs import clean_feeds
 from impactlens.plans.report import Judged, judged_keys
-from impactlens.session import checkpoint
+from impactlens.session import checkpoint, together
 from impactlens.sources.request_logs import FEED_TABLES, REQUEST_LOG_SCHEMA, TableFolder, clean_requests
 from impactlens.sources.work_state import WORK_STATE_SCHEMA, parse_work_state
 from impactlens.streaming.common import (
@@ -66,7 +66,8 @@ def _feed_sources(tables: str) -> dict[str, str]:
 
 def merge_buckets(buckets: DataFrame) -> DataFrame:
     """One row per bucket from partial sums of several batches."""
-    return buckets.groupBy(*BUCKET_KEYS).agg(*[F.sum(c).alias(c) for c in BUCKET_VALUES])
+    # Most buckets come from one batch only, so summing them before they are dealt would only take memory.
+    return together(buckets, *BUCKET_KEYS).groupBy(*BUCKET_KEYS).agg(*[F.sum(c).alias(c) for c in BUCKET_VALUES])
 
 
 def stream_log_buckets(

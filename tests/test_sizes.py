@@ -46,3 +46,17 @@ def test_both_spellings_are_judged_on_one_table(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(profiles, "checkpoint")
     (row,) = quality.request_type_folding_job(spark, tables).collect()
     assert row["anomaly_adj_exact"] == row["anomaly_adj_folded"] == 0
+
+
+def test_a_stream_reads_large_files_in_parts(spark, tmp_path, monkeypatch):
+    tables, _ = write_feeds(spark, tmp_path / "t", slots=200)
+    monkeypatch.setattr(common, "SPLIT_BYTES", 1000, raising=False)
+    stream = common.table_stream(spark, f"{tables}/pfe_requests.parquet", spark.read.parquet(f"{tables}/pfe_requests.parquet").schema)
+    parts = []
+
+    def noted(batch):
+        parts.append(batch.rdd.getNumPartitions())
+        return batch
+
+    common.run_to_end(stream, str(tmp_path / "s"), noted)
+    assert parts[0] > 4
