@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from types import SimpleNamespace
@@ -300,3 +301,13 @@ def test_long_texts_are_dealt_few_at_a_time(monkeypatch):
     found = list(language_model.slices(iter([batch])))
     assert [i for _, ids, _, _ in found for i in ids] == list(range(100)) and len({number for number, *_ in found}) == len(found)
     assert max(len(ids) for _, ids, _, _ in found) <= 21
+
+
+def test_features_take_memory_for_some_texts_only():
+    texts = pa.array([None, "", *[prose(k, 400) for k in range(2000)]])
+    want = [x.tolist() for i in (0, 1, 2, 300, 2001) for x in toxicity.features(texts.slice(i, 1))]
+    tracemalloc.start()
+    found = {i: x.tolist() for i, x in enumerate(toxicity.features(texts)) if i in (0, 1, 2, 300, 2001)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(found.values()) == want and peak < 16 << 20
