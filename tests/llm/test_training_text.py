@@ -303,6 +303,24 @@ def test_long_texts_are_dealt_few_at_a_time(monkeypatch):
     assert max(len(ids) for _, ids, _, _ in found) <= 21
 
 
+def test_every_step_of_scoring_takes_few_long_texts_at_a_time(spark, monkeypatch):
+    docs = documents(spark, ["word " * 40_000] * 60).coalesce(1)
+    before, largest, save = spark.conf.get(language_model.BATCH_CONF, None), {}, language_model.save
+
+    def batch_bytes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    def watched(df, name):
+        largest[name] = docs.select("text").mapInArrow(batch_bytes, "n long").agg(F.max("n")).first()[0]
+        return save(df, name)
+
+    monkeypatch.setattr(language_model, "save", watched)
+    assert language_model.score_texts(docs, F.lit(False)).agg(F.sum("n_known")).first()[0] == 60 * 40_001
+    assert {"word_survey", "context_tables", "text_scores"} <= largest.keys() and max(largest.values()) < 4 << 20
+    assert spark.conf.get(language_model.BATCH_CONF, None) == before
+
+
 def test_features_take_memory_for_some_texts_only():
     texts = pa.array([None, "", *[prose(k, 400) for k in range(2000)]])
     want = [x.tolist() for i in (0, 1, 2, 300, 2001) for x in toxicity.features(texts.slice(i, 1))]
