@@ -176,7 +176,8 @@ def estimate_labels(counts: Sequence[Row], rounds: int = 25) -> list[float]:
 def train(counts: Sequence[Row], truth: Sequence[float]) -> dict[str, list[float]]:
     """A naive Bayes classifier: the log odds of each kind, and of each feature's values, 25 for a kind.
 
-    A value that no span has had says nothing.
+    A value that no span has had says nothing, and neither does one that all have: the spans that
+    each class counts as having beforehand are shared out over the values.
     """
     classes = [[2.0, 2.0] for _ in KINDS]
     for r, p in zip(counts, truth):
@@ -184,9 +185,10 @@ def train(counts: Sequence[Row], truth: Sequence[float]) -> dict[str, list[float
         classes[r["kind"]][1] += r["n"] * (1 - p)
     seen = {f: [[UNSEEN * yes / (yes + no), UNSEEN * no / (yes + no)] for yes, no in classes for _ in range(25)] for f in FEATURES}
     for r, p in zip(counts, truth):
+        beforehand = 2.0 / (sum(classes[r["kind"]]) - 4.0)
         for feature, values in seen.items():
-            values[25 * r["kind"] + r[feature]][0] += r["n"] * p
-            values[25 * r["kind"] + r[feature]][1] += r["n"] * (1 - p)
+            values[25 * r["kind"] + r[feature]][0] += r["n"] * (p + beforehand)
+            values[25 * r["kind"] + r[feature]][1] += r["n"] * (1 - p + beforehand)
     odds = lambda pair: math.log(pair[0] / pair[1])
     model = {f: [odds(pair) - odds(classes[i // 25]) for i, pair in enumerate(values)] for f, values in seen.items()}
     return model | {"kind": [odds(pair) for pair in classes]}
