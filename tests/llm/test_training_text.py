@@ -81,6 +81,22 @@ def test_equal_lines_stay_once_and_blank_lines_stay(spark):
     assert [found[i]["removed_lines"] for i in range(5)] == [0, 1, 1, 0, 0]
 
 
+def test_a_text_is_split_once_to_leave_out_its_lines(spark):
+    texts = ["\n".join(prose(k, 12) for k in range(i, i + 30)) for i in (0, 10)] + [prose(0, 12)]
+    docs = documents(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+    left = corpus_pipeline.line_dedup(spark, docs, "")
+    assert "lambdafunction(split(" not in left._jdf.queryExecution().optimizedPlan().toString()
+    rest = "\n".join(texts[1].split("\n")[20:])
+    assert sorted((r["doc_id"], r["text"], r["n_chars"]) for r in left.collect()) == [(0, texts[0], len(texts[0])), (1, rest, len(rest))]
+
+
+def test_keys_of_lines_travel_in_small_rows(spark, monkeypatch):
+    docs = documents(spark, ["\n".join(f"{i} {prose(i, 5)}" for i in range(3000))]).coalesce(1)
+    monkeypatch.setattr(linededup, "LINES_AT_ONCE", 1000)
+    sizes = linededup.line_bands(docs, 5).groupBy("part").agg(F.count("*").alias("rows"), F.sum(F.length("ids")).alias("bytes")).collect()
+    assert {r["rows"] for r in sizes} == {3} and sum(r["bytes"] for r in sizes) == 3000 * linededup.BANDS * 8
+
+
 def test_short_lines_that_differ_by_a_character_or_a_word_equal_brute_force(spark):
     lines = []
     for g in range(12):
