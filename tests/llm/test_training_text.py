@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from impactlens.llm import ann, html_text, language_model, linededup, linking, mixing, neardup, packing, tables, topk, toxicity, warc
+from impactlens.session import setting
 
 DOCS = "doc_id long, text string, source string, number long, component string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su") for b in ("ra", "to", "vi", "xe", "zu", "")]
@@ -303,6 +304,27 @@ def test_items_of_a_shared_key_meet_in_few_pairs():
     assert len(found) == 299 and found["large"].all() and found["likely"].all()
 
 
+@pytest.mark.parametrize("small", [0, linking.SMALL_TABLE])
+def test_few_links_are_joined_in_few_rounds_without_being_shuffled(spark, monkeypatch, small):
+    plans = []
+
+    def save(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return tables.save(df, name)
+
+    monkeypatch.setattr(linking, "save", save)
+    monkeypatch.setattr(linking, "SMALL_TABLE", small)
+    chain, star = [(i, i + 1) for i in range(10, 30)], [(50, i) for i in range(40, 60)]
+    links = tables.save(spark.createDataFrame(chain + star + star[:3] + [(70, 70)], "a long, b long"), "links")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = linking.components(links).collect()
+        rounds = len(plans)
+        again = linking.components(tables.save(spark.createDataFrame(found).toDF("a", "b"), "links")).collect()
+    assert sorted(map(tuple, found)) == [(i, 10) for i in range(11, 31)] + [(i, 40) for i in range(41, 60)] == sorted(map(tuple, again))
+    assert rounds <= 5 and len(plans) == rounds + 1
+    assert all(("SortMergeJoin" in p) == (small == 0) for p in plans)
+
+
 def test_saved_tables_leave_no_shuffle_files(spark):
     blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffles = lambda: str(blocks.getAllFiles().toString()).count("shuffle_")
